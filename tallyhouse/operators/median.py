@@ -1,0 +1,48 @@
+"""Exact medians of money for groups of any size."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+_BANDS_PER_LOG_UNIT = 1000
+
+
+def exact_median(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """One row per non-null ``key`` with the median of ``value`` in column ``name``.
+
+    Spark's ``percentile`` keeps every value of a group in one task's memory. Instead, values
+    are counted in bands a thousandth wide, of which money spans some 60,000 at most. Only the
+    distinct values in the one or two bands around the middle are then sorted.
+    """
+    amount = F.col(value)
+    band = F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * _BANDS_PER_LOG_UNIT)
+    values = (
+        rows.where(amount.isNotNull())
+        .groupBy(key, value)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("band", band)
+    )
+
+    group = Window.partitionBy(key)
+    middle_bands = (
+        values.groupBy(key, "band")
+        .agg(F.sum("copies").alias("band_size"))
+        .withColumn("group_size", F.sum("band_size").over(group))
+        .withColumn("below", F.sum("band_size").over(group.orderBy("band")) - F.col("band_size"))
+        .where(_holds_middle(F.col("below"), F.col("band_size")))
+    )
+
+    through = F.sum("copies").over(Window.partitionBy(key, "band").orderBy(value))
+    return (
+        values.join(middle_bands, [key, "band"])
+        .withColumn("below", F.col("below") + through - F.col("copies"))
+        .where(_holds_middle(F.col("below"), F.col("copies")))
+        .groupBy(key)
+        .agg(F.avg(value).cast("double").alias(name))
+    )
+
+
+def _holds_middle(below: Column, size: Column) -> Column:
+    """Whether a run of sorted values leaves at most half of its group on either side."""
+    return (2 * below <= F.col("group_size")) & (2 * (below + size) >= F.col("group_size"))
