@@ -23,23 +23,20 @@ def decimal_field(value: Column) -> Column:
     return value.cast("string")
 
 
-def point_line(
-    measurement: str, tags: Mapping[str, Column], fields: Mapping[str, Column], time: Column
-) -> Column:
-    """One point on one line. ``fields`` are values from the three functions above.
-
-    Keys are sorted, which is the order stores index fastest. Null or empty tags and null fields
-    are left out, since the protocol cannot express them.
-    """
-    series = [
+def series_key(measurement: str, tags: Mapping[str, Column]) -> Column:
+    """The measurement with its tags in key order. Null and empty tags cannot be expressed."""
+    pairs = [
         F.when(tags[key] != "", F.concat(F.lit(f"{key}="), _escape(tags[key], ", =")))
         for key in sorted(tags)
     ]
-    values = [F.concat(F.lit(f"{key}="), fields[key]) for key in sorted(fields)]
+    return F.concat_ws(",", F.lit(measurement), *pairs)
+
+
+def point_line(series: Column, fields: Mapping[str, Column], time: Column) -> Column:
+    """One point on one line, from a `series_key` and formatted fields. Null fields are left out."""
+    pairs = [F.concat(F.lit(f"{key}="), fields[key]) for key in sorted(fields)]
     nanoseconds = (F.unix_micros(time).cast("decimal(20,0)") * 1000).cast("string")
-    line = F.concat_ws(
-        " ", F.concat_ws(",", F.lit(measurement), *series), F.concat_ws(",", *values), nanoseconds
-    )
+    line = F.concat_ws(" ", series, F.concat_ws(",", *pairs), nanoseconds)
     return F.replace(F.replace(line, F.lit("\n"), F.lit(r"\n")), F.lit("\r"), F.lit(r"\r"))
 
 

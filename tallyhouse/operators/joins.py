@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.config import PREFIX
@@ -35,39 +37,58 @@ def lookup(
     """
     if _is_small(table):
         return rows.join(F.broadcast(table), key, how)
+    dealt, copied = _salt_hot_keys(rows, table, [key], row_id)
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
-    shares = landmarks(rows, [key, row_id]).groupBy(key).agg(F.count("*").alias("_salts"))
-    hot_keys = F.broadcast(shares.where(F.col("_salts") > 1))
-    salts = F.coalesce("_salts", F.lit(1))
-    deal = F.xxhash64(row_id)
-    # Null keys match nothing, so they may go anywhere.
-    salt = F.when(F.col(key).isNull(), deal).otherwise(F.pmod(deal, salts))
-    dealt = rows.join(hot_keys, key, "left").withColumn("_salt", salt).drop("_salts")
-    copied = (
-        table.join(hot_keys, key, "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        .drop("_salts")
+
+def lookup_before(
+    rows: DataFrame, history: DataFrame, key: str, day: str, *, row_id: str
+) -> DataFrame:
+    """Give each row the other columns of its key's latest ``history`` row before its ``day``.
+
+    ``history`` has at most one row per key and day. Both sides are laid on one timeline, so a
+    row meets one history row rather than all of them. Hot keys are salted as in `lookup`.
+    """
+    found = [name for name in history.columns if name not in (key, day)]
+    entries = history.select(key, day, F.struct(*found).alias("_entry"))
+    dealt, copied = _salt_hot_keys(rows, entries, [key], row_id)
+    is_entry = F.col("_entry").isNotNull()
+    timeline = Window.partitionBy(key, "_salt").orderBy(day, is_entry)
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        dealt.unionByName(copied, allowMissingColumns=True)
+        .withColumn("_latest", F.last("_entry", ignorenulls=True).over(so_far))
+        .where(~is_entry)
+        .select(*rows.columns, "_latest.*")
     )
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def key_set(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys of a batch, marked for broadcast if they measure under the limit.
 
     Searching a large stored table for a small batch then takes a scan but no shuffle. Measuring
-    evaluates ``rows``, so cache them first.
+    evaluates ``batch``, so cache it first.
     """
-    width = F.octet_length(F.concat_ws("", *keys)) + _KEY_OVERHEAD_BYTES
-    size = rows.agg(F.sum(width)).first()[0] or 0
-    distinct = rows.select(*keys).distinct()
-    return F.broadcast(distinct) if size < _broadcast_limit(rows.sparkSession) else distinct
+    distinct = batch.select(*keys).distinct()
+    return F.broadcast(distinct) if _has_few_keys(batch, keys) else distinct
 
 
-def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``stored`` rows whose key occurs in a cached ``batch``."""
+def matching(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], *, row_id: str | None = None
+) -> DataFrame:
+    """The ``stored`` rows whose key occurs in a cached ``batch``.
+
+    Give their ``row_id`` if a stored key can repeat, so that a hot one is salted.
+    """
     if _input_bytes(stored) == 0:
         return stored
-    return stored.join(key_set(batch, keys), list(keys), "left_semi")
+    wanted = batch.select(*keys).distinct()
+    if _has_few_keys(batch, keys):
+        return stored.join(F.broadcast(wanted), list(keys), "left_semi")
+    if not row_id:
+        return stored.join(wanted, list(keys), "left_semi")
+    dealt, copied = _salt_hot_keys(stored, wanted, keys, row_id)
+    return dealt.join(copied, [*keys, "_salt"], "left_semi").drop("_salt")
 
 
 def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,6 +96,29 @@ def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFram
     return batch.join(matching(stored, batch, keys), list(keys), "left_anti")
 
 
+def _salt_hot_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt``. There are no more hot keys, or copies, than landmarks."""
+    keys = list(keys)
+    shares = landmarks(rows, [*keys, row_id]).groupBy(keys).agg(F.count("*").alias("_salts"))
+    hot_keys = F.broadcast(shares.where(F.col("_salts") > 1))
+    salts = F.coalesce("_salts", F.lit(1))
+    deal = F.xxhash64(row_id)
+    # Null keys match nothing, so they may go anywhere.
+    has_null = reduce(or_, (F.col(key).isNull() for key in keys))
+    salt = F.when(has_null, deal).otherwise(F.pmod(deal, salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    dealt = rows.join(hot_keys, keys, "left").withColumn("_salt", salt)
+    copied = table.dropna(subset=keys).join(hot_keys, keys, "left").withColumn("_salt", every_salt)
+    return dealt.drop("_salts"), copied.drop("_salts")
+
+
+def _has_few_keys(batch: DataFrame, keys: Sequence[str]) -> bool:
+    width = F.octet_length(F.concat_ws("", *keys)) + _KEY_OVERHEAD_BYTES
+    return (batch.agg(F.sum(width)).first()[0] or 0) < _broadcast_limit(batch.sparkSession)
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.numbers import or_zero
-from tallyhouse.operators.landmarks import landmarks
+from tallyhouse.operators.landmarks import MAX_LANDMARKS, landmarks
 
 
 class Running(NamedTuple):
     """An aggregate that can be computed in pieces: its input, and how two pieces combine."""
 
     value: Column
-    aggregate: Callable[[Column], Column]
+    aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
 
 
@@ -65,28 +65,25 @@ def with_preceding(
     one sequence. The rows are shuffled once but read three times, so store or cache them first
     if they are costly to compute.
     """
-    blocks = rows.withColumn("_block", _block_number(rows, keys, order))
+    blocks = cut_into_blocks(rows, keys, order)
+    place = [*keys, "_block"]
     earlier_blocks = _before(Window.partitionBy(*keys).orderBy("_block"))
+    # There are at most two blocks per landmark, which bounds this window and the broadcast.
     carried = (
-        blocks.where(F.col("_block").isNotNull())
-        .groupBy(*keys, "_block")
+        blocks.where(F.col("_position").isNotNull())
+        .groupBy(*place)
         .agg(*(spec.aggregate(spec.value).alias(name) for name, spec in columns.items()))
-        .select(
-            F.struct(*keys, "_block").alias("_place"),
-            *(
-                spec.aggregate(F.col(name)).over(earlier_blocks).alias(f"_carried_{name}")
-                for name, spec in columns.items()
-            ),
+        .withColumns(
+            {name: spec.aggregate(name).over(earlier_blocks) for name, spec in columns.items()}
         )
+        .toDF(*(f"_carried_{name}" for name in [*place, *columns]))
     )
-    earlier_rows = _before(Window.partitionBy(*keys, "_block").orderBy(*order))
+    earlier_rows = _before(Window.partitionBy(*place).orderBy(*order))
     within_blocks = blocks.withColumns(
         {name: spec.aggregate(spec.value).over(earlier_rows) for name, spec in columns.items()}
     )
-    # There are at most two blocks per landmark, which bounds the broadcast.
-    joined = within_blocks.join(
-        F.broadcast(carried), F.struct(*keys, "_block") == F.col("_place"), "left"
-    )
+    same_place = [F.col(name).eqNullSafe(F.col(f"_carried_{name}")) for name in place]
+    joined = within_blocks.join(F.broadcast(carried), same_place, "left")
     return joined.select(
         *rows.columns,
         *(
@@ -109,6 +106,34 @@ def highest(rows: DataFrame, column: str) -> int:
     return rows.agg(F.max(column)).first()[0] or 0
 
 
+def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_block``: how many landmarks of large keys sort at or before a row's ``_position``.
+
+    Keys too small to be worth cutting have no position and stay in block 0.
+    """
+    position = F.struct(*keys, *order)
+    key_hash = F.xxhash64(F.lit(0), *keys)
+    marks = (
+        landmarks(rows, [*keys, *order])
+        .orderBy(*keys, *order)
+        .select(key_hash, F.to_json(position))
+        .take(MAX_LANDMARKS)
+    )
+    large_keys = {key for key, count in Counter(key for key, _ in marks).items() if count > 1}
+    cuts = [mark for key, mark in marks if key in large_keys]
+    cuts_type = ArrayType(rows.select(*keys, *order).schema)
+
+    blocks = rows.withColumns(
+        {"_position": F.when(key_hash.isin(list(large_keys)), position), "_block": F.lit(0)}
+    )
+    # A binary search, written as one projection per bit so that it runs as generated code.
+    for bit in reversed(range(len(cuts).bit_length())):
+        probes = F.from_json(F.lit(f"[{','.join(cuts[2**bit - 1 :: 2 ** (bit + 1)])}]"), cuts_type)
+        is_past = F.get(probes, F.col("_block")) <= F.col("_position")
+        blocks = blocks.withColumn("_block", F.col("_block") * 2 + F.when(is_past, 1).otherwise(0))
+    return blocks
+
+
 def _pick(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], choose: Callable
 ) -> DataFrame:
@@ -119,24 +144,3 @@ def _pick(
 
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _block_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """How many landmarks sort at or before a row; null for keys too small to be worth cutting."""
-    position = F.struct(*keys, *order)
-    key_hash = F.xxhash64(F.lit(0), *keys)
-    marks = landmarks(rows, [*keys, *order]).select(key_hash, F.to_json(position)).collect()
-    large_keys = {key for key, count in Counter(key for key, _ in marks).items() if count > 1}
-    if not large_keys:
-        return F.lit(None).cast("int")
-
-    cut_list = [mark for key, mark in marks if key in large_keys]
-    cut_type = ArrayType(rows.select(*keys, *order).schema)
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cut_list)}]"), cut_type))
-    strides = F.lit([1 << bit for bit in reversed(range(len(cut_list).bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.try_element_at(cuts, passed + stride) <= position
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    return F.when(key_hash.isin(*large_keys), F.aggregate(strides, F.lit(0), advance))

@@ -18,7 +18,7 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     """
     # An email key holds "@" and a phone key cannot, so one column serves both.
     keys = F.array(email_key(F.col("email")), phone_key(F.col("phone")))
-    contacts = customers.select("customer_id", F.explode(keys).alias("contact")).dropna()
+    contacts = customers.select("customer_id", F.explode(keys).alias("contact")).dropna().distinct()
     shared = (
         contacts.groupBy("contact")
         .agg(F.min("customer_id").alias("lowest_id"), F.max("customer_id").alias("highest_id"))

@@ -6,7 +6,7 @@ import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.warehouse.star import Star
@@ -21,52 +21,53 @@ _LIMITS_DDL = """
     rounds int, mean_amount double, stddev_amount double, upper_limit double
 """
 
-# Squares are summed in two halves of this many digits, so that no decimal sum can overflow.
-_HALF = 10**15
+# More cents than any amount can hold.
+_ALL_CENTS = 10**15
 
 
 class _Moments(NamedTuple):
-    """Exact whole-number statistics of one type's kept amounts, in cents."""
+    """Exact whole-number statistics of some amounts, in cents."""
 
     count: int
     total: int
     squares: int
-    lowest: int
-    highest: int
 
     @property
     def scatter(self) -> int:
         """The population variance times the square of the count."""
         return self.count * self.squares - self.total**2
 
-    def trimmed_range(self) -> tuple[int, int]:
-        """The cents that stay: an amount exactly on the limit is kept."""
+    def usual_range(self) -> tuple[int, int]:
+        """The cents within `DEVIATIONS` of the mean, those exactly on the limit included."""
         reach = math.isqrt(DEVIATIONS**2 * self.scatter)
-        low, high = -((reach - self.total) // self.count), (self.total + reach) // self.count
-        return max(low, self.lowest), min(high, self.highest)
+        return -((reach - self.total) // self.count), (self.total + reach) // self.count
 
-    def has_outliers(self) -> bool:
-        return self.trimmed_range() != (self.lowest, self.highest)
+    def without(self, removed: _Moments) -> _Moments:
+        return _Moments(*(mine - theirs for mine, theirs in zip(self, removed, strict=True)))
 
 
 def outlier_limits(star: Star, max_passes: int = MAX_PASSES) -> DataFrame:
     """Per type, the mean and deviation left when amounts beyond three deviations are removed.
 
-    The facts are read once, into counts per type and amount. Each pass scans only those counts,
-    for the types that still change, and brings back one row per type.
+    The facts are read once, into counts per type and amount. Each pass then adds up only the
+    amounts that it removes, and brings back one row per type.
     """
     cents = (F.col("amount") * 100).cast("bigint").alias("cents")
-    counted = star.with_type(star.transactions).groupBy("transaction_type_id", cents)
-    amounts = materialize(counted.agg(F.count("*").alias("copies")), "amounts")
+    counted = star.with_type(star.transactions).groupBy("transaction_type_id", "amount").count()
+    amounts = materialize(counted.select("transaction_type_id", cents, "count"), "amounts")
 
     initial = _measure(amounts)
     kept, passes = dict(initial), dict.fromkeys(initial, 0)
+    ranges = dict.fromkeys(initial, (-_ALL_CENTS, _ALL_CENTS))
     for _ in range(max_passes):
-        ranges = {key: now.trimmed_range() for key, now in kept.items() if now.has_outliers()}
-        if not ranges:
+        narrowed = {key: _overlap(ranges[key], kept[key].usual_range()) for key in ranges}
+        removed = _measure(amounts.where(_within(ranges) & ~_within(narrowed)))
+        if not removed:
             break
-        kept.update(_measure(_within(amounts, ranges)))
-        passes.update({key: passes[key] + 1 for key in ranges})
+        for key, outliers in removed.items():
+            kept[key] = kept[key].without(outliers)
+            passes[key] += 1
+        ranges = {key: narrowed[key] for key in removed}
 
     codes = dict(star.types.select("transaction_type_id", "type_code").collect())
     rows = []
@@ -78,27 +79,29 @@ def outlier_limits(star: Star, max_passes: int = MAX_PASSES) -> DataFrame:
     return local_table(star.spark, rows, _LIMITS_DDL)
 
 
-def _within(amounts: DataFrame, ranges: Mapping[int, tuple[int, int]]) -> DataFrame:
-    return amounts.where(
-        " OR ".join(
-            f"transaction_type_id = {key} AND cents BETWEEN {low} AND {high}"
-            for key, (low, high) in ranges.items()
-        )
-    )
+def _overlap(first: tuple[int, int], second: tuple[int, int]) -> tuple[int, int]:
+    return max(first[0], second[0]), min(first[1], second[1])
+
+
+def _within(ranges: Mapping[int, tuple[int, int]]) -> Column:
+    tests = [
+        f"transaction_type_id = {key} AND cents BETWEEN {low} AND {high}"
+        for key, (low, high) in ranges.items()
+    ]
+    return F.expr(" OR ".join(tests) or "false")
 
 
 def _measure(amounts: DataFrame) -> dict[int, _Moments]:
-    cents, copies = F.col("cents").cast("decimal(15,0)"), F.col("copies").cast("decimal(18,0)")
+    """Squares are summed as an upper and a lower half, so that no decimal sum can overflow."""
+    cents, copies = F.col("cents").cast("decimal(15,0)"), F.col("count").cast("decimal(18,0)")
     square = cents * cents
     rows = amounts.groupBy("transaction_type_id").agg(
-        F.sum("copies"),
+        F.sum("count"),
         F.sum(cents * copies),
-        F.sum(F.call_function("div", square, F.lit(_HALF)) * copies),
-        F.sum(square % _HALF * copies),
-        F.min("cents"),
-        F.max("cents"),
+        F.sum(F.call_function("div", square, F.lit(_ALL_CENTS)) * copies),
+        F.sum(square % _ALL_CENTS * copies),
     )
     return {
-        key: _Moments(count, int(total), int(upper) * _HALF + int(lower), lowest, highest)
-        for key, count, total, upper, lower, lowest, highest in rows.collect()
+        key: _Moments(count, int(total), int(upper) * _ALL_CENTS + int(lower))
+        for key, count, total, upper, lower in rows.collect()
     }

@@ -80,7 +80,8 @@ def fit_scorecard(rows: DataFrame, label: Column, features: Features) -> Scoreca
         *(features.number(name).alias(name) for name in features.numeric),
         *(features.level(name).alias(name) for name in features.categorical),
     )
-    cases = materialize(grouped.agg(F.count("*").cast("double").alias("weight")), "cases")
+    weighted = grouped.agg(F.count("*").cast("double").alias("weight"))
+    cases = materialize(weighted.hint("rebalance"), "cases")
     levels = _frequent_levels(cases, list(features.categorical))
 
     # Half a blank row of each outcome keeps the fit defined with one outcome or no rows.

@@ -1,17 +1,20 @@
 """Faults in account histories: gaps, unexplained changes, overdrafts and double postings.
 
-The windows here run per account over at most one row per calendar day, so no account can
+The windows here run per account over at most two rows per calendar day, so no account can
 overload a task however many transactions it has.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from datetime import date
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import TOTAL, or_zero
 from tallyhouse.operators.joins import broadcast_if_small
-from tallyhouse.plans.warehouse.star import Star, signed_amount
+from tallyhouse.plans.warehouse.star import Period, Star, signed_amount
 from tallyhouse.sources.tables import local_table
 
 
@@ -20,15 +23,15 @@ def snapshot_gaps(star: Star) -> DataFrame:
 
     A snapshot date is a day on which any account has a snapshot.
     """
-    snapshots = star.dated_balances().select("account_id", "full_date")
-    days = sorted(day for (day,) in snapshots.select("full_date").distinct().collect())
+    days = star.snapshot_days()
     schedule = local_table(
         star.spark,
         zip(days, range(len(days)), [None, *days], [*days[1:], None]),
         "full_date date, position int, date_before date, date_after date",
     )
     return (
-        snapshots.join(broadcast_if_small(schedule), "full_date")
+        star.dated_balances()
+        .join(broadcast_if_small(schedule), "full_date")
         .select(
             "account_id",
             F.lag("date_after").over(_by_date()).alias("first_missing"),
@@ -42,19 +45,12 @@ def snapshot_gaps(star: Star) -> DataFrame:
 def balance_reconciliation(star: Star) -> DataFrame:
     """Changes between an account's consecutive snapshots that its transactions do not explain.
 
-    The net of the transactions between two snapshots is the difference of a running net, so
-    no transaction is matched against a range of dates.
+    The net between two snapshots is the difference of a running net, so no transaction is
+    matched against a range of dates.
     """
-    movements = (
-        star.with_type(star.dated_transactions())
-        .where(F.col("account_id").isNotNull())
-        .select("account_id", "full_date", signed_amount().alias("net"))
-    )
     snapshots = star.dated_balances().select("account_id", "full_date", "balance")
     closings = (
-        movements.unionByName(snapshots, allowMissingColumns=True)
-        .groupBy("account_id", "full_date")
-        .agg(F.sum("net").alias("net"), F.max("balance").alias("balance"))
+        snapshots.unionByName(_net_per_snapshot_day(star), allowMissingColumns=True)
         .withColumn("net_so_far", or_zero(F.sum("net").over(_by_date())))
         .where(F.col("balance").isNotNull())
     )
@@ -112,5 +108,26 @@ def duplicate_postings(star: Star) -> DataFrame:
     )
 
 
+def _net_per_snapshot_day(star: Star) -> DataFrame:
+    """Each account's transactions, netted under the first snapshot date that can include them.
+
+    Transactions from before the first or after the last snapshot explain nothing and are skipped.
+    """
+    days = star.snapshot_days()
+    covered = Period(min(days, default=date.max), max(days, default=date.min))
+    next_closing = local_table(
+        star.spark,
+        [(day, days[bisect_left(days, day)]) for day in covered.days()],
+        "full_date date, closing_date date",
+    )
+    return (
+        star.with_type(star.dated_transactions(covered))
+        .where(F.col("account_id").isNotNull())
+        .join(broadcast_if_small(next_closing), "full_date")
+        .groupBy("account_id", F.col("closing_date").alias("full_date"))
+        .agg(F.sum(signed_amount()).alias("net"))
+    )
+
+
 def _by_date() -> WindowSpec:
     return Window.partitionBy("account_id").orderBy("full_date")

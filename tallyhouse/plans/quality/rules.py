@@ -14,7 +14,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.stacking import stack
 from tallyhouse.plans.warehouse.schema import STAR_TABLES
 from tallyhouse.plans.warehouse.star import Star
-from tallyhouse.session import run_concurrently
+from tallyhouse.session import materialize, run_concurrently
 from tallyhouse.sources.store import Load, TableStore
 from tallyhouse.sources.tables import Table, local_table
 
@@ -101,16 +101,18 @@ def count_violations(star: Star, query: str) -> int:
 
 
 def failing_rows(star: Star) -> DataFrame:
-    """The rows behind the standard rules: one row per rule and row that breaks it."""
+    """The rows behind the standard rules: one row per rule and row that breaks it.
+
+    Unknown accounts are found among the distinct keys first. They are normally few, and the
+    transactions then need no shuffle.
+    """
     undated = star.transactions.where(F.col("transaction_date_id").isNull())
     negative = star.balances.where(F.col("balance") < 0)
+    used_accounts = star.transactions.select("account_id").dropna().distinct()
+    unknown = materialize(used_accounts.join(star.accounts, "account_id", "left_anti"), "orphans")
     orphaned = lookup(
-        star.transactions,
-        star.accounts.select("account_id"),
-        "account_id",
-        row_id="transaction_id",
-        how="left_anti",
-    )
+        star.transactions, unknown, "account_id", row_id="transaction_id", how="left_semi"
+    ).unionByName(star.transactions.where(F.col("account_id").isNull()))
     return stack(
         [
             undated.select(*_finding(MISSING_DATES, "transaction_id", "amount")),

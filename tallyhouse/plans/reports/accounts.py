@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import count_and_total, rolled_up_count_and_total
-from tallyhouse.functions.numbers import TOTAL, ratio, total
+from tallyhouse.functions.numbers import TOTAL, total
 from tallyhouse.functions.text import given_name_first
-from tallyhouse.operators.median import exact_median
+from tallyhouse.operators.distribution import distribution
 from tallyhouse.operators.ordering import running_max, running_sum, with_preceding
 from tallyhouse.plans.reports.weighting import balance_totals
 from tallyhouse.plans.warehouse.star import Period, Star, signed_amount
@@ -21,22 +21,12 @@ DORMANT_AFTER_DAYS = 180
 def balance_distribution(star: Star, as_of: date) -> DataFrame:
     """Count, mean, exact median and extremes of open accounts' balances, per account type."""
     balances = star.open_accounts.join(star.balances_on(as_of), "account_id")
-    spread = balances.groupBy("account_type").agg(
-        F.count("*").alias("account_count"),
-        ratio(F.sum("balance"), F.count("*")).alias("avg_balance"),
-        F.min("balance").alias("min_balance"),
-        F.max("balance").alias("max_balance"),
-    )
-    medians = exact_median(balances, "account_type", "balance", "median_balance")
     return (
-        spread.join(medians, "account_type")
+        distribution(balances, "account_type", "balance")
         .select(
             "account_type",
-            "account_count",
-            "avg_balance",
-            "median_balance",
-            "min_balance",
-            "max_balance",
+            F.col("count").alias("account_count"),
+            *(F.col(name).alias(f"{name}_balance") for name in ("avg", "median", "min", "max")),
         )
         .orderBy(F.desc("avg_balance"), "account_type")
     )
@@ -73,12 +63,17 @@ def account_type_monthly(star: Star, period: Period) -> DataFrame:
     An account is active in a month if it has a snapshot in it. Transactions on days without a
     snapshot do not count, and balances add up over all snapshot days of the month.
     """
-    same_day = (
-        star.dated_transactions(period).groupBy("account_id", "date_id").agg(*count_and_total())
-    )
+    account_day = ["account_id", "year", "month", "date_id"]
+    activity = star.dated_transactions(period).groupBy(*account_day).agg(*count_and_total())
+    # One shuffle by account serves the match by day, the sums by month and the join below.
     per_account = (
         star.dated_balances(period)
-        .join(same_day, ["account_id", "date_id"], "left")
+        .select(*account_day, "balance")
+        .unionByName(activity, allowMissingColumns=True)
+        .repartition("account_id")
+        .groupBy(*account_day)
+        .agg(*rolled_up_count_and_total(), F.max("balance").alias("balance"))
+        .where(F.col("balance").isNotNull())
         .groupBy("account_id", "year", "month")
         .agg(*rolled_up_count_and_total(), *balance_totals("total_balance"))
     )

@@ -52,7 +52,13 @@ def branch_top_customers(star: Star, period: Period, limit: int = 10) -> DataFra
         .agg(*rolled_up_count_and_total())
         .join(star.customers.select("customer_id"), "customer_id")
     )
-    branch_totals = business.groupBy("branch_id").agg(F.sum("total_amount").alias("branch_total"))
+    # Both uses need the same columns, which is what lets Spark compute the shared part once.
+    branch_totals = (
+        business.groupBy("branch_id")
+        .agg(*rolled_up_count_and_total())
+        .where(F.col("transaction_count") > 0)
+        .select("branch_id", F.col("total_amount").alias("branch_total"))
+    )
     by_size = Window.partitionBy("branch_id").orderBy(F.desc("total_amount"), "customer_id")
     leaders = business.withColumn("customer_rank", F.row_number().over(by_size)).where(
         F.col("customer_rank") <= limit

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import or_zero, percentiles
 from tallyhouse.plans.warehouse.star import Star
 
-# Distinct counts use 2**14 registers, for a standard error under one percent.
-SKETCH_BITS = 14
+# Distinct counts use 2**13 registers, for a standard error of about one percent.
+SKETCH_BITS = 13
 
 ACTIVITY_SPANS = (1, 7, 30)
 

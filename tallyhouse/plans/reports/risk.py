@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import TOTAL
 from tallyhouse.functions.text import given_name_first
-from tallyhouse.operators.ordering import running_max, with_preceding
+from tallyhouse.operators.joins import lookup_before
 from tallyhouse.plans.warehouse.star import Period, Star
 
 LARGE_AMOUNT = Decimal(10_000)
@@ -40,35 +40,22 @@ def suspicious_activity(
 
 
 def debits_over_available_balance(star: Star) -> DataFrame:
-    """Debits above the funds that the account's latest earlier snapshot showed as available.
-
-    Debits and snapshots are laid on one timeline per account, so each debit meets one snapshot
-    rather than all of them.
-    """
+    """Debits above the funds that the account's latest earlier snapshot showed as available."""
+    since_first_snapshot = Period(min(star.snapshot_days(), default=date.max), date.max)
     debits = (
-        star.with_type(star.dated_transactions())
+        star.with_type(star.dated_transactions(since_first_snapshot))
         .where((F.col("category") == "Debit") & (F.col("amount") > 0))
         .where(F.col("account_id").isNotNull())
         .select("account_id", "full_date", "transaction_id", "amount")
     )
-    funds = F.struct(F.col("full_date").alias("snapshot_date"), "available_balance")
-    snapshots = (
+    funds = (
         star.dated_balances()
         .where(F.col("available_balance").isNotNull())
-        .select("account_id", "full_date", funds.alias("funds"))
-    )
-    # A snapshot closes its day, so it sorts after that day's debits.
-    timeline = debits.unionByName(snapshots, allowMissingColumns=True).withColumn(
-        "is_snapshot", F.col("transaction_id").isNull()
+        .withColumn("snapshot_date", F.col("full_date"))
+        .select("account_id", "full_date", "snapshot_date", "available_balance")
     )
     return (
-        with_preceding(
-            timeline,
-            ["account_id"],
-            ["full_date", "is_snapshot", "transaction_id"],
-            known=running_max(F.col("funds")),
-        )
-        .select("transaction_id", "account_id", "full_date", "amount", "known.*")
+        lookup_before(debits, funds, "account_id", "full_date", row_id="transaction_id")
+        .where(F.col("amount") > F.col("available_balance"))
         .withColumn("shortfall", (F.col("amount") - F.col("available_balance")).cast(TOTAL))
-        .where(F.col("shortfall") > 0)
     )

@@ -133,7 +133,7 @@ CUSTOMER_OVERVIEW_SQL = f"""
 
 BRANCH_PERFORMANCE_SQL = f"""
     WITH {_TABLES}
-    SELECT branch_name, region, {_VOLUME}, count(DISTINCT customer_id) AS customer_count,
+    SELECT branch_name, region, {_VOLUME}, count(DISTINCT owner_key) AS customer_count,
            sum(balance)::DECIMAL(25, 2) AS total_deposits,
            (sum(balance) FILTER (is_first))::DECIMAL(25, 2) AS total_deposits_once
     FROM (SELECT postings.*, balance,
@@ -218,6 +218,27 @@ DEBITS_OVER_AVAILABLE_BALANCE_SQL = f"""
     WHERE amount > available_balance
 """
 
+_STANDARD_REPORTS = {
+    "daily_volume": DAILY_VOLUME_SQL,
+    "top_customers": TOP_CUSTOMERS_SQL,
+    "balance_distribution": BALANCE_DISTRIBUTION_SQL,
+    "branch_performance": BRANCH_PERFORMANCE_SQL,
+    "suspicious_activity": SUSPICIOUS_ACTIVITY_SQL,
+    "segment_value": SEGMENT_VALUE_SQL,
+    "monthly_trends": MONTHLY_TRENDS_SQL,
+    "lifetime_value": LIFETIME_VALUE_SQL,
+    "dormant_accounts": DORMANT_ACCOUNTS_SQL,
+    "account_type_monthly": ACCOUNT_TYPE_MONTHLY_SQL,
+    "regional_patterns": REGIONAL_PATTERNS_SQL,
+    "cross_sell": CROSS_SELL_SQL,
+}
+
+WAREHOUSE_REPORT_RUN_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS report_name, DATE '2023-12-31' AS as_of, count(*) AS row_count
+        FROM ({sql})"""
+    for name, sql in _STANDARD_REPORTS.items()
+)
+
 # The three below give the exact values that the estimating reports must stay close to.
 
 EXACT_BALANCES_SQL = f"""
@@ -230,7 +251,7 @@ EXACT_BRANCH_CUSTOMERS_SQL = f"""
     WITH {_TABLES}
     SELECT branch_id, year, quarter, count(*) AS transaction_count,
            count(DISTINCT account_id) AS approx_accounts,
-           count(DISTINCT customer_id) AS approx_customers
+           count(DISTINCT owner_key) AS approx_customers
     FROM postings WHERE full_date NOTNULL AND branch_name NOTNULL AND account_number NOTNULL
     GROUP BY ALL
 """

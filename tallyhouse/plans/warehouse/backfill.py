@@ -47,5 +47,6 @@ def daily_balances(star: Star, period: Period) -> DataFrame:
 
 def store_daily_balances(target: TableStore, star: Star, period: Period) -> None:
     """Replace the days of ``period`` in the stored daily balances and leave all others."""
+    balances = DAILY_BALANCES.gather(daily_balances(star, period))
     with target.load() as load:
-        load.replace_partitions(DAILY_BALANCES, daily_balances(star, period), period.days())
+        load.replace_partitions(DAILY_BALANCES, balances, period.days())

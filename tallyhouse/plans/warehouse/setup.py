@@ -49,7 +49,7 @@ def copy_tables(load: Load, source: Star, tables: Sequence[Table]) -> None:
     def copy(table: Table) -> None:
         rows = source.table(table).select(*table.columns)
         if table in schema.DATE_KEYS:
-            rows = with_month_key(rows, schema.DATE_KEYS[table], dates)
+            rows = schema.stored(table).gather(with_month_key(rows, schema.DATE_KEYS[table], dates))
         load.replace(schema.stored(table), rows)
 
     run_concurrently(load.spark, copy, [table for table in tables if table not in load])

@@ -8,7 +8,8 @@ from tallyhouse.functions.sql import instant_sql, money_sql
 POSTINGS_SQL = """
     SELECT posting.*, full_date, year, quarter, month, type_code, type_name, category,
            is_fraud_risk, branch_code, branch_name, city, state, region, account_number,
-           holder.customer_id, first_name, last_name, email, segment
+           account.customer_id AS owner_key, holder.customer_id, first_name, last_name, email,
+           segment
     FROM fact_transactions posting
     LEFT JOIN dim_date ON date_id = transaction_date_id
     LEFT JOIN dim_transaction_type USING (transaction_type_id)

@@ -53,7 +53,7 @@ class Period(NamedTuple):
 
     def holds(self, day: Column) -> Column:
         """Whether a date lies in the period."""
-        return day.between(*(F.lit(edge.isoformat()).cast("date") for edge in self))
+        return day.between(F.expr(f"DATE '{self.start}'"), F.expr(f"DATE '{self.end}'"))
 
 
 class Star:
@@ -68,14 +68,20 @@ class Star:
     def open(cls, spark: SparkSession, folder: str) -> Star:
         """The star in a published warehouse, or in a folder of ``<table>.parquet`` data."""
         snapshot = TableStore(spark, folder).snapshot()
-        if snapshot.version:
+        if schema.DATES in snapshot:
             return cls.of(snapshot)
         return cls(spark, lambda table: read_table(spark, folder, table))
 
     @classmethod
     def of(cls, snapshot: Snapshot) -> Star:
         """The star as one snapshot of a warehouse holds it."""
-        return cls(snapshot.spark, lambda table: snapshot.read(schema.stored(table)))
+
+        def read(table: Table) -> DataFrame:
+            if table not in snapshot:
+                raise LookupError(f"{snapshot.root} has no {table.name}; run the warehouse setup")
+            return snapshot.read(schema.stored(table))
+
+        return cls(snapshot.spark, read)
 
     @property
     def dates(self) -> DataFrame:
@@ -122,6 +128,11 @@ class Star:
         """``account_id`` and ``balance`` of exactly one day, with no fallback to an earlier one."""
         return self.dated_balances(Period(day, day)).select("account_id", "balance")
 
+    def snapshot_days(self) -> list[date]:
+        """The days on which any account has a snapshot, in order; at most the whole calendar."""
+        days = self.dated_balances().select("full_date").distinct()
+        return sorted(day for (day,) in days.collect())
+
     def with_type(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the columns of each row's transaction type."""
         return rows.join(broadcast_if_small(self.types), "transaction_type_id", how)

@@ -6,7 +6,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.measures import average_amount, count_and_total
+from tallyhouse.functions.measures import average_amount, count_and_total, rolled_up_count_and_total
 from tallyhouse.plans.warehouse import schema
 from tallyhouse.plans.warehouse.star import Star, month_key
 from tallyhouse.sources.store import Load
@@ -19,12 +19,14 @@ MONTHLY_SUMMARY = Table(
     "Transactions per month and type name, kept current by the loads",
 )
 
+_GROUP = ("year", "month", "type_name")
+
 
 def monthly_summary(star: Star) -> DataFrame:
     """Count, total and average per month and type name, over all dated and typed transactions."""
     return (
         star.with_type(star.dated_transactions())
-        .groupBy("year", "month", "type_name")
+        .groupBy(*_GROUP)
         .agg(*count_and_total())
         .withColumn("avg_amount", average_amount())
     )
@@ -43,8 +45,23 @@ def refresh_summary_months(load: Load, months: Collection[int]) -> None:
     if MONTHLY_SUMMARY not in load or not months:
         return
     facts = load.read(schema.stored(schema.TRANSACTIONS), {*months, schema.UNDATED_MONTH})
-    star = Star(load.spark, lambda t: facts if t is schema.TRANSACTIONS else load.read(t))
     touched = month_key().isin(*months)
     untouched = load.read(MONTHLY_SUMMARY).where(~touched)
-    updated = untouched.unionByName(monthly_summary(star).where(touched))
-    load.replace(MONTHLY_SUMMARY, updated.hint("rebalance"))
+    updated = untouched.unionByName(_summary_of(facts, load).where(touched))
+    load.replace(MONTHLY_SUMMARY, MONTHLY_SUMMARY.gather(updated))
+
+
+def add_to_summary(load: Load, new_facts: DataFrame) -> None:
+    """Count appended facts into the stored summary, if there is one, without reading any others."""
+    if MONTHLY_SUMMARY not in load:
+        return
+    parts = load.read(MONTHLY_SUMMARY).unionByName(_summary_of(new_facts, load))
+    totals = parts.groupBy(*_GROUP).agg(*rolled_up_count_and_total())
+    load.replace(MONTHLY_SUMMARY, totals.withColumn("avg_amount", average_amount()))
+
+
+def _summary_of(facts: DataFrame, load: Load) -> DataFrame:
+    def read(table: Table) -> DataFrame:
+        return facts if table is schema.TRANSACTIONS else load.read(table)
+
+    return monthly_summary(Star(load.spark, read))

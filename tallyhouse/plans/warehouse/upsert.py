@@ -73,15 +73,16 @@ def _newer_than_applied(winners: DataFrame, load: Load) -> DataFrame:
 def _apply(load: Load, changes: DataFrame) -> list[int]:
     """Write ``changes`` over the facts and return the months that they leave or enter."""
     changed_ids = key_set(changes, ["transaction_id"])
-    replaced = (
-        load.read(FACTS)
-        .select("transaction_id", F.col("month_key").alias("old_month"))
-        .join(changed_ids, "transaction_id", "left_semi")
+    facts = load.read(FACTS)
+    replaced = facts.join(changed_ids, "transaction_id", "left_semi").select(
+        "transaction_id", F.col("month_key").alias("old_month")
     )
     arrivals = changes.withColumnRenamed("month_key", "new_month")
     moves = load.append(APPLIED_CHANGES, arrivals.join(replaced, "transaction_id", "left"))
-    months = partition_values(moves, "old_month", "new_month")
+    months = [int(month) for month in partition_values(moves, "old_month", "new_month")]
     if months:
-        kept = load.read(FACTS, months).join(changed_ids, "transaction_id", "left_anti")
-        load.replace_partitions(FACTS, kept.unionByName(changes.select(*FACTS.columns)), months)
+        touched = facts.where(F.col("month_key").isin(months))
+        kept = touched.join(changed_ids, "transaction_id", "left_anti")
+        merged = kept.unionByName(changes.select(*FACTS.columns))
+        load.replace_partitions(FACTS, FACTS.gather(merged), months)
     return months

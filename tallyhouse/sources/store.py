@@ -66,14 +66,18 @@ class Snapshot:
         if not folders:
             return local_table(self.spark, [], table.schema)
         base = f"{self.root}/{table.name}"
-        reader = self.spark.read.schema(table.schema).options(basePath=base, **table.options)
+        reader = self.spark.read.schema(table.schema).option("basePath", base)
         return reader.load([f"{base}/{folder}" for folder in folders], table.format).select(
             *table.columns
         )
 
 
 class Load(Snapshot):
-    """Changes that will be published together. Reads include the changes made so far."""
+    """Changes that will be published together. Reads include the changes made so far.
+
+    Every task writes one file per partition that it has rows for. Pass rows that are scattered
+    over many partitions through `Table.gather` first.
+    """
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if it is absent, and return them as written."""
@@ -108,7 +112,7 @@ class Load(Snapshot):
         generation = min(map(_generation_of, due))
         joined = {folder for folder in due if _generation_of(folder) == generation}
         rows = self._scan(table, sorted(joined))
-        written = self._write(table, merge(rows) if merge else rows, generation + 1)
+        written = self._write(table, table.gather(merge(rows) if merge else rows), generation + 1)
         self._switch(table, [f for f in self._folders(table) if f not in joined], written)
 
     def _write(self, table: Table, rows: DataFrame, generation: int = 0) -> list[str]:
@@ -116,12 +120,9 @@ class Load(Snapshot):
         path = f"{self.root}/{table.name}/{folder}"
         partition_by = [table.partition_by] if table.partition_by else []
         rows = table.conform(rows)
-        if partition_by:
-            # Rebalancing gathers small partitions into few files and splits oversized ones.
-            rows = rows.hint("rebalance", *partition_by)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*partition_by, *table.sort_by)
-        rows.write.options(**table.options).partitionBy(*partition_by).save(path, table.format)
+        rows.write.save(path, table.format, partitionBy=partition_by, **table.write_options)
         if not partition_by:
             return [folder]
         return [f"{folder}/{name}" for name in files.list_names(self.spark, path)]
@@ -204,10 +205,13 @@ def open_store(spark: SparkSession, root: str | None, purpose: str) -> TableStor
     return TableStore(spark, root or work_folder(spark, purpose))
 
 
-def partition_values(rows: DataFrame, *columns: Column | str) -> list:
-    """The distinct days or months in some columns of a batch: the partitions that it touches."""
-    values = rows.select(F.explode(F.array(*columns))).dropna().distinct()
-    return [value for (value,) in values.collect()]
+def partition_values(rows: DataFrame, *columns: Column | str) -> list[str]:
+    """The partitions that a batch touches: the distinct days or months in some of its columns.
+
+    They come as text, since Spark knows dates that Python does not.
+    """
+    values = rows.select(F.explode(F.array(*columns)).alias("value")).dropna().distinct()
+    return [value for (value,) in values.select(F.col("value").cast("string")).collect()]
 
 
 def _manifest_name(version: int) -> str:

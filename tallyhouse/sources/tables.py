@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 
+from tallyhouse.config import ConfigError
 from tallyhouse.sources import files
 
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -32,7 +33,7 @@ class Table:
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
     format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     @cached_property
     def _declared(self) -> StructType:
@@ -75,9 +76,15 @@ class Table:
         """``rows`` with exactly this table's columns, types and comments."""
         return rows.to(self.schema)
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a small partition becomes one file and a large one many."""
+        return rows.hint("rebalance", *([self.partition_by] if self.partition_by else []))
+
 
 def table_path(folder: str, table: Table) -> str:
     """Where a data folder keeps a table: a Parquet file, or a folder of them."""
+    if not folder:
+        raise ConfigError(f"no data folder was given to read {table.name} from")
     return f"{folder}/{table.name}.parquet"
 
 

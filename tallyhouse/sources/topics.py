@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.config import section
 from tallyhouse.sources import files
-from tallyhouse.sources.tables import Table, spread_for_parsing
+from tallyhouse.sources.tables import Table, spread_for_parsing, table_path
 
 DEFAULT_TOPIC = "finance"
 
@@ -30,8 +30,8 @@ class Topic(Protocol):
 
     name: str
 
-    def stream(self) -> DataFrame:
-        """The messages as a stream."""
+    def stream(self, from_start: bool = False) -> DataFrame:
+        """The messages as a stream; with ``from_start`` none that the topic holds is skipped."""
 
     def history(self) -> DataFrame:
         """All messages that the topic still holds, as a table."""
@@ -41,7 +41,7 @@ class Topic(Protocol):
 
 
 class FolderTopic:
-    """A topic kept as Parquet files. Publishing to it is exactly-once.
+    """A topic kept as Parquet files. Publishing is exactly-once, and no consumer skips any.
 
     ``options`` are those of Spark's file source, such as ``maxFilesPerTrigger``.
     """
@@ -58,7 +58,7 @@ class FolderTopic:
         self.name = name
         self.options = dict(options or {})
 
-    def stream(self) -> DataFrame:
+    def stream(self, from_start: bool = False) -> DataFrame:
         location = self.path
         if files.is_file(self.spark, location):
             # A file stream takes folders and patterns only.
@@ -100,8 +100,9 @@ class KafkaTopic:
         self.name = name
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
-    def stream(self) -> DataFrame:
-        options = {"startingOffsets": "latest", **self.options, **self._subscription()}
+    def stream(self, from_start: bool = False) -> DataFrame:
+        start = "earliest" if from_start else "latest"
+        options = {"startingOffsets": start, **self.options, **self._subscription()}
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def history(self) -> DataFrame:
@@ -119,18 +120,18 @@ class KafkaTopic:
         return {"subscribe": self.name, "includeHeaders": "true"}
 
 
-def configured_topic(spark: SparkSession, default_path: str) -> Topic:
+def configured_topic(spark: SparkSession, data_dir: str) -> Topic:
     """The topic that the ``topic`` settings describe.
 
-    With ``servers`` it is on Kafka, otherwise in the folder ``path`` or ``default_path``.
-    Settings other than these and ``name`` are passed to the source as options.
+    With ``servers`` it is on Kafka, otherwise in the folder ``path`` or the message table of
+    ``data_dir``. Settings other than these and ``name`` are passed to the source as options.
     """
     options = section(spark, "topic")
     name = options.pop("name", DEFAULT_TOPIC)
-    path = options.pop("path", default_path)
+    path = options.pop("path", None)
     if servers := options.pop("servers", None):
         return KafkaTopic(spark, servers, name, options)
-    return FolderTopic(spark, path, name, options)
+    return FolderTopic(spark, path or table_path(data_dir, MESSAGES), name, options)
 
 
 def to_kafka_records(lines: DataFrame) -> DataFrame:

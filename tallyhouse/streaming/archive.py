@@ -11,7 +11,7 @@ from tallyhouse.functions.times import TEN_MINUTES, floor_time, format_instant
 from tallyhouse.plans.warehouse.star import Period
 from tallyhouse.session import cached
 from tallyhouse.sources.store import TableStore
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Table, local_table
 from tallyhouse.streaming.consumers import FileConsumer
 from tallyhouse.streaming.events import EVENT_FIELDS, decode, event_date, event_ddl
 
@@ -58,7 +58,10 @@ class RawArchive(FileConsumer):
 
     def result(self) -> DataFrame:
         ddl = ", ".join([self.table.ddl, *(f"{name} string" for name in self._subfolders)])
-        return self._stored(ddl).select(
+        # Until the first line is stored there are no folders to take the other columns from.
+        has_lines = "bucket" in self.spark.read.text(self.path).columns
+        lines = self._stored(ddl) if has_lines else local_table(self.spark, [], ddl)
+        return lines.select(
             F.to_timestamp("bucket", _BUCKET_FORMAT).alias("bucket_start"),
             F.col("value").alias("payload"),
             *self._subfolders,
@@ -83,7 +86,7 @@ def replay(lines: DataFrame, history: TableStore, period: Period | None = None)
         decoded = decoded.where(~is_event | period.holds(F.col("event_date")))
     with cached(decoded), history.load() as load:
         load.replace_partitions(EVENT_HISTORY, decoded.where(is_event))
-        load.replace(UNREADABLE_LINES, decoded.where(~is_event).hint("rebalance"))
+        load.replace(UNREADABLE_LINES, UNREADABLE_LINES.gather(decoded.where(~is_event)))
 
 
 def history_summary(history: TableStore) -> DataFrame:

@@ -62,9 +62,9 @@ class Consumer(ABC):
         for restarts_left in range(restarts, -1, -1):
             query = self.start(messages, interval)
             try:
-                while not query.awaitTermination(_POLL_SECONDS):
-                    if self.is_finished() and not query.status["isTriggerActive"]:
-                        break
+                finished = False
+                while not query.awaitTermination(_POLL_SECONDS) and not finished:
+                    finished = self.is_finished()
                 return
             except StreamingQueryException:
                 if not restarts_left:

@@ -15,7 +15,7 @@ from tallyhouse.sources.store import Load
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.consumers import MergingConsumer
 from tallyhouse.streaming.events import REJECTED_MESSAGES, decode, quarantine_columns
-from tallyhouse.streaming.points import transaction_line
+from tallyhouse.streaming.points import with_point_line
 
 _SERVICE_KEYS = ("url", "org", "bucket", "token")
 
@@ -40,11 +40,8 @@ class PointDelivery(MergingConsumer):
         self.service = service or BulkWriter(self._configured_endpoint())
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return decode(messages).select(
-            *quarantine_columns(),
-            floor_time(F.col("transaction_date"), HOUR).alias("hour_start"),
-            transaction_line().alias("line"),
-        )
+        hour = floor_time(F.col("transaction_date"), HOUR).alias("hour_start")
+        return with_point_line(decode(messages)).select(*quarantine_columns(), hour, "line")
 
     def apply(self, load: Load, batch: DataFrame) -> None:
         with cached(batch):

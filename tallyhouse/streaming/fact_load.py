@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import translate_value
 from tallyhouse.functions.times import to_utc_clock
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.operators.ordering import highest, number_rows
 from tallyhouse.plans.warehouse.star import Star, with_month_key
+from tallyhouse.plans.warehouse.summary import add_to_summary
 from tallyhouse.plans.warehouse.upsert import FACTS
 from tallyhouse.session import cached
 from tallyhouse.sources.store import Load
@@ -73,42 +74,45 @@ class FactLoad(StoreConsumer):
                 order = ["processed_at", "payload_digest"]
                 load.append(FACTS, number_rows(postings, "transaction_id", order, after=last_id))
                 load.append(self.table, postings)
+                add_to_summary(load, postings.select(*FACTS.columns[1:]))
         for table in (FACTS, self.table, REJECTED_MESSAGES):
             load.compact(table)
 
     def result(self) -> DataFrame:
-        """The facts above the highest id that the warehouse had when this job first ran."""
+        """The facts that this job has posted."""
         snapshot = self.store.snapshot()
-        first_id = snapshot.progress.get("posted_ids", {}).get("first")
-        return Star.of(snapshot).transactions.where(F.col("transaction_id") >= F.lit(first_id))
+        ranges = snapshot.progress.get("posted_ids", {}).get("ranges", [])
+        own_ids = [f"transaction_id BETWEEN {after + 1} AND {last}" for after, last in ranges]
+        return Star.of(snapshot).transactions.where(" OR ".join(own_ids) or "false")
 
     def _reserve_ids(self, load: Load, count: int) -> int:
         """Note that the next ``count`` ids are taken, and return the highest one before them.
 
         The facts are scanned for it only if another job has published since the last batch.
         """
-        ids = load.progress.setdefault("posted_ids", {})
-        is_current = ids.get("version") == load.version - 1
-        last_id = ids["last"] if is_current else highest(load.read(FACTS), "transaction_id")
-        ids.setdefault("first", last_id + 1)
-        ids.update(last=last_id + count, version=load.version)
+        posted = load.progress.setdefault("posted_ids", {"ranges": []})
+        ranges = posted["ranges"]
+        if posted.get("version") != load.version - 1:
+            stored_id = highest(load.read(FACTS), "transaction_id")
+            if not ranges or ranges[-1][1] != stored_id:
+                ranges.append([stored_id, stored_id])
+        last_id = ranges[-1][1]
+        ranges[-1][1] += count
+        posted["version"] = load.version
         return last_id
 
 
 def _with_keys(events: DataFrame, star: Star) -> DataFrame:
     """Events with every fact column but the id. Of branches that share a name the lowest counts."""
-    dimensions = {
-        "event_date": star.dates.select(
-            F.col("full_date").alias("event_date"), F.col("date_id").alias("transaction_date_id")
-        ),
-        "type_code": star.types.select("type_code", "transaction_type_id"),
-        "branch_name": star.branches.groupBy("branch_name").agg(
-            F.min("branch_id").alias("branch_id")
-        ),
-        "account_number": star.accounts.select("account_number", "account_id"),
-    }
-    for key, dimension in dimensions.items():
-        events = lookup(events, dimension, key, row_id="payload_digest", how="left")
-    return with_month_key(events, "transaction_date_id", star.dates).withColumns(
-        {"teller_id": F.lit(None).cast("bigint"), "is_suspicious": F.lit(False)}
+    accounts = star.accounts.select("account_number", "account_id")
+    days = star.dates.select("full_date", "date_id").toDF("event_date", "transaction_date_id")
+    types = star.types.select("type_code", "transaction_type_id")
+    branches = star.branches.groupBy("branch_name").agg(F.min("branch_id").alias("branch_id"))
+    keyed = (
+        lookup(events, accounts, "account_number", row_id="payload_digest", how="left")
+        .join(broadcast_if_small(days), "event_date", "left")
+        .join(broadcast_if_small(types), "type_code", "left")
+        .join(broadcast_if_small(branches), "branch_name", "left")
+        .withColumns({"teller_id": F.lit(None).cast("bigint"), "is_suspicious": F.lit(False)})
     )
+    return with_month_key(keyed, "transaction_date_id", star.dates)

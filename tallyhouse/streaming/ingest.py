@@ -20,14 +20,15 @@ from tallyhouse.streaming.points import TransactionPoints
 class SpoolForwarder(Consumer):
     """Publishes spooled lines to the topic, unparsed and with the name of their file.
 
-    Without ``topic`` the settings name it, or a folder inside ``folder`` stands in.
+    Without ``topic`` the settings name it, or a message table in ``folder`` stands in, so
+    that ``folder`` can be the data folder of any other streaming job.
     """
 
     table = MESSAGES
 
     def __init__(self, spark: SparkSession, folder: str, topic: Topic | None = None):
         super().__init__(spark, folder)
-        self.topic = topic or configured_topic(spark, f"{self.folder}/topic")
+        self.topic = topic or configured_topic(spark, self.folder)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return self.topic.publisher(messages)
@@ -62,7 +63,7 @@ class LivePath:
             forwarding = start(self.forwarder, stream_spool(self.spark, self.spool))
             if not interval:
                 forwarding.awaitTermination()
-            messages = self.forwarder.topic.stream()
+            messages = self.forwarder.topic.stream(from_start=True)
             queries = [forwarding, start(self.archive, messages), start(self.points, messages)]
             is_over = any if interval else all
             while not is_over([query.awaitTermination(1) for query in queries]):

@@ -20,14 +20,13 @@ from tallyhouse.plans.warehouse.setup import copy_tables
 from tallyhouse.plans.warehouse.star import Period, Star
 from tallyhouse.session import work_folder
 from tallyhouse.sources.store import open_store
-from tallyhouse.sources.tables import table_path
 from tallyhouse.sources.text_files import stream_spool
-from tallyhouse.sources.topics import MESSAGES, Topic, configured_topic
+from tallyhouse.sources.topics import configured_topic
 from tallyhouse.streaming import accounts, archive, dashboards, feeds, points, tail, trends
 from tallyhouse.streaming.consumers import Consumer
 from tallyhouse.streaming.delivery import PointDelivery
 from tallyhouse.streaming.events import CITY_COUNTRIES, accepted_events
-from tallyhouse.streaming.fact_load import FactLoad
+from tallyhouse.streaming.fact_load import TYPE_CODES, FactLoad
 from tallyhouse.streaming.failures import FailureScoring
 from tallyhouse.streaming.ingest import LivePath, SpoolForwarder
 from tallyhouse.streaming.lateness import LateArrivals
@@ -124,13 +123,13 @@ def amount_point_upsert(spark: SparkSession, data_dir: str, target: str | None =
 
 def amount_point_downsampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce amount points to one summary per type and hour."""
-    return points.hourly_amounts(_topic(spark, data_dir).history())
+    return points.hourly_amounts(configured_topic(spark, data_dir).history())
 
 
 def point_line_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write all transaction points as line-protocol text files, and return each message's line."""
-    events = accepted_events(_topic(spark, data_dir).history())
-    lines = events.select("message_id", points.transaction_line().alias("line"))
+    events = accepted_events(configured_topic(spark, data_dir).history())
+    lines = points.with_point_line(events).select("message_id", "line")
     with open_store(spark, target, "points").load() as load:
         load.replace(points.POINT_LINES, lines)
     return lines
@@ -212,7 +211,7 @@ def volume_trend_anomalies(
     deviations: float = trends.DEFAULT_DEVIATIONS,
 ) -> DataFrame:
     """Draw a trend line through ten-minute counts and flag rushes and outages."""
-    events = accepted_events(_topic(spark, data_dir).history())
+    events = accepted_events(configured_topic(spark, data_dir).history())
     return trends.trend_anomalies(events, lookback, deviations)
 
 
@@ -262,15 +261,20 @@ def stream_suspicious_activity(
     return _consume(accounts.SuspiciousEvents, spark, data_dir, target, **options)
 
 
-def stream_fact_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_fact_load(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    type_codes: Mapping[str, str] = TYPE_CODES,
+) -> DataFrame:
     """Post completed events to the warehouse ``target``, and return the facts that were added.
 
     A warehouse that has no facts yet starts from those in ``data_dir``.
     """
-    consumer = FactLoad(spark, target or work_folder(spark, "warehouse"))
+    consumer = FactLoad(spark, target or work_folder(spark, "warehouse"), type_codes)
     with consumer.store.load() as load:
         copy_tables(load, Star.open(spark, data_dir), POSTING_TABLES)
-    return _run(consumer, _topic(spark, data_dir).stream())
+    return _run(consumer, configured_topic(spark, data_dir).stream())
 
 
 def stream_failure_scoring(
@@ -280,21 +284,17 @@ def stream_failure_scoring(
     start: datetime = DEFAULT_SCORING_START,
 ) -> DataFrame:
     """Learn from the events before ``start`` which transactions fail, and score the later ones."""
-    topic = _topic(spark, data_dir)
+    topic = configured_topic(spark, data_dir)
     consumer = FailureScoring(spark, target or work_folder(spark, "failures"), start)
     consumer.train(topic.history())
-    return _run(consumer, topic.stream())
-
-
-def _topic(spark: SparkSession, data_dir: str) -> Topic:
-    return configured_topic(spark, table_path(data_dir, MESSAGES))
+    return _run(consumer, topic.stream(from_start=True))
 
 
 def _consume(
     kind: type[Consumer], spark: SparkSession, data_dir: str, target: str | None, **options
 ) -> DataFrame:
     consumer = kind(spark, target or work_folder(spark, kind.table.name), **options)
-    return _run(consumer, _topic(spark, data_dir).stream())
+    return _run(consumer, configured_topic(spark, data_dir).stream())
 
 
 def _run(consumer: Consumer, messages: DataFrame) -> DataFrame:

@@ -65,7 +65,8 @@ class PendingOutcomes(MergingConsumer):
         reach = [utc_date(shift_time(time, self.patience * side)) for side in (-1, 0, 1)]
         with cached(batch):
             nearby = load.read(STATUS_EVENTS, partition_values(batch, *reach))
-            with cached(batch.unionByName(matching(nearby, batch, _TRANSACTION))) as related:
+            partners = matching(nearby, batch, _TRANSACTION, row_id="message_id")
+            with cached(batch.unionByName(partners)) as related:
                 super().apply(load, self._settle(related))
             load.append(STATUS_EVENTS, batch)
         load.compact(STATUS_EVENTS)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import line_protocol
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.times import HOUR, floor_time
+from tallyhouse.operators.decoding import evaluate_once
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.consumers import MergingConsumer, QuarantiningConsumer
 from tallyhouse.streaming.events import EVENT_FIELDS, accepted_events, decode, event_date, event_ddl
@@ -99,17 +100,18 @@ class LatestAmountPoints(MergingConsumer):
         return points.select("tag_type", "point_time", "amount", "message_id", "write_count")
 
 
-def transaction_line() -> Column:
-    """The line protocol of a decoded event's full point."""
+def with_point_line(events: DataFrame) -> DataFrame:
+    """Add ``line``, the line protocol of each decoded event's full point."""
+    series = line_protocol.series_key(TRANSACTION_MEASUREMENT, {name: F.col(name) for name in TAGS})
     values = {name: F.col(name) for name in FIELDS}
     values["transaction_date"] = F.col("text.transaction_date")
     fields = {
         name: _FIELD_FORMATS.get(name, line_protocol.text_field)(value)
         for name, value in values.items()
     }
-    tags = {name: F.col(name) for name in TAGS}
-    time = F.col("transaction_date")
-    return line_protocol.point_line(TRANSACTION_MEASUREMENT, tags, fields, time)
+    # In a single step the generated code would be too long for the JVM to compile.
+    line = line_protocol.point_line(F.col("series"), fields, F.col("transaction_date"))
+    return evaluate_once(events, series=series).withColumn("line", line).drop("series")
 
 
 def hourly_amounts(messages: DataFrame) -> DataFrame:

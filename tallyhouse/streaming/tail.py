@@ -22,7 +22,7 @@ class CappedTail(StoreConsumer):
     """Takes the first ``cap`` messages that arrive from ``start`` on, previews them and stops.
 
     Malformed messages count too. Batches of ``batch_size`` are numbered by position, so they
-    do not depend on how Spark happens to cut the stream.
+    do not depend on how Spark cuts the stream, as long as the topic delivers in arrival order.
     """
 
     table = Table(

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
+from bisect import bisect_left, bisect_right
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -28,6 +31,13 @@ def spark_rows(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict], ordered: bool = False) -> None:
     """Rows must agree exactly and as often, except for rounding noise in floats."""
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
@@ -38,6 +48,19 @@ def assert_same_rows(actual: list[dict], expected: list[dict], ordered: bool = F
         assert all(_agree(got[name], wanted[name]) for name in got), f"{got} is not {wanted}"
 
 
+def area_under_curve(rows: list[dict], label: str) -> float:
+    """The chance that a true row outscores a false one, over the rows that have a label."""
+    negatives = sorted(row["score"] for row in rows if row[label] is False)
+    positives = [row["score"] for row in rows if row[label]]
+    beaten = sum(bisect_left(negatives, s) + bisect_right(negatives, s) for s in positives) / 2
+    return beaten / len(positives) / len(negatives)
+
+
+def without(rows: list[dict], *columns: str) -> list[dict]:
+    """Rows without some of their columns."""
+    return [{name: value for name, value in row.items() if name not in columns} for row in rows]
+
+
 def _agree(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
