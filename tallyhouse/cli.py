@@ -13,12 +13,14 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from types import NoneType, UnionType
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tallyhouse.config import ConfigError, read_config_file
 from tallyhouse.plans.mart import jobs as mart_jobs
 from tallyhouse.plans.models import jobs as model_jobs
 from tallyhouse.plans.quality import jobs as quality_jobs
+from tallyhouse.plans.quality.constraints import ConstraintError
 from tallyhouse.plans.reports import jobs as report_jobs
 from tallyhouse.plans.warehouse import jobs as warehouse_jobs
 from tallyhouse.plans.warehouse.star import Period
@@ -50,6 +52,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = job(spark, arguments.data_dir, **options)
     except ConfigError as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
+    except (AnalysisException, ConstraintError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
     if arguments.save:
         result.write.save(arguments.save, arguments.format, header=True)
     elif arguments.show:
@@ -85,9 +89,19 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
         return
     if isinstance(kind, UnionType):
         (kind,) = set(typing.get_args(kind)) - {NoneType}
-    read, form = _READERS.get(typing.get_origin(kind) or kind, (kind, None))
-    needed = parameter.default is parameter.empty
-    command.add_argument(flag, type=read, metavar=form, default=parameter.default, required=needed)
+    read, form = _READERS.get(typing.get_origin(kind) or kind, (kind, "NUMBER"))
+
+    def convert(text: str) -> object:
+        try:
+            return read(text)
+        except (ArithmeticError, TypeError, ValueError) as error:
+            raise argparse.ArgumentTypeError(f"expected {form}, not {text!r}") from error
+
+    option = command.add_argument(flag, type=convert, metavar=form, default=parameter.default)
+    if parameter.default is parameter.empty:
+        option.required = True
+    elif parameter.default is not None:
+        option.help = "default: %(default)s"
 
 
 def _read_instant(text: str) -> datetime:
@@ -100,6 +114,7 @@ def _read_period(text: str) -> Period:
 
 
 _READERS = {
+    str: (str, "TEXT"),
     date: (date.fromisoformat, "YYYY-MM-DD"),
     datetime: (_read_instant, "YYYY-MM-DDTHH:MM"),
     Period: (_read_period, "YYYY-MM-DD/YYYY-MM-DD"),

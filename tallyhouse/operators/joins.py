@@ -1,4 +1,7 @@
-"""Joins that broadcast only what was measured to be small, and salt hot keys otherwise."""
+"""Joins that broadcast only what was measured to be small, and salt hot keys otherwise.
+
+For anything that grows with the data, the limit is ``spark.sql.autoBroadcastJoinThreshold``.
+"""
 
 from __future__ import annotations
 
@@ -9,21 +12,20 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.config import PREFIX
 from tallyhouse.operators.landmarks import landmarks
 
-BROADCAST_BYTES_SETTING = f"{PREFIX}joins.broadcast_bytes"
-DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
+# Far more than any calendar or list of branches or types takes on disk.
+FIXED_TABLE_BYTES = 16 * 1024 * 1024
 
 _KEY_OVERHEAD_BYTES = 8
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if its files are under the limit; else leave it to Spark.
+    """Mark a table of fixed size, such as the calendar, for broadcast after checking that size.
 
-    ``table`` must not multiply the rows that it reads.
+    Such a table has so few keys that shuffling by them could never be even.
     """
-    return F.broadcast(table) if _is_small(table) else table
+    return F.broadcast(table) if _input_bytes(table) <= FIXED_TABLE_BYTES else table
 
 
 def lookup(
@@ -31,14 +33,19 @@ def lookup(
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row per ``key``, however skewed they are.
 
-    A small table is broadcast. Otherwise the rows of each hot key are dealt out by ``row_id``
-    over as many salts as the key has landmarks, and its table row is copied once per salt.
+    A small table is broadcast. Otherwise one scan of the key finds the hot ones. Their rows are
+    dealt out by ``row_id`` over many salts, and their table row is copied once per salt.
     ``how`` is inner, left, left_semi or left_anti.
     """
     if _is_small(table):
         return rows.join(F.broadcast(table), key, how)
-    dealt, copied = _salt_hot_keys(rows, table, [key], row_id)
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    return _salted_join(rows, table, [key], row_id, how)
+
+
+def lookup_for_batch(batch: DataFrame, table: DataFrame, key: str, *, row_id: str) -> DataFrame:
+    """A left `lookup` for a cached batch, which shuffles only the part of ``table`` it needs."""
+    needed = table if _is_small(table) else matching(table, batch, [key])
+    return lookup(batch, needed, key, row_id=row_id, how="left")
 
 
 def lookup_before(
@@ -85,10 +92,9 @@ def matching(
     wanted = batch.select(*keys).distinct()
     if _has_few_keys(batch, keys):
         return stored.join(F.broadcast(wanted), list(keys), "left_semi")
-    if not row_id:
-        return stored.join(wanted, list(keys), "left_semi")
-    dealt, copied = _salt_hot_keys(stored, wanted, keys, row_id)
-    return dealt.join(copied, [*keys, "_salt"], "left_semi").drop("_salt")
+    if row_id:
+        return _salted_join(stored, wanted, list(keys), row_id, "left_semi")
+    return stored.join(wanted, list(keys), "left_semi")
 
 
 def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -96,13 +102,22 @@ def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFram
     return batch.join(matching(stored, batch, keys), list(keys), "left_anti")
 
 
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], row_id: str, how: str
+) -> DataFrame:
+    dealt, copied = _salt_hot_keys(rows, table, keys, row_id)
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def _salt_hot_keys(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str
+    rows: DataFrame, table: DataFrame, keys: list[str], row_id: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a ``_salt``. There are no more hot keys, or copies, than landmarks."""
-    keys = list(keys)
+    """Both sides with a ``_salt``. A key gets as many salts as it has landmarks."""
     shares = landmarks(rows, [*keys, row_id]).groupBy(keys).agg(F.count("*").alias("_salts"))
-    hot_keys = F.broadcast(shares.where(F.col("_salts") > 1))
+    hot = shares.where(F.col("_salts") > 1)
+    # There are fewer hot keys than landmarks. Fetching them makes both sides use the same ones.
+    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(hot.toArrow(), hot.schema))
+
     salts = F.coalesce("_salts", F.lit(1))
     deal = F.xxhash64(row_id)
     # Null keys match nothing, so they may go anywhere.
@@ -116,18 +131,22 @@ def _salt_hot_keys(
 
 def _has_few_keys(batch: DataFrame, keys: Sequence[str]) -> bool:
     width = F.octet_length(F.concat_ws("", *keys)) + _KEY_OVERHEAD_BYTES
-    return (batch.agg(F.sum(width)).first()[0] or 0) < _broadcast_limit(batch.sparkSession)
+    return (batch.agg(F.sum(width)).first()[0] or 0) <= _broadcast_limit(batch.sparkSession)
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def _is_small(table: DataFrame) -> bool:
+    return _input_bytes(table) <= _broadcast_limit(table.sparkSession)
 
 
-def _is_small(table: DataFrame) -> bool:
-    return _input_bytes(table) < _broadcast_limit(table.sparkSession)
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jconf.autoBroadcastJoinThreshold()
 
 
 def _input_bytes(table: DataFrame) -> int:
-    """The size of everything a plan reads. A source of unknown size counts as enormous."""
+    """The size of everything a plan reads, which bounds it unless it multiplies rows.
+
+    Spark's own estimate of a join is the product of its sides, so that two small dimensions
+    would count as large once joined. A source of unknown size counts as enormous.
+    """
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))

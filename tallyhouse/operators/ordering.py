@@ -66,11 +66,12 @@ def with_preceding(
     if they are costly to compute.
     """
     blocks = cut_into_blocks(rows, keys, order)
-    place = [*keys, "_block"]
-    earlier_blocks = _before(Window.partitionBy(*keys).orderBy("_block"))
+    sequence = [*keys, "_is_cut"]
+    place = [*sequence, "_block"]
+    earlier_blocks = _before(Window.partitionBy(*sequence).orderBy("_block"))
     # There are at most two blocks per landmark, which bounds this window and the broadcast.
     carried = (
-        blocks.where(F.col("_position").isNotNull())
+        blocks.where("_is_cut")
         .groupBy(*place)
         .agg(*(spec.aggregate(spec.value).alias(name) for name, spec in columns.items()))
         .withColumns(
@@ -107,9 +108,9 @@ def highest(rows: DataFrame, column: str) -> int:
 
 
 def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_block``: how many landmarks of large keys sort at or before a row's ``_position``.
+    """Add ``_block``: how many landmarks of large keys sort at or before a row.
 
-    Keys too small to be worth cutting have no position and stay in block 0.
+    Keys too small to be worth cutting stay in block 0, with ``_is_cut`` false.
     """
     position = F.struct(*keys, *order)
     key_hash = F.xxhash64(F.lit(0), *keys)
@@ -123,15 +124,15 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     cuts = [mark for key, mark in marks if key in large_keys]
     cuts_type = ArrayType(rows.select(*keys, *order).schema)
 
-    blocks = rows.withColumns(
-        {"_position": F.when(key_hash.isin(list(large_keys)), position), "_block": F.lit(0)}
+    blocks = rows.withColumn("_is_cut", key_hash.isin(list(large_keys))).withColumns(
+        {"_position": F.when(F.col("_is_cut"), position), "_block": F.lit(0)}
     )
     # A binary search, written as one projection per bit so that it runs as generated code.
     for bit in reversed(range(len(cuts).bit_length())):
         probes = F.from_json(F.lit(f"[{','.join(cuts[2**bit - 1 :: 2 ** (bit + 1)])}]"), cuts_type)
         is_past = F.get(probes, F.col("_block")) <= F.col("_position")
         blocks = blocks.withColumn("_block", F.col("_block") * 2 + F.when(is_past, 1).otherwise(0))
-    return blocks
+    return blocks.drop("_position")
 
 
 def _pick(

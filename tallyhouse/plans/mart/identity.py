@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import email_key, phone_key
 from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.joins import lookup
+from tallyhouse.session import materialize
 
 
 def identity_groups(customers: DataFrame) -> DataFrame:
@@ -18,7 +19,8 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     """
     # An email key holds "@" and a phone key cannot, so one column serves both.
     keys = F.array(email_key(F.col("email")), phone_key(F.col("phone")))
-    contacts = customers.select("customer_id", F.explode(keys).alias("contact")).dropna().distinct()
+    mentions = customers.select("customer_id", F.explode(keys).alias("contact")).dropna()
+    contacts = materialize(mentions.distinct(), "contacts")
     shared = (
         contacts.groupBy("contact")
         .agg(F.min("customer_id").alias("lowest_id"), F.max("customer_id").alias("highest_id"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -12,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.stacking import stack
-from tallyhouse.plans.warehouse.schema import STAR_TABLES
 from tallyhouse.plans.warehouse.star import Star
+from tallyhouse.plans.warehouse.views import run_sql
 from tallyhouse.session import materialize, run_concurrently
 from tallyhouse.sources.store import Load, TableStore
 from tallyhouse.sources.tables import Table, local_table
@@ -82,24 +81,11 @@ def run_rules(warehouse: TableStore, star: Star) -> None:
         stored = load.read(QUALITY_CHECKS).select(*definition).collect()
         started = datetime.now(UTC)
         counts = run_concurrently(
-            star.spark, lambda rule: count_violations(star, rule.check_query), stored
+            star.spark, lambda rule: run_sql(star, rule.check_query).first()[0], stored
         )
         _store(load, [(*rule, started, n == 0, n) for rule, n in zip(stored, counts, strict=True)])
 
 
-def count_violations(star: Star, query: str) -> int:
-    """Run one rule's query. Table names are bound for this query only, not for the session."""
-    tables = {
-        table.name: star.table(table)
-        for table in STAR_TABLES
-        if re.search(rf"\b{table.name}\b", query, re.IGNORECASE)
-    }
-    bindings = [f"{name} AS (SELECT * FROM {{{name}}})" for name in tables]
-    literal_query = query.replace("{", "{{").replace("}", "}}") if tables else query
-    steps = ", ".join([*bindings, f"outcome AS ({literal_query}\n)"])
-    return star.spark.sql(f"WITH {steps} SELECT * FROM outcome", **tables).first()[0]
-
-
 def failing_rows(star: Star) -> DataFrame:
     """The rows behind the standard rules: one row per rule and row that breaks it.
 
@@ -133,4 +119,5 @@ def _finding(rule: Rule, row_id: str, amount: str) -> list[Column]:
 
 
 def _store(load: Load, rules: Sequence[Sequence]) -> None:
-    load.replace(QUALITY_CHECKS, local_table(load.spark, rules, QUALITY_CHECKS.schema))
+    in_order = local_table(load.spark, sorted(rules), QUALITY_CHECKS.schema)
+    load.replace(QUALITY_CHECKS, in_order.coalesce(1))

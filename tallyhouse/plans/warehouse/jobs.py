@@ -50,6 +50,11 @@ def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.register_view(Star.open(spark, data_dir), views.TRANSACTION_VIEW)
 
 
+def warehouse_query(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
+    """Run one SQL query over the warehouse's tables and views."""
+    return views.run_sql(Star.open(spark, data_dir), sql)
+
+
 def monthly_summary_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

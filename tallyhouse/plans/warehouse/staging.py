@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import parse_money
 from tallyhouse.functions.text import is_blank, parse_flag
 from tallyhouse.functions.times import parse_date_or_instant, to_utc_clock
-from tallyhouse.operators.joins import broadcast_if_small, lookup
+from tallyhouse.operators.joins import broadcast_if_small, lookup_for_batch
 from tallyhouse.plans.quality.constraints import ConstraintError
 from tallyhouse.plans.warehouse import schema
 from tallyhouse.plans.warehouse.star import Star
@@ -80,7 +80,7 @@ def validate(staged: DataFrame, star: Star) -> DataFrame:
             F.col(dimension.columns[0]).alias(column), F.lit(True).alias(found)
         )
         if dimension is schema.ACCOUNTS:
-            rows = lookup(rows, known, column, row_id="stage_id", how="left")
+            rows = lookup_for_batch(rows, known, column, row_id="stage_id")
         else:
             rows = rows.join(broadcast_if_small(known), column, "left")
         rules[_UNKNOWN_KEY_RULES[column]] = F.col(column).isNotNull() & F.col(found).isNull()

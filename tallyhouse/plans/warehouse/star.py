@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.config import ConfigError
 from tallyhouse.functions.numbers import MONEY
 from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.plans.warehouse import schema
@@ -26,6 +27,9 @@ class Period(NamedTuple):
     start: date
     end: date
 
+    def __str__(self) -> str:
+        return f"{self.start}/{self.end}"
+
     @classmethod
     def years(cls, through: date, count: int = 1) -> Period:
         """``count`` whole calendar years, the last of which holds ``through``."""
@@ -78,7 +82,7 @@ class Star:
 
         def read(table: Table) -> DataFrame:
             if table not in snapshot:
-                raise LookupError(f"{snapshot.root} has no {table.name}; run the warehouse setup")
+                raise ConfigError(f"{snapshot.root} has no {table.name}; run the warehouse setup")
             return snapshot.read(schema.stored(table))
 
         return cls(snapshot.spark, read)

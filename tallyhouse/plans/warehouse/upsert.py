@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import key_set, unseen
+from tallyhouse.operators.joins import key_set, matching, unseen
 from tallyhouse.operators.ordering import last_per_key
 from tallyhouse.plans.warehouse import schema, staging
 from tallyhouse.plans.warehouse.star import Star, with_month_key
@@ -44,7 +44,7 @@ def merge_staged(warehouse: TableStore, staged: DataFrame, strict: bool = False)
             load.append(staging.REJECTED_STAGED, unseen(rejected, quarantined, ["stage_id"]))
 
             valid = checked.where("is_valid").select(*staging.STAGED.columns)
-            winners = _newer_than_applied(last_per_key(valid, ["transaction_id"], _VERSION), load)
+            winners = _newest_versions(valid, load)
             with cached(with_month_key(winners, "transaction_date_id", star.dates)) as changes:
                 refresh_summary_months(load, _apply(load, changes))
 
@@ -57,14 +57,16 @@ def facts_with_actions(snapshot: Snapshot) -> DataFrame:
     return facts.join(actions, "transaction_id", "left").fillna({"action": "kept"})
 
 
-def _newer_than_applied(winners: DataFrame, load: Load) -> DataFrame:
+def _newest_versions(valid: DataFrame, load: Load) -> DataFrame:
+    """Per transaction the newest valid row, if it is newer than all that were applied before."""
     applied = (
-        load.read(APPLIED_CHANGES)
+        matching(load.read(APPLIED_CHANGES), valid, ["transaction_id"])
         .groupBy("transaction_id")
         .agg(F.max(F.struct(*_VERSION)).alias("applied"))
     )
     return (
-        winners.join(applied, "transaction_id", "left")
+        last_per_key(valid, ["transaction_id"], _VERSION)
+        .join(applied, "transaction_id", "left")
         .where(F.col("applied").isNull() | (F.struct(*_VERSION) > F.col("applied")))
         .drop("applied")
     )

@@ -1,12 +1,16 @@
-"""The two views that analysts query by name."""
+"""The two views that analysts query by name, and running their SQL."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import family_name_first, mask_identifier
+from tallyhouse.plans.warehouse.schema import STAR_TABLES
 from tallyhouse.plans.warehouse.star import Star
+from tallyhouse.plans.warehouse.summary import MONTHLY_SUMMARY
 
 CUSTOMER_VIEW = "vw_customer_masked"
 TRANSACTION_VIEW = "vw_transaction_summary"
@@ -51,3 +55,20 @@ def register_view(star: Star, name: str) -> DataFrame:
     """Make one of `VIEWS` available to SQL in this session, and return it."""
     VIEWS[name](star).createOrReplaceTempView(name)
     return star.spark.table(name)
+
+
+def run_sql(star: Star, query: str) -> DataFrame:
+    """One Spark SQL query over the warehouse's tables, views and summary.
+
+    Their names are bound for this query only, not for the session.
+    """
+    words = set(re.findall(r"\w+", query.lower()))
+    inputs = {name: view(star) for name, view in VIEWS.items() if name in words}
+    for table in (*STAR_TABLES, MONTHLY_SUMMARY):
+        if table.name in words:
+            inputs[table.name] = star.table(table).select(*table.columns)
+    if not inputs:
+        return star.spark.sql(query)
+    bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in inputs)
+    body = query.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    return star.spark.sql(f"WITH {bindings} ({body}\n)", **inputs)

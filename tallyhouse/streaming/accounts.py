@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import rolled_up_count_and_total
 from tallyhouse.functions.text import given_name_first
 from tallyhouse.functions.times import floor_time, shift_time
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup_for_batch
 from tallyhouse.plans.reports.risk import LARGE_AMOUNT
 from tallyhouse.plans.warehouse.star import Star
 from tallyhouse.session import cached
@@ -166,9 +166,15 @@ class SuspiciousEvents(StoreConsumer):
         )
 
     def apply(self, load: Load, batch: DataFrame) -> None:
-        holders = Star.open(self.spark, self.warehouse).account_holders()
-        named = holders.withColumn("customer_name", given_name_first())
-        with cached(batch):
-            alerts = lookup(batch, named, "account_number", row_id="message_id", how="left")
+        star = Star.open(self.spark, self.warehouse)
+        owners = star.accounts.select("account_number", F.col("customer_id").alias("owner_id"))
+        holders = star.customers.withColumns(
+            {"owner_id": F.col("customer_id"), "customer_name": given_name_first()}
+        )
+        with (
+            cached(batch),
+            cached(lookup_for_batch(batch, owners, "account_number", row_id="message_id")) as owned,
+        ):
+            alerts = lookup_for_batch(owned, holders, "owner_id", row_id="message_id")
             load.append(self.table, alerts)
         load.compact(self.table)

@@ -13,6 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.config import ConfigError
 from tallyhouse.functions.measures import average_amount, count_and_total
 from tallyhouse.functions.numbers import percentiles, ratio
 from tallyhouse.functions.times import HOUR, TEN_MINUTES
@@ -199,7 +200,7 @@ class ThresholdAlerts(Dashboard):
         lateness: str | None = None,
     ):
         if not thresholds or thresholds.keys() - DEFAULT_THRESHOLDS.keys():
-            raise ValueError(f"thresholds must name some of {', '.join(DEFAULT_THRESHOLDS)}")
+            raise ConfigError(f"thresholds must name some of {', '.join(DEFAULT_THRESHOLDS)}")
         super().__init__(spark, folder, lateness)
         self.thresholds = thresholds
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import translate_value
 from tallyhouse.functions.times import to_utc_clock
-from tallyhouse.operators.joins import broadcast_if_small, lookup
+from tallyhouse.operators.joins import broadcast_if_small, lookup_for_batch
 from tallyhouse.operators.ordering import highest, number_rows
 from tallyhouse.plans.warehouse.star import Star, with_month_key
 from tallyhouse.plans.warehouse.summary import add_to_summary
@@ -19,7 +19,7 @@ from tallyhouse.sources.store import Load
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.consumers import StoreConsumer
 from tallyhouse.streaming.events import REJECTED_MESSAGES, decode, event_date, quarantine_columns
-from tallyhouse.streaming.redeliveries import first_deliveries, payload_digest
+from tallyhouse.streaming.redeliveries import delivered_before, first_deliveries, payload_digest
 
 # The warehouse's type code for each event type.
 TYPE_CODES = {"deposit": "CSHIN", "withdrawal": "CSHOUT", "transfer": "WIRE", "payment": "CARD"}
@@ -67,14 +67,14 @@ class FactLoad(StoreConsumer):
     def apply(self, load: Load, batch: DataFrame) -> None:
         with cached(batch):
             load.append(REJECTED_MESSAGES, batch.where(F.col("reason").isNotNull()))
-            events = batch.where(F.col("reason").isNull()).drop(*REJECTED_MESSAGES.columns)
-            new_events = first_deliveries(events, load, self.table)
-            with cached(_with_keys(new_events, Star.of(load))) as postings:
+            events = batch.where(F.col("reason").isNull())
+            delivered = delivered_before(events, load, self.table)
+            with cached(first_deliveries(_with_keys(events, Star.of(load)), delivered)) as postings:
                 last_id = self._reserve_ids(load, postings.count())
                 order = ["processed_at", "payload_digest"]
                 load.append(FACTS, number_rows(postings, "transaction_id", order, after=last_id))
                 load.append(self.table, postings)
-                add_to_summary(load, postings.select(*FACTS.columns[1:]))
+                add_to_summary(load, postings)
         for table in (FACTS, self.table, REJECTED_MESSAGES):
             load.compact(table)
 
@@ -109,10 +109,11 @@ def _with_keys(events: DataFrame, star: Star) -> DataFrame:
     types = star.types.select("type_code", "transaction_type_id")
     branches = star.branches.groupBy("branch_name").agg(F.min("branch_id").alias("branch_id"))
     keyed = (
-        lookup(events, accounts, "account_number", row_id="payload_digest", how="left")
+        lookup_for_batch(events, accounts, "account_number", row_id="message_id")
         .join(broadcast_if_small(days), "event_date", "left")
         .join(broadcast_if_small(types), "type_code", "left")
         .join(broadcast_if_small(branches), "branch_name", "left")
         .withColumns({"teller_id": F.lit(None).cast("bigint"), "is_suspicious": F.lit(False)})
     )
-    return with_month_key(keyed, "transaction_date_id", star.dates)
+    dated = with_month_key(keyed, "transaction_date_id", star.dates)
+    return dated.select(*FACTS.columns[1:], *FactLoad.table.columns)

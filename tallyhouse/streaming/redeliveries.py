@@ -27,7 +27,8 @@ class UniqueEvents(StoreConsumer):
 
     def apply(self, load: Load, batch: DataFrame) -> None:
         with cached(batch):
-            load.append(self.table, first_deliveries(batch, load, self.table))
+            delivered = delivered_before(batch, load, self.table)
+            load.append(self.table, first_deliveries(batch, delivered))
         load.compact(self.table)
 
     def result(self) -> DataFrame:
@@ -39,12 +40,16 @@ def payload_digest() -> Column:
     return F.unhex(F.sha2("payload", 256)).alias("payload_digest")
 
 
-def first_deliveries(events: DataFrame, snapshot: Snapshot, delivered: Table) -> DataFrame:
-    """One row for each payload among cached ``events`` that the table ``delivered`` lacks.
+def delivered_before(events: DataFrame, snapshot: Snapshot, delivered: Table) -> DataFrame:
+    """The digests among cached ``events`` that the table ``delivered`` already holds.
 
-    A redelivery has the event date of its original however late it comes, so only the digests
-    of the batch's own dates are searched. The memory is the table itself, not executor state.
+    A redelivery has the event date of its original however late it comes, so only the batch's
+    own dates are searched. The memory is the table itself, not executor state.
     """
     same_days = snapshot.read(delivered, partition_values(events, "event_date"))
-    seen = matching(same_days, events, ["payload_digest"])
-    return events.dropDuplicates(["payload_digest"]).join(seen, "payload_digest", "left_anti")
+    return matching(same_days.select("payload_digest"), events, ["payload_digest"])
+
+
+def first_deliveries(events: DataFrame, delivered: DataFrame) -> DataFrame:
+    """One row per payload that is not among ``delivered``. Copies collapse before the shuffle."""
+    return events.dropDuplicates(["payload_digest"]).join(delivered, "payload_digest", "left_anti")

@@ -20,6 +20,12 @@ from tests.comparison import spark_rows
 
 ABSENT = object()
 
+# Makes every join take the path that it takes on large data.
+LARGE_DATA = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+# A zone with a half-hour offset and clock changes, which no result may depend on.
+FOREIGN_ZONE = {"spark.sql.session.timeZone": "America/St_Johns"}
+
 _EVENT = {
     "transaction_id": "T1",
     "account_id": "A1",

@@ -5,11 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.operators.joins import BROADCAST_BYTES_SETTING
 from tallyhouse.session import build_session
 from tallyhouse.sources.store import TableStore
 from tests.awkward_bank import awkward_tables
-from tests.builders import settings, write_tables
+from tests.builders import FOREIGN_ZONE, LARGE_DATA, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +17,7 @@ def spark():
         "tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -51,14 +50,11 @@ def store(spark, tmp_path) -> TableStore:
 
 @pytest.fixture
 def nothing_is_small(spark):
-    """Makes every join take the path that it takes on large data."""
-    limits = {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, limits):
+    with settings(spark, LARGE_DATA):
         yield
 
 
 @pytest.fixture
 def foreign_zone(spark):
-    """A session zone with a half-hour offset and clock changes, which no result may depend on."""
-    with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+    with settings(spark, FOREIGN_ZONE):
         yield

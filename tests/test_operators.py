@@ -48,15 +48,27 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark, skewed):
     assert max(tasks.values()) < ROWS / 10
 
 
+@pytest.mark.parametrize("limit, salted", [("100000", False), ("1000", True)])
+def test_a_growing_table_is_broadcast_only_under_the_limit(spark, skewed, limit, salted):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        joined = joins.lookup(skewed, spark.range(1000).toDF("key"), "key", row_id="id")
+        assert ("_salt" in physical_plan(joined)) == salted
+
+
 @pytest.mark.usefixtures("nothing_is_small")
-def test_only_a_measured_small_table_is_broadcast(spark, skewed):
-    def plan(limit):
-        table = spark.range(1000).toDF("key")
-        with settings(spark, {joins.BROADCAST_BYTES_SETTING: limit}):
-            return physical_plan(skewed.join(joins.broadcast_if_small(table), "key"))
+@pytest.mark.parametrize("size, broadcast", [(1000, True), (10**8, False)])
+def test_even_a_fixed_table_is_measured_before_it_is_broadcast(spark, skewed, size, broadcast):
+    table = joins.broadcast_if_small(spark.range(size).toDF("key"))
+    assert ("BroadcastHashJoin" in physical_plan(skewed.join(table, "key"))) == broadcast
+
 
-    assert "BroadcastHashJoin" in plan("100000")
-    assert "BroadcastHashJoin" not in plan("1000")
+@pytest.mark.parametrize("limit", ["-1", "500000", "10000000"])
+def test_a_batch_finds_the_same_rows_whatever_is_small(spark, skewed, limit):
+    table = spark.range(0, 10**6, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        found = tuples(joins.lookup_for_batch(skewed, table, "key", row_id="id"), "key", "value")
+    assert len(found) == ROWS
+    assert all(value == (None if key is None or key % 2 else -key) for key, value in found)
 
 
 def test_lookup_before_finds_the_latest_strictly_earlier_entry(spark, skewed):
@@ -70,11 +82,11 @@ def test_lookup_before_finds_the_latest_strictly_earlier_entry(spark, skewed):
         assert note == max(earlier, default=None)
 
 
-@pytest.mark.parametrize("limit", ["0", "1000000"])
+@pytest.mark.parametrize("limit", ["-1", "1000000"])
 def test_unseen_keeps_only_new_keys(spark, limit):
     batch = local_table(spark, [("a", 1), ("a", 2), ("b", 3), ("c", 4)], "key string, n int")
     stored = local_table(spark, [("b",), ("b",), ("z",)], "key string")
-    with settings(spark, {joins.BROADCAST_BYTES_SETTING: limit}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
         new = tuples(joins.unseen(batch, stored, ["key"]))
     assert sorted(new) == [("a", 1), ("a", 2), ("c", 4)]
 

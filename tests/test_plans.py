@@ -39,9 +39,11 @@ def test_no_plan_pairs_all_rows_or_calls_python(spark, data_dir, name):
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-@pytest.mark.parametrize("name", ["top_customers", "branch_performance", "customer_overview"])
-def test_no_table_is_broadcast_once_it_is_large(spark, data_dir, name):
-    assert "Broadcast" not in physical_plan(JOBS[name](spark, data_dir))
+@pytest.mark.parametrize("name", ["top_customers", "customer_overview", "transaction_summary"])
+def test_accounts_and_customers_are_not_broadcast_once_they_are_large(spark, data_dir, name):
+    steps = physical_plan(JOBS[name](spark, data_dir)).split("\n\n")[1:]
+    shuffled_by = " ".join(step for step in steps if "SortMergeJoin" in step)
+    assert "[account_id#" in shuffled_by and "[customer_id#" in shuffled_by
 
 
 @pytest.mark.parametrize(

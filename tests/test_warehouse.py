@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from tallyhouse.config import ConfigError
 from tallyhouse.plans.quality import constraints, rules
 from tallyhouse.plans.quality.constraints import ConstraintError
 from tallyhouse.plans.reports import volumes
@@ -160,6 +161,22 @@ def test_added_rules_run_too_and_outcomes_are_written_back(spark, store):
     assert not spark.catalog.tableExists("dim_account")
 
 
+def test_analysts_can_query_tables_views_and_the_summary_by_name(spark, warehouse):
+    query = """
+        SELECT type_name, count(*), max(transaction_count) FROM VW_TRANSACTION_SUMMARY
+        JOIN mv_monthly_transaction_summary USING (type_name)
+        WHERE month = 12 GROUP BY type_name ORDER BY type_name DESC;
+    """
+    rows = tuples(jobs.warehouse_query(spark, warehouse.root, query))
+    assert rows == [("Transfer", 2, 1), ("Deposit", 3, 3)]
+
+
+def test_a_table_that_was_never_set_up_is_an_error_rather_than_empty(spark, store):
+    setup.extend_calendar(store, AS_OF)
+    with pytest.raises(ConfigError, match="has no dim_customer"):
+        jobs.masked_customers(spark, store.root)
+
+
 def test_the_value_audit_counts_each_broken_rule(spark):
     rows = [
         {"transaction_id": 1, "amount": Decimal(0), "reference_number": "é" * 50},
