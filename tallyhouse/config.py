@@ -22,11 +22,9 @@ class ConfigError(ValueError):
 def section(spark: SparkSession, name: str) -> dict[str, str]:
     """The settings of one section, without their prefix; empty if it is not configured."""
     prefix = f"{PREFIX}{name}."
-    return {
-        key.removeprefix(prefix): value
-        for key, value in spark.conf.getAll.items()
-        if key.startswith(prefix)
-    }
+    # spark.conf.getAll would call the JVM several times for every setting of the session.
+    keys = spark._jconf.getAllConfs().keys().mkString("\n").splitlines()
+    return {key.removeprefix(prefix): spark.conf.get(key) for key in keys if key.startswith(prefix)}
 
 
 def require(settings: Mapping[str, object], name: str, *keys: str) -> None:

@@ -1,4 +1,4 @@
-"""Where the mart's documents and customers come from."""
+"""Where the mart's documents and customers come from: the settings, or else a data folder."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.config import ConfigError, require, section
+from tallyhouse.config import require, section
+from tallyhouse.plans.mart.uploads import CUSTOMER_TABLE
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.documents import DOCUMENTS, check_document_settings, read_documents
+from tallyhouse.sources.documents import DOCUMENTS, read_documents
+from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import Table, table_path
 
 SOURCE_CUSTOMERS = Table(
@@ -19,49 +21,34 @@ SOURCE_CUSTOMERS = Table(
 )
 
 
-class MartInputs:
-    """The two sources of the mart. Their settings are checked before anything is read.
+def source_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All transaction documents. The ``documents`` settings are described at `read_documents`."""
+    return read_documents(spark, _settings(spark, "documents", data_dir, DOCUMENTS))
 
-    ``documents`` is described at `read_documents`. ``customers`` has either the ``path`` of a
-    Parquet table, or a database's ``url`` and ``table`` with any other JDBC options.
-    """
-
-    def __init__(
-        self, spark: SparkSession, documents: Mapping[str, str], customers: Mapping[str, str]
-    ):
-        check_document_settings(documents)
-        if not customers:
-            raise ConfigError("missing settings: customers.path, or customers.url and .table")
-        if "path" not in customers:
-            require(customers, "customers", "url", "table")
-        self.spark = spark
-        self._documents = documents
-        self._customers = customers
-
-    @classmethod
-    def configured(cls, spark: SparkSession, data_dir: str | None) -> MartInputs:
-        """The ``documents`` and ``customers`` settings, or else the tables in ``data_dir``."""
-
-        def settings(name: str, table: Table) -> Mapping[str, str]:
-            fallback = {"path": table_path(data_dir, table)} if data_dir else {}
-            return section(spark, name) or fallback
 
-        return cls(spark, settings("documents", DOCUMENTS), settings("customers", SOURCE_CUSTOMERS))
+def source_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five columns of every customer record.
 
-    def documents(self) -> DataFrame:
-        """All transaction documents."""
-        return read_documents(self.spark, self._documents)
-
-    def customers(self) -> DataFrame:
-        """The five customer columns of every source row."""
-        if "path" in self._customers:
-            return self.spark.read.schema(SOURCE_CUSTOMERS.schema).parquet(self._customers["path"])
-        options = dict(self._customers)
-        table = options.pop("table")
-        return extract_customers(Database(self.spark, options), table)
+    The ``customers`` settings have either a ``path``, to a Parquet table or to the target of
+    the CSV loads, or a database's ``url`` and ``table`` with any other JDBC options.
+    """
+    settings = dict(_settings(spark, "customers", data_dir, SOURCE_CUSTOMERS))
+    if "url" in settings:
+        require(settings, "customers", "table")
+        table = settings.pop("table")
+        return extract_customers(Database(spark, settings), table)
+    require(settings, "customers", "path")
+    uploaded = TableStore(spark, settings["path"]).snapshot()
+    if CUSTOMER_TABLE in uploaded:
+        return uploaded.read(CUSTOMER_TABLE)
+    return spark.read.schema(SOURCE_CUSTOMERS.schema).parquet(settings["path"])
 
 
 def extract_customers(database: Database, table: str) -> DataFrame:
     """The five customer columns of a database table, with their declared types."""
     extracted = database.extract(table, SOURCE_CUSTOMERS.columns, split_by="customer_id")
     return SOURCE_CUSTOMERS.conform(extracted)
+
+
+def _settings(spark: SparkSession, name: str, data_dir: str, table: Table) -> Mapping[str, str]:
+    return section(spark, name) or ({"path": table_path(data_dir, table)} if data_dir else {})

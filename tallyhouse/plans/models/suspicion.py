@@ -24,7 +24,7 @@ def suspicion_scores(star: Star, since: date) -> DataFrame:
 
 
 def _described(star: Star, period: Period) -> DataFrame:
-    return star.with_holder(star.with_type(star.dated_transactions(period), "left"), "left")
+    return star.with_type(star.with_holder(star.dated_transactions(period), "left"), "left")
 
 
 def _features() -> Features:

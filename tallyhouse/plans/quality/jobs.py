@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.stacking import stack
-from tallyhouse.plans.mart.inputs import SOURCE_CUSTOMERS, MartInputs
+from tallyhouse.plans.mart.inputs import SOURCE_CUSTOMERS, source_documents
 from tallyhouse.plans.quality import constraints, histories, profile, rules
 from tallyhouse.plans.warehouse import schema
 from tallyhouse.plans.warehouse.staging import STAGED
@@ -58,7 +58,7 @@ def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys the transaction documents have, with which types, how often and since when."""
-    return profile.field_profile(MartInputs.configured(spark, data_dir).documents())
+    return profile.field_profile(source_documents(spark, data_dir))
 
 
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

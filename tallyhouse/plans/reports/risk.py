@@ -24,7 +24,7 @@ def suspicious_activity(
     recent = star.with_type(star.dated_transactions(Period.trailing(as_of, days)))
     notable = recent.where(F.col("is_fraud_risk") | (F.col("amount") > threshold))
     return (
-        star.with_holder(star.with_branch(notable))
+        star.with_branch(star.with_holder(notable))
         .select(
             "transaction_id",
             "full_date",
@@ -46,7 +46,7 @@ def debits_over_available_balance(star: Star) -> DataFrame:
         star.with_type(star.dated_transactions(since_first_snapshot))
         .where((F.col("category") == "Debit") & (F.col("amount") > 0))
         .where(F.col("account_id").isNotNull())
-        .select("account_id", "full_date", "transaction_id", "amount")
+        .select("transaction_id", "account_id", "full_date", "amount")
     )
     funds = (
         star.dated_balances()

@@ -18,8 +18,8 @@ DOCUMENT_DDL = """
 
 def transaction_documents(star: Star) -> DataFrame:
     """One document per transaction; whatever lies behind a null or unknown key is null."""
-    typed = star.with_type(star.transactions, "left")
-    return star.with_holder(star.with_branch(typed, "left"), "left").select(
+    held = star.with_holder(star.transactions, "left")
+    return star.with_branch(star.with_type(held, "left"), "left").select(
         "transaction_id",
         given_name_first().alias("customer_name"),
         "email",

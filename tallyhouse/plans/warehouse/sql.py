@@ -31,8 +31,8 @@ SNAPSHOTS_SQL = """
 """
 
 MASKED_CUSTOMERS_SQL = """
-    SELECT * EXCLUDE (customer_code, birth_date, phone, ssn_encrypted),
-           '***-**-' || ssn_encrypted[-4:] AS ssn_masked
+    SELECT customer_id, first_name, last_name, '***-**-' || ssn_encrypted[-4:] AS ssn_masked,
+           email, customer_since, segment, risk_level
     FROM dim_customer
 """
 

@@ -148,7 +148,8 @@ class Star:
     def with_holder(self, transactions: DataFrame, how: str = "inner") -> DataFrame:
         """Add the columns of each transaction's account and of that account's customer.
 
-        The two dimensions are joined first, so the transactions move at most once.
+        The two dimensions are joined first, so the transactions move at most once. Add types
+        and branches afterwards, and only their keys have to move along.
         """
         holders = self.account_holders(how).withColumnRenamed("branch_id", "home_branch_id")
         return lookup(transactions, holders, "account_id", row_id="transaction_id", how=how)

@@ -36,7 +36,7 @@ def masked_customers(star: Star) -> DataFrame:
 
 def transaction_summary(star: Star) -> DataFrame:
     """One flat row per transaction whose date, type, branch, account and customer are known."""
-    described = star.with_holder(star.with_branch(star.with_type(star.dated_transactions())))
+    described = star.with_branch(star.with_type(star.with_holder(star.dated_transactions())))
     return described.select(
         "full_date",
         "account_number",

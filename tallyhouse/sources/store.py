@@ -67,9 +67,8 @@ class Snapshot:
             return local_table(self.spark, [], table.schema)
         base = f"{self.root}/{table.name}"
         reader = self.spark.read.schema(table.schema).option("basePath", base)
-        return reader.load([f"{base}/{folder}" for folder in folders], table.format).select(
-            *table.columns
-        )
+        paths = [f"{base}/{folder}" for folder in folders]
+        return reader.load(paths, table.format).selectExpr(*table.columns)
 
 
 class Load(Snapshot):

@@ -14,6 +14,7 @@ from tallyhouse.sources import files
 from tallyhouse.sources.tables import Table, spread_for_parsing, table_path
 
 DEFAULT_TOPIC = "finance"
+BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 MESSAGES = Table(
     "stream_messages",
@@ -21,6 +22,7 @@ MESSAGES = Table(
     "Raw lines as they reach the topic",
 )
 
+_FILE_BATCH_LIMITS = {"maxFilesPerTrigger", "maxBytesPerTrigger"}
 _FILE_HEADER = "file"
 _OFFSET_BITS = 48
 
@@ -120,17 +122,25 @@ class KafkaTopic:
         return {"subscribe": self.name, "includeHeaders": "true"}
 
 
-def configured_topic(spark: SparkSession, data_dir: str) -> Topic:
+def configured_topic(spark: SparkSession, data_dir: str, paced: bool = True) -> Topic:
     """The topic that the ``topic`` settings describe.
 
     With ``servers`` it is on Kafka, otherwise in the folder ``path`` or the message table of
     ``data_dir``. Settings other than these and ``name`` are passed to the source as options.
+
+    A ``paced`` folder hands out a large backlog in batches that the cluster can cache, and that
+    are cheap to repeat after a failure.
     """
     options = section(spark, "topic")
     name = options.pop("name", DEFAULT_TOPIC)
     path = options.pop("path", None)
     if servers := options.pop("servers", None):
         return KafkaTopic(spark, servers, name, options)
+    if not paced:
+        options = {key: value for key, value in options.items() if key not in _FILE_BATCH_LIMITS}
+    elif not options.keys() & _FILE_BATCH_LIMITS:
+        cores = spark.sparkContext.defaultParallelism
+        options["maxBytesPerTrigger"] = str(cores * BATCH_BYTES_PER_CORE)
     return FolderTopic(spark, path or table_path(data_dir, MESSAGES), name, options)
 
 

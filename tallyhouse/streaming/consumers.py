@@ -1,7 +1,7 @@
 """The shapes of a streaming job. Each keeps its checkpoint and its output under one folder.
 
-All of them are exactly-once: stopping a job at any moment and starting it again on the same
-folder neither loses nor repeats a message.
+What they store there is exactly-once: stopping a job at any moment and starting it again on the
+same folder neither loses nor repeats a message.
 """
 
 from __future__ import annotations

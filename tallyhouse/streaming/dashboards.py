@@ -12,12 +12,14 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.config import ConfigError
 from tallyhouse.functions.measures import average_amount, count_and_total
 from tallyhouse.functions.numbers import percentiles, ratio
 from tallyhouse.functions.times import HOUR, TEN_MINUTES
 from tallyhouse.operators.ordering import last_per_key
+from tallyhouse.session import overriding
 from tallyhouse.sources.store import Load
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.consumers import MergingConsumer
@@ -25,6 +27,11 @@ from tallyhouse.streaming.events import accepted_events
 
 DEFAULT_THRESHOLDS = {"total_amount": 50_000.0, "max_amount": 10_000.0, "failed_share": 0.25}
 
+# Events are decoded and pre-aggregated on all cores, so little reaches the state. Every
+# partition of it writes checkpoint files in every batch, which makes more of them only slower.
+CORES_PER_STATE_PARTITION = 32
+MIN_STATE_PARTITIONS = 4
+
 
 def _metrics_table(name: str, ddl: str, *key: str) -> Table:
     return Table(name, f"{ddl}, revision bigint", unique=[key])
@@ -47,6 +54,12 @@ class Dashboard(MergingConsumer):
     def aggregate(self, events: DataFrame) -> DataFrame:
         """The metrics of all events so far."""
 
+    def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
+        cores = self.spark.sparkContext.defaultParallelism
+        partitions = max(cores // CORES_PER_STATE_PARTITION, MIN_STATE_PARTITIONS)
+        with overriding(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            return super().start(messages, interval)
+
     def transform(self, messages: DataFrame) -> DataFrame:
         events = accepted_events(messages)
         if self.lateness:

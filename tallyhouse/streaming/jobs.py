@@ -98,8 +98,9 @@ def capped_consumer_run(
     cap: int = tail.DEFAULT_CAP,
 ) -> DataFrame:
     """Preview the messages that arrive from ``start`` on in batches, and stop at the cap."""
-    limits = {"start": start, "batch_size": batch_size, "cap": cap}
-    return _consume(tail.CappedTail, spark, data_dir, target, **limits)
+    consumer = tail.CappedTail(spark, target or work_folder(spark, "tail"), start, batch_size, cap)
+    # The files of a backlog need not be in arrival order, so it is searched as a whole.
+    return _run(consumer, configured_topic(spark, data_dir, paced=False).stream())
 
 
 def transaction_points_stream(

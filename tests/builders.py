@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyhouse.config import PREFIX
 from tallyhouse.plans.warehouse.star import Star
 from tallyhouse.sources.tables import Table, local_table
 from tallyhouse.sources.topics import MESSAGES
@@ -130,6 +131,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def configured(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextManager:
+    """Like `settings`, for the library's own settings without their prefix."""
+    return settings(spark, {PREFIX + key: value for key, value in values.items()})
+
+
 def add_messages(folder: Path, payloads: Sequence[str], **details) -> str:
     """Publish payloads to the folder topic of a data folder, as one new file."""
     return write_tables(folder, {MESSAGES: message_rows(payloads, **details)})

@@ -39,12 +39,12 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict], ordered: bool = False) -> None:
-    """Rows must agree exactly and as often, except for rounding noise in floats."""
+    """Rows must agree in columns, values and number, except for rounding noise in floats."""
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     if not ordered:
         actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected, strict=True):
-        assert got.keys() == wanted.keys()
+        assert list(got) == list(wanted), f"columns {list(got)}, expected {list(wanted)}"
         assert all(_agree(got[name], wanted[name]) for name in got), f"{got} is not {wanted}"
 
 

@@ -25,7 +25,7 @@ from tallyhouse.sources.point_service import (
 from tallyhouse.sources.topics import configured_topic
 from tallyhouse.streaming import sql
 from tallyhouse.streaming.delivery import PointDelivery
-from tests.builders import add_messages, payload, settings, tuples
+from tests.builders import add_messages, configured, payload, tuples
 from tests.comparison import sql_rows
 
 SERVICE = HttpEndpoint("https://points.example/", "the bank", "finance", "made-up-token")
@@ -139,6 +139,6 @@ def test_delivery_resumes_after_an_outage_and_keeps_refused_lines(spark, tmp_pat
 
 
 def test_incomplete_service_settings_fail_early(spark, tmp_path):
-    with settings(spark, {"spark.tallyhouse.points.url": "https://points.example"}):
+    with configured(spark, {"points.url": "https://points.example"}):
         with pytest.raises(ConfigError, match="points.org, points.bucket, points.token"):
             PointDelivery(spark, str(tmp_path))

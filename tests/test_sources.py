@@ -18,7 +18,7 @@ from tallyhouse.sources.database import Database
 from tallyhouse.sources.documents import read_documents
 from tallyhouse.sources.tables import local_table
 from tallyhouse.sources.text_files import read_numbered_lines
-from tests.builders import instant, settings, tuples
+from tests.builders import configured, instant, settings, tuples
 from tests.comparison import assert_same_rows, spark_rows
 
 
@@ -91,8 +91,8 @@ def test_lines_survive_the_trip_through_kafka_records(spark):
 
 def test_settings_choose_the_kind_of_topic(spark):
     assert topics.configured_topic(spark, "/data").path == "/data/stream_messages.parquet"
-    broker = {"servers": "broker.example:9092", "maxOffsetsPerTrigger": "5000"}
-    with settings(spark, {f"spark.tallyhouse.topic.{key}": value for key, value in broker.items()}):
+    broker = {"topic.servers": "broker.example:9092", "topic.maxOffsetsPerTrigger": "5000"}
+    with configured(spark, broker):
         topic = topics.configured_topic(spark, "")
     assert topic.name == "finance"
     assert topic.options == {

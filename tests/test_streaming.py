@@ -23,11 +23,11 @@ from tests.awkward_bank import awkward_tables
 from tests.builders import (
     ABSENT,
     add_messages,
+    configured,
     frame,
     instant,
     message_rows,
     payload,
-    settings,
     star_of,
     tuples,
     write_tables,
@@ -114,7 +114,7 @@ def test_many_small_batches_with_compaction_give_the_same(spark, tmp_path, monke
     monkeypatch.setattr(store_module, "COMPACTION_FAN_IN", 2)
     for start in range(5):
         data_dir = write_tables(tmp_path, {MESSAGES: awkward_tables()[MESSAGES][start::5]})
-    with settings(spark, {"spark.tallyhouse.topic.maxFilesPerTrigger": "1"}):
+    with configured(spark, {"topic.maxFilesPerTrigger": "1"}):
         result = getattr(jobs, name)(spark, data_dir, str(tmp_path / "target"))
     assert TableStore(spark, str(tmp_path / "target")).snapshot().version == 5
     assert_same_rows(spark_rows(result), sql_rows(data_dir, getattr(sql, f"{name.upper()}_SQL")))
@@ -191,7 +191,7 @@ def test_exports_are_plain_text_with_one_record_per_line(feed, tmp_path):
 def test_a_live_tail_previews_its_batches_and_stops_by_itself(spark, feed, capsys):
     limits = {"start": instant("2023-12-30"), "batch_size": 2, "cap": 3}
     feed(jobs.capped_consumer_run, payload(), arrived="2023-12-29T23:59:59", **limits)
-    with settings(spark, {"spark.tallyhouse.stream.interval": "1 second"}):
+    with configured(spark, {"stream.interval": "1 second"}):
         taken = feed(jobs.capped_consumer_run, payload(), "", payload(), payload(), **limits)
     assert sorted(tuples(taken, "message_id", "batch_no", "accepted")) == [
         (2, 1, True),
@@ -203,6 +203,12 @@ def test_a_live_tail_previews_its_batches_and_stops_by_itself(spark, feed, capsy
     assert not spark.streams.active
 
 
+def test_a_tail_finds_the_earliest_messages_in_any_file(spark, feed, tmp_path):
+    add_messages(tmp_path, [payload()], first_id=9, arrived="2023-12-30T12:00:00")
+    with configured(spark, {"topic.maxFilesPerTrigger": "1"}):
+        assert tuples(feed(jobs.capped_consumer_run, payload(), cap=1), "message_id") == [(1,)]
+
+
 @pytest.mark.usefixtures("foreign_zone")
 def test_replaying_the_archive_replaces_dates_and_leaves_it_untouched(spark, feed, tmp_path):
     yesterday = payload(transaction_date="2023-12-29T23:59:59Z")
