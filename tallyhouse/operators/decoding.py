@@ -48,3 +48,19 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: DataType)
         .withColumn(name, F.when(whole, F.col("_envelope.values")[0]))
         .drop("_envelope")
     )
+
+
+def with_key_check(rows: DataFrame, text: str, decoded: str, keys: Sequence[str]) -> DataFrame:
+    """Add ``lacks_key``: whether the object in column ``text`` is without one of ``keys``.
+
+    Column ``decoded`` shows an absent key and a null value alike, and parsing again to list the
+    keys is slow. But in an object without escapes or nesting, the characters ``"key":`` can
+    only be that key, which settles the usual case of a single null.
+    """
+    nulls = ", ".join(f"""if({decoded}.{key} IS NULL, '"{key}":', '')""" for key in keys)
+    null_keys = F.col("_null_keys")
+    is_intricate = F.col(text).contains("\\") | F.substr(text, F.lit(2)).contains("{")
+    is_doubtful = (null_keys != "") & (~F.col(text).contains(null_keys) | is_intricate)
+    absent = F.array_except(F.lit(list(keys)), F.json_object_keys(text))
+    listed = rows.withColumn("_null_keys", F.expr(f"concat({nulls})"))
+    return evaluate_once(listed, lacks_key=is_doubtful & (F.size(absent) > 0)).drop("_null_keys")

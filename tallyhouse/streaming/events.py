@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import parse_integer, parse_money
 from tallyhouse.functions.text import capitalize, translate_value
 from tallyhouse.functions.times import format_instant, parse_instant, utc_date
-from tallyhouse.operators.decoding import evaluate_once, text_fields, with_json_object
+from tallyhouse.operators.decoding import (
+    evaluate_once,
+    text_fields,
+    with_json_object,
+    with_key_check,
+)
 from tallyhouse.sources.tables import Table
 
 # The sixteen fields of an event, in the producers' order, with the types they are read as.
@@ -66,14 +71,10 @@ def decode(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFra
     amount and a readable time. Other values may be null, and further keys are ignored.
     """
     decoded = with_json_object(messages, "text", F.col("payload"), text_fields(fields))
-    # Decoding cannot tell an absent key from a null, so only payloads with nulls are reread.
-    has_null = F.expr(" OR ".join(f"text.{name} IS NULL" for name in fields))
-    absent_keys = F.array_except(F.lit(list(fields)), F.json_object_keys("payload"))
     checked = evaluate_once(
-        decoded,
+        with_key_check(decoded, "payload", "text", fields),
         amount=parse_money(F.col("text.amount")),
         transaction_date=parse_instant(F.col("text.transaction_date")),
-        lacks_key=has_null & (F.size(absent_keys) > 0),
     )
     reason = (
         F.when(F.col("text").isNull(), "not_object")

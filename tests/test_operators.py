@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import joins, ordering
 from tallyhouse.operators.components import component_roots
-from tallyhouse.operators.decoding import text_fields, with_json_object
+from tallyhouse.operators.decoding import text_fields, with_json_object, with_key_check
 from tallyhouse.operators.distribution import distribution
 from tallyhouse.sources.tables import local_table
 from tests.builders import settings, tuples
@@ -188,3 +188,12 @@ def test_only_exactly_one_json_object_is_decoded(spark):
     texts = local_table(spark, [(text,) for text in [*objects, *others]], "text string")
     decoded = dict(tuples(with_json_object(texts, "value", F.col("text"), text_fields(["a"]))))
     assert decoded == {text: {"a": a} for text, a in objects.items()} | dict.fromkeys(others)
+
+
+def test_an_absent_key_is_told_from_a_null_one(spark):
+    present = ['{"a": null}', '{"a" : null}', '{"\\u0061": null}', ' {"a": null, "b": {}}']
+    absent = ["{}", '{"b": "a"}', '{"b": {"a": null}}', '{"b": [{"a": 1}]}', '{"x\\"a": null}']
+    texts = local_table(spark, [(text,) for text in present + absent], "text string")
+    decoded = with_json_object(texts, "value", F.col("text"), text_fields(["a"]))
+    lacking = with_key_check(decoded, "text", "value", ["a"]).where("lacks_key")
+    assert [text for (text,) in tuples(lacking, "text")] == absent

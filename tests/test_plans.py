@@ -9,11 +9,15 @@ import pytest
 
 from tallyhouse.cli import all_jobs
 from tallyhouse.sources.topics import configured_topic
+from tallyhouse.streaming import delivery, fact_load, feeds, lateness, points, redeliveries
 from tallyhouse.streaming.events import accepted_events
 from tests.comparison import physical_plan
 
 JOBS = all_jobs()
 
+# The JVM only interprets longer methods, at a fraction of the speed.
+LONGEST_COMPILED_METHOD = 8000
+
 READ_ONLY_JOBS = [
     name
     for name, job in JOBS.items()
@@ -72,3 +76,21 @@ def test_a_step_that_is_used_twice_reads_its_tables_once(spark, data_dir, name,
     result.collect()
     executed = physical_plan(result).partition("== Initial Plan ==")[0]
     assert executed.count("Scan parquet") == tables
+
+
+@pytest.mark.parametrize(
+    "kind",
+    [
+        feeds.EventJsonExport,
+        points.TransactionPoints,
+        delivery.PointDelivery,
+        lateness.LateArrivals,
+        redeliveries.UniqueEvents,
+        fact_load.FactLoad,
+    ],
+)
+def test_generated_code_is_short_enough_to_be_compiled(spark, data_dir, tmp_path, kind):
+    rows = kind(spark, str(tmp_path)).transform(configured_topic(spark, data_dir).history())
+    stages = rows._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size())]
+    assert max(sizes) < LONGEST_COMPILED_METHOD
