@@ -1,13 +1,22 @@
-"""Stacking tables that have the same columns."""
+"""Stacking tables that have the same columns, or their sizes."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables, repeats included, with columns matched by name."""
     return reduce(DataFrame.unionByName, tables)
+
+
+def row_counts(tables: Mapping[tuple, DataFrame], *label_columns: str) -> DataFrame:
+    """One row per table: the labels that it is keyed by, and its ``row_count``."""
+    return stack(
+        rows.agg(*map(F.lit, labels), F.count("*")).toDF(*label_columns, "row_count")
+        for labels, rows in tables.items()
+    )

@@ -6,9 +6,8 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.stacking import stack
+from tallyhouse.operators.stacking import row_counts
 from tallyhouse.plans.reports import accounts, branches, customers, risk, volumes
 from tallyhouse.plans.warehouse.star import Period, Star
 from tallyhouse.session import run_concurrently
@@ -49,11 +48,5 @@ def publish_reports(
         tables = run_concurrently(star.spark, write, reports)
 
     published = store.snapshot()
-    return stack(
-        published.read(table).agg(
-            F.lit(table.name).alias("report_name"),
-            F.lit(as_of).alias("as_of"),
-            F.count("*").alias("row_count"),
-        )
-        for table in tables
-    )
+    stored = {(table.name, as_of): published.read(table) for table in tables}
+    return row_counts(stored, "report_name", "as_of")

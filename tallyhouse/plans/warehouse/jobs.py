@@ -11,7 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.config import section
-from tallyhouse.plans.warehouse import backfill, export, schema, setup, staging, upsert, views
+from tallyhouse.plans.warehouse import (
+    backfill,
+    closing,
+    export,
+    schema,
+    setup,
+    staging,
+    upsert,
+    views,
+)
 from tallyhouse.plans.warehouse.star import DEFAULT_AS_OF, Period, Star
 from tallyhouse.plans.warehouse.summary import MONTHLY_SUMMARY, refresh_summary
 from tallyhouse.session import work_folder
@@ -33,13 +42,19 @@ def calendar_extension(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = date(2024, 12, 31)
 ) -> DataFrame:
     """Extend the calendar to a new reporting date, keeping existing keys and holidays."""
-    warehouse = open_store(spark, target, "warehouse")
-    with warehouse.load() as load:
-        setup.copy_tables(load, Star.open(spark, data_dir), [schema.DATES])
+    warehouse = setup.open_warehouse(spark, data_dir, target, [schema.DATES])
     setup.extend_calendar(warehouse, as_of)
     return warehouse.read(schema.DATES)
 
 
+def warehouse_day_close(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Merge changed branches, customers and accounts, and load one day's closing balances."""
+    warehouse = setup.open_warehouse(spark, data_dir, target, [schema.DATES])
+    return closing.close_day(warehouse, Star.open(spark, data_dir), as_of)
+
+
 def masked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register and return the view of customers with their protected identifier masked."""
     return views.register_view(Star.open(spark, data_dir), views.CUSTOMER_VIEW)
@@ -94,9 +109,7 @@ def fact_transactions_upsert(
 
     A warehouse that has no facts yet starts from those in ``data_dir``.
     """
-    warehouse = open_store(spark, target, "warehouse")
-    with warehouse.load() as load:
-        setup.copy_tables(load, Star.open(spark, data_dir), schema.POSTING_TABLES)
+    warehouse = setup.open_warehouse(spark, data_dir, target, schema.POSTING_TABLES)
     upsert.merge_staged(warehouse, read_table(spark, data_dir, staging.STAGED), strict)
     return upsert.facts_with_actions(warehouse.snapshot())
 
@@ -105,9 +118,8 @@ def monthly_summary_incremental(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Merge staged rows and return the monthly summary, updated only where they touch it."""
-    warehouse = open_store(spark, target, "warehouse")
+    warehouse = setup.open_warehouse(spark, data_dir, target, schema.POSTING_TABLES)
     with warehouse.load() as load:
-        setup.copy_tables(load, Star.open(spark, data_dir), schema.POSTING_TABLES)
         if MONTHLY_SUMMARY not in load:
             refresh_summary(load, Star.of(load))
     upsert.merge_staged(warehouse, read_table(spark, data_dir, staging.STAGED))

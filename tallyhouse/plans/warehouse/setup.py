@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import highest
-from tallyhouse.operators.stacking import stack
+from tallyhouse.operators.stacking import row_counts, stack
 from tallyhouse.plans.quality import constraints, rules
 from tallyhouse.plans.warehouse import schema, seeds, views
 from tallyhouse.plans.warehouse.star import Star, with_month_key
 from tallyhouse.plans.warehouse.summary import MONTHLY_SUMMARY, refresh_summary
 from tallyhouse.session import run_concurrently
-from tallyhouse.sources.store import Load, TableStore
+from tallyhouse.sources.store import Load, TableStore, open_store
 from tallyhouse.sources.tables import Table
 
 
@@ -42,6 +42,16 @@ def set_up(warehouse: TableStore, source: Star, as_of: date) -> None:
             rules.add_rules(load, rules.STANDARD_RULES)
 
 
+def open_warehouse(
+    spark: SparkSession, data_dir: str, root: str | None, needed: Sequence[Table]
+) -> TableStore:
+    """The warehouse at ``root`` or a new one, given the ``needed`` tables that it lacks."""
+    warehouse = open_store(spark, root, "warehouse")
+    with warehouse.load() as load:
+        copy_tables(load, Star.open(spark, data_dir), needed)
+    return warehouse
+
+
 def copy_tables(load: Load, source: Star, tables: Sequence[Table]) -> None:
     """Store those of ``tables`` that the warehouse lacks, with their rows unchanged."""
     dates = load.read(schema.DATES) if schema.DATES in load else source.dates
@@ -66,16 +76,9 @@ def register_objects(warehouse: TableStore) -> DataFrame:
     """Make the warehouse's views available to SQL, and list every table and view with its size."""
     star = Star.of(warehouse.snapshot())
     tables = (*schema.STAR_TABLES, MONTHLY_SUMMARY, rules.QUALITY_CHECKS)
-    objects = [(table.name, "table", star.table(table)) for table in tables]
-    objects += [(name, "view", views.register_view(star, name)) for name in views.VIEWS]
-    return stack(
-        rows.agg(
-            F.lit(name).alias("object_name"),
-            F.lit(kind).alias("object_kind"),
-            F.count("*").alias("row_count"),
-        )
-        for name, kind, rows in objects
-    )
+    objects = {(table.name, "table"): star.table(table) for table in tables}
+    objects |= {(name, "view"): views.register_view(star, name) for name in views.VIEWS}
+    return row_counts(objects, "object_name", "object_kind")
 
 
 def _highest_key(star: Star, dimension: Table) -> int:

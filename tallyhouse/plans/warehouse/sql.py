@@ -141,6 +141,14 @@ WAREHOUSE_SETUP_SQL = f"""
     ) AS objects(object_name, object_kind, row_count)
 """
 
+WAREHOUSE_DAY_CLOSE_SQL = """
+    SELECT 'dim_branch' AS table_name, count(*) AS row_count FROM dim_branch
+    UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer
+    UNION ALL SELECT 'dim_account', count(*) FROM dim_account
+    UNION ALL SELECT 'fact_account_balances', count(*)
+    FROM fact_account_balances JOIN dim_date USING (date_id) WHERE full_date = '2023-12-31'
+"""
+
 DAILY_SNAPSHOT_BACKFILL_SQL = f"""
     WITH account_days AS (
         SELECT account_id, close_date, DATE '2023-12-01' + unnest(range(31))::INT AS day

@@ -32,7 +32,7 @@ _settings_lock = threading.RLock()
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``settings``, and the library's defaults for whatever nobody has set."""
-    # Recording the Python call site of every expression doubles the time it takes to build plans.
+    # Recording the Python call site of every expression slows the building of plans.
     options = {"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
     for key, value in SESSION_DEFAULTS.items():
@@ -73,18 +73,25 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def apply_settings(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    """Change session settings; None returns one to its default."""
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change tuning settings for the moment in which Spark copies them, and then restore them."""
     with _settings_lock:
-        before = {key: spark.conf.get(key) for key in settings}
+        before = {key: spark.conf.get(key, None) for key in settings}
         try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
+            apply_settings(spark, settings)
             yield
         finally:
-            for key, value in before.items():
-                spark.conf.set(key, value)
+            apply_settings(spark, before)
 
 
 @contextmanager

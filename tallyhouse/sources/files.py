@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -31,13 +32,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder, without hidden ones; none if it is absent."""
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The visible names directly inside a folder, in any order; none if it is absent."""
     file_system, path = resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(path))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return (name for name in names if not name.startswith((".", "_")))
 
 
 def count_and_size(spark: SparkSession, location: str) -> tuple[int, int]:

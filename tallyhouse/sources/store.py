@@ -23,6 +23,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.config import ConfigError
 from tallyhouse.session import work_folder
 from tallyhouse.sources import files
 from tallyhouse.sources.tables import Table, local_table
@@ -60,7 +61,12 @@ class Snapshot:
         return self._scan(table, folders)
 
     def _folders(self, table: Table) -> list[str]:
-        return self.manifest["tables"].get(table.name, {}).get("folders", [])
+        if table not in self:
+            return []
+        entry = self.manifest["tables"][table.name]
+        if entry["schema"] != table.schema.simpleString():
+            raise ConfigError(f"{self.root} already holds a {table.name} with other columns")
+        return entry["folders"]
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
@@ -81,19 +87,19 @@ class Load(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if it is absent, and return them as written."""
         written = self._write(table, rows)
-        self._switch(table, self._folders(table), written)
+        self._switch(table, [], written)
         return self._scan(table, written)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
-        self._switch(table, [], self._write(table, rows))
+        self._switch(table, self._folders(table), self._write(table, rows))
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Iterable = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and empty the other named ones."""
         written = self._write(table, rows)
         replaced = _partition_names(table, partitions) | set(map(_partition_of, written))
-        kept = [folder for folder in self._folders(table) if _partition_of(folder) not in replaced]
-        self._switch(table, kept, written)
+        outdated = [folder for folder in self._folders(table) if _partition_of(folder) in replaced]
+        self._switch(table, outdated, written)
 
     def compact(self, table: Table, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Join small appends once a partition has many, reducing their rows with ``merge``.
@@ -112,7 +118,7 @@ class Load(Snapshot):
         joined = {folder for folder in due if _generation_of(folder) == generation}
         rows = self._scan(table, sorted(joined))
         written = self._write(table, table.gather(merge(rows) if merge else rows), generation + 1)
-        self._switch(table, [f for f in self._folders(table) if f not in joined], written)
+        self._switch(table, joined, written)
 
     def _write(self, table: Table, rows: DataFrame, generation: int = 0) -> list[str]:
         folder = f"load={generation}-{uuid.uuid4().hex}"
@@ -124,12 +130,15 @@ class Load(Snapshot):
         rows.write.save(path, table.format, partitionBy=partition_by, **table.write_options)
         if not partition_by:
             return [folder]
-        return [f"{folder}/{name}" for name in files.list_names(self.spark, path)]
+        return [f"{folder}/{name}" for name in sorted(files.names_in(self.spark, path))]
 
-    def _switch(self, table: Table, kept: list[str], written: list[str]) -> None:
+    def _switch(self, table: Table, outdated: Iterable[str], written: list[str]) -> None:
+        """List the ``written`` folders of a table in place of the ``outdated`` ones."""
+        kept = sorted(set(self._folders(table)).difference(outdated))
         self.manifest["tables"][table.name] = {
             "comment": table.comment,
-            "columns": " ".join(table.ddl.split()),
+            "declaration": " ".join(table.ddl.split()),
+            "schema": table.schema.simpleString(),
             "folders": kept + written,
         }
 
@@ -177,21 +186,26 @@ class TableStore:
         tables = self.snapshot().manifest["tables"]
         used = {f"{name}/{folder}" for name in tables for folder in tables[name]["folders"]}
         found = []
-        for name in files.list_names(self.spark, self.root):
-            for load in files.list_names(self.spark, f"{self.root}/{name}"):
+        for name in files.names_in(self.spark, self.root):
+            for load in files.names_in(self.spark, f"{self.root}/{name}"):
                 if load.startswith("load="):
-                    inside = files.list_names(self.spark, f"{self.root}/{name}/{load}")
+                    inside = files.names_in(self.spark, f"{self.root}/{name}/{load}")
                     partitions = [f"{name}/{load}/{entry}" for entry in inside if "=" in entry]
                     found += partitions or [f"{name}/{load}"]
-        return [f"{self.root}/{folder}" for folder in found if folder not in used]
+        return [f"{self.root}/{folder}" for folder in sorted(found) if folder not in used]
 
     def _latest_version(self) -> int:
+        """Versions have no gaps, so doubling steps from any of them soon reach the last."""
         version = self._known_version
         if not version:
-            names = files.list_names(self.spark, self._manifests)
-            version = int(names[-1].removesuffix(".json")) if names else 0
-        while files.exists(self.spark, self._manifest_path(version + 1)):
-            version += 1
+            any_manifest = next(files.names_in(self.spark, self._manifests), _manifest_name(0))
+            version = int(any_manifest.removesuffix(".json"))
+        step = 1
+        while step:
+            if files.exists(self.spark, self._manifest_path(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
         self._known_version = version
         return version
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.config import section
 from tallyhouse.plans.reports.risk import LARGE_AMOUNT
 from tallyhouse.plans.warehouse.schema import POSTING_TABLES
-from tallyhouse.plans.warehouse.setup import copy_tables
-from tallyhouse.plans.warehouse.star import Period, Star
+from tallyhouse.plans.warehouse.setup import open_warehouse
+from tallyhouse.plans.warehouse.star import Period
 from tallyhouse.session import work_folder
 from tallyhouse.sources.store import open_store
 from tallyhouse.sources.text_files import stream_spool
@@ -272,9 +272,8 @@ def stream_fact_load(
 
     A warehouse that has no facts yet starts from those in ``data_dir``.
     """
-    consumer = FactLoad(spark, target or work_folder(spark, "warehouse"), type_codes)
-    with consumer.store.load() as load:
-        copy_tables(load, Star.open(spark, data_dir), POSTING_TABLES)
+    warehouse = open_warehouse(spark, data_dir, target, POSTING_TABLES)
+    consumer = FactLoad(spark, warehouse.root, type_codes)
     return _run(consumer, configured_topic(spark, data_dir).stream())
 
 

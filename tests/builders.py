@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.config import PREFIX
 from tallyhouse.plans.warehouse.star import Star
+from tallyhouse.session import apply_settings
 from tallyhouse.sources.tables import Table, local_table
 from tallyhouse.sources.topics import MESSAGES
 from tests.comparison import spark_rows
@@ -119,16 +120,11 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
     before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
+    apply_settings(spark, values)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        apply_settings(spark, before)
 
 
 def configured(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextManager:

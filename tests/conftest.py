@@ -10,6 +10,9 @@ from tallyhouse.sources.store import TableStore
 from tests.awkward_bank import awkward_tables
 from tests.builders import FOREIGN_ZONE, LARGE_DATA, settings, write_tables
 
+# Thousands of tiny jobs gain nothing from the optimizing compiler or a large young generation.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn600m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,6 +21,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": SHORT_RUN_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

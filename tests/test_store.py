@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.config import ConfigError
 from tallyhouse.sources import store as store_module
 from tallyhouse.sources.store import ConcurrentLoadError, TableStore
 from tallyhouse.sources.tables import Table, local_table
@@ -64,6 +65,14 @@ def test_a_reader_keeps_its_snapshot_and_no_file_is_removed(spark, store):
     assert files < set(Path(store.root).rglob("*"))
 
 
+def test_another_table_of_the_same_name_cannot_replace_a_stored_one(spark, store):
+    with store.load() as load:
+        load.append(NOTES, notes(spark, "kept"))
+    with pytest.raises(ConfigError, match="other columns"), store.load() as load:
+        load.replace(Table("notes", MONTHS.ddl), months(spark, (1, 1)))
+    assert tuples(store.read(NOTES)) == [("kept",)]
+
+
 def test_the_later_of_two_writers_fails(spark, store):
     with pytest.raises(ConcurrentLoadError), store.load() as slow:
         slow.append(NOTES, notes(spark, "slow"))
@@ -72,6 +81,16 @@ def test_the_later_of_two_writers_fails(spark, store):
     assert tuples(store.read(NOTES)) == [("quick",)]
 
 
+def test_the_latest_version_is_found_after_old_manifests_have_expired(spark, store):
+    for step in range(1, 24):
+        with store.load() as load:
+            load.progress["step"] = step
+        assert TableStore(spark, store.root).snapshot().progress == {"step": step}
+    for manifest in sorted(Path(store.root, "_manifests").glob("0*.json"))[:9]:
+        manifest.unlink()
+    assert TableStore(spark, store.root).snapshot().version == 23
+
+
 def test_replacing_partitions_leaves_the_others(spark, store):
     with store.load() as load:
         load.append(MONTHS, months(spark, (10, 1), (20, 2), (30, 3)))

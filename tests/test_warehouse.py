@@ -10,8 +10,17 @@ import pytest
 from tallyhouse.config import ConfigError
 from tallyhouse.plans.quality import constraints, rules
 from tallyhouse.plans.quality.constraints import ConstraintError
-from tallyhouse.plans.reports import volumes
-from tallyhouse.plans.warehouse import backfill, jobs, schema, setup, staging, summary, upsert
+from tallyhouse.plans.reports import customers, volumes
+from tallyhouse.plans.warehouse import (
+    backfill,
+    closing,
+    jobs,
+    schema,
+    setup,
+    staging,
+    summary,
+    upsert,
+)
 from tallyhouse.plans.warehouse.star import Period, Star
 from tests.builders import frame, instant, star_of, tuples, write_tables
 from tests.comparison import assert_same_rows, physical_plan, spark_rows
@@ -84,6 +93,29 @@ def test_extending_the_calendar_twice_equals_once(store):
     assert (days[-1][:2], store.snapshot().version) == ((1828, date(2024, 2, 29)), 1)
 
 
+def test_closing_a_day_again_replaces_its_balances_and_keeps_the_rest(spark, warehouse):
+    day, renamed = date(2023, 12, 30), {**LEDGER[schema.CUSTOMERS][1], "last_name": "Lee"}
+    new_account = {**LEDGER[schema.ACCOUNTS][2], "account_id": 21, "account_number": "A21"}
+    for balance in (Decimal(1), Decimal(2)):
+        snapshot = {"snapshot_id": 9, "account_id": 21, "date_id": 1230, "balance": balance}
+        changes = {schema.CUSTOMERS: [renamed], schema.ACCOUNTS: [new_account]}
+        source = star_of(spark, {**changes, schema.BALANCES: [snapshot]})
+        sizes = closing.close_day(warehouse, source, day)
+
+    assert tuples(sizes, "row_count") == [(2,), (3,), (6,), (6,)]
+    portfolio = customers.customer_portfolio(Star.of(warehouse.snapshot()), day)
+    assert tuples(portfolio, "customer_name", "total_balance") == [("Lee, Bo", Decimal(2))]
+
+
+def test_a_day_is_not_closed_outside_the_calendar_or_with_a_clashing_key(spark, warehouse):
+    clash = star_of(spark, {schema.ACCOUNTS: [{**LEDGER[schema.ACCOUNTS][0], "account_id": 99}]})
+    with pytest.raises(ConfigError, match="not in the calendar"):
+        closing.close_day(warehouse, star_of(spark, LEDGER), date(2024, 1, 1))
+    with pytest.raises(ConstraintError, match=r"dim_account repeats \(account_number\)"):
+        closing.close_day(warehouse, clash, AS_OF)
+    assert warehouse.snapshot().version == 1
+
+
 def test_reports_skip_the_folders_of_other_months(spark, warehouse):
     july = volumes.daily_volume(Star.open(spark, warehouse.root), Period.month_of(date(2023, 7, 1)))
     assert "IN (0,202307)" in physical_plan(july)
