@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.config import ConfigError, read_config_file, section
 from tallyhouse.plans.mart.cleaning import clean_transactions
 from tallyhouse.plans.mart.inputs import SOURCE_CUSTOMERS, extract_customers
-from tallyhouse.session import work_folder
+from tallyhouse.session import cached, work_folder
 from tallyhouse.sources import topics
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.documents import read_documents
@@ -53,6 +53,15 @@ def test_a_cluster_works_only_in_its_shared_folder():
         Database.embedded(shared)
 
 
+def test_a_small_cached_result_is_coalesced_and_the_session_is_left_as_it_was(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        before = spark.conf.getAll
+        with cached(spark.range(1000).groupBy(F.col("id") % 400).count()) as counts:
+            assert len(set(tuples(counts.select(F.spark_partition_id())))) < 10
+        assert not counts.is_cached
+        assert spark.conf.getAll == before
+
+
 def test_exported_documents_get_their_id_and_insertion_time(spark, tmp_path):
     lines = [
         '{"_id": {"$oid": "65190fc2c310cec400000000"}, "amount": 5, "timestamp": "2023-10-01"}',

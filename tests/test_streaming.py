@@ -28,6 +28,7 @@ from tests.builders import (
     instant,
     message_rows,
     payload,
+    settings,
     star_of,
     tuples,
     write_tables,
@@ -120,6 +121,14 @@ def test_many_small_batches_with_compaction_give_the_same(spark, tmp_path, monke
     assert_same_rows(spark_rows(result), sql_rows(data_dir, getattr(sql, f"{name.upper()}_SQL")))
 
 
+def test_dashboard_state_does_not_grow_with_the_shuffle_partitions(spark, feed, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        assert feed(jobs.stream_age_distribution, payload()).count() == 1
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    state_partitions = list((tmp_path / "target").glob("_checkpoints/*/state/0/[0-9]*"))
+    assert 0 < len(state_partitions) < 50
+
+
 def test_later_events_withdraw_an_alert(feed):
     rule = {"thresholds": {"failed_share": 0.5}}
     alerts = feed(jobs.stream_threshold_alerts, payload(transaction_status="failed"), **rule)
