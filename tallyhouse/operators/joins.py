@@ -28,6 +28,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if _input_bytes(table) <= FIXED_TABLE_BYTES else table
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether everything that ``table`` reads measures under the session's broadcast limit."""
+    return _input_bytes(table) <= _broadcast_limit(table.sparkSession)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, *, row_id: str, how: str = "inner"
 ) -> DataFrame:
@@ -37,14 +42,14 @@ def lookup(
     dealt out by ``row_id`` over many salts, and their table row is copied once per salt.
     ``how`` is inner, left, left_semi or left_anti.
     """
-    if _is_small(table):
+    if is_small(table):
         return rows.join(F.broadcast(table), key, how)
     return _salted_join(rows, table, [key], row_id, how)
 
 
 def lookup_for_batch(batch: DataFrame, table: DataFrame, key: str, *, row_id: str) -> DataFrame:
     """A left `lookup` for a cached batch, which shuffles only the part of ``table`` it needs."""
-    needed = table if _is_small(table) else matching(table, batch, [key])
+    needed = table if is_small(table) else matching(table, batch, [key])
     return lookup(batch, needed, key, row_id=row_id, how="left")
 
 
@@ -134,10 +139,6 @@ def _has_few_keys(batch: DataFrame, keys: Sequence[str]) -> bool:
     return (batch.agg(F.sum(width)).first()[0] or 0) <= _broadcast_limit(batch.sparkSession)
 
 
-def _is_small(table: DataFrame) -> bool:
-    return _input_bytes(table) <= _broadcast_limit(table.sparkSession)
-
-
 def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 

@@ -59,15 +59,22 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Make a new small file appear whole, or raise `FileExistsError` if the name is taken."""
-    file_system, draft = resolve(spark, f"{folder}/.{uuid.uuid4().hex}")
-    _, final = resolve(spark, f"{folder}/{name}")
-    stream = file_system.create(draft, False)
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a new small file."""
+    file_system, path = resolve(spark, location)
+    stream = file_system.create(path, False)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
+
+
+def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Make a new small file appear whole, or raise `FileExistsError` if the name is taken."""
+    hidden = f"{folder}/.{uuid.uuid4().hex}"
+    write_bytes(spark, hidden, text.encode())
+    file_system, draft = resolve(spark, hidden)
+    _, final = resolve(spark, f"{folder}/{name}")
     if file_system.exists(final) or not file_system.rename(draft, final):
         raise FileExistsError(f"{folder}/{name}")
 
