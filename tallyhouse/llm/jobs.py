@@ -5,9 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import decontamination, secret_scan, sharding, url_filter
-from tallyhouse.llm.tables import BENCHMARK, DOCUMENTS, PAGES
+from tallyhouse.llm import (
+    decontamination,
+    embedding_duplicates,
+    language_id,
+    language_model,
+    near_duplicates,
+    secret_scan,
+    sharding,
+    tokenization,
+    toxicity,
+    url_filter,
+)
+from tallyhouse.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from tallyhouse.llm.url_filter import ALLOW, BLOCK
+from tallyhouse.session import work_folder
 from tallyhouse.sources.store import open_store
 from tallyhouse.sources.tables import local_table, read_table
 
@@ -36,6 +48,39 @@ def url_verdicts(
     )
 
 
+def near_duplicate_clusters(
+    spark: SparkSession, data_dir: str, threshold: float = 0.8, shingle_words: int = 5
+) -> DataFrame:
+    """Give every document its class of near duplicates, and mark the one to keep of each."""
+    resemblance = near_duplicates.Resemblance(threshold, shingle_words)
+    return near_duplicates.find_near_duplicates(read_table(spark, data_dir, DOCUMENTS), resemblance)
+
+
+def trigram_scores(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Score every document with a trigram model of the four fifths that are not held out.
+
+    With a `target`, the model is kept in that new folder.
+    """
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    folder = target or work_folder(spark, "trigram-model")
+    held_out = _held_out(folds=5, fold=1)
+    vocabulary = language_model.count_vocabulary(docs.where(~held_out), folder)
+    encoded = vocabulary.encode(docs, ["doc_id", held_out])
+    model = language_model.TrigramModel.fit(encoded.where("NOT held_out"), vocabulary, folder)
+    return model.score(encoded).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
+
+
+def embedding_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = embedding_duplicates.COSINE,
+    sample_rows: int = embedding_duplicates.SAMPLE_ROWS,
+) -> DataFrame:
+    """Link the nearly parallel embeddings of each label, and mark the one to keep of each group."""
+    embeddings = read_table(spark, data_dir, EMBEDDINGS)
+    return embedding_duplicates.find_similar_vectors(embeddings, threshold, sample_rows)
+
+
 def secret_findings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Count and locate the secrets in every document.
 
@@ -53,6 +98,16 @@ def secret_findings(spark: SparkSession, data_dir: str, target: str | None = Non
     )
 
 
+def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode and decode every document, and return its token count and a digest of each form.
+
+    `tokenizer` is the vocabulary file, by default word_bpe_49k.json in $TOKENIZER_DIR.
+    """
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    loaded = tokenization.WordTokenizer.load(spark, tokenizer)
+    return tokenization.encode_documents(docs, loaded, with_ids=False)
+
+
 def balanced_shards(
     spark: SparkSession, data_dir: str, shards: int = 24, target: str | None = None
 ) -> DataFrame:
@@ -86,6 +141,41 @@ def benchmark_contamination(
     )
 
 
+def language_predictions(
+    spark: SparkSession, data_dir: str, sample_bytes: int = language_id.SAMPLE_BYTES
+) -> DataFrame:
+    """Predict every document's language, learning from the four fifths that are not held out.
+
+    Training reads about `sample_bytes` of each language.
+    """
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    held_out = _held_out(folds=5, fold=0)
+    model = language_id.LanguageIdentifier.fit(docs.where(~held_out), sample_bytes=sample_bytes)
+    return model.identify(docs, ["doc_id", held_out])
+
+
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, sample_rows: int = toxicity.SAMPLE_ROWS
+) -> DataFrame:
+    """Score every document's toxicity, learning from the labels that are not held out.
+
+    Training reads at most `sample_rows` documents of each class. `predicted` applies the default
+    threshold to all documents, and `rejected` that of each one's language.
+    """
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    held_out = _held_out(folds=4, fold=2)
+    labels = read_table(spark, data_dir, LABELS).where(~held_out)
+    scored = toxicity.ToxicityModel.fit(docs, labels, sample_rows).score(docs, ["doc_id", held_out])
+    predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", "held_out", "score", predicted, "threshold", "rejected")
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is in the fold that a model is judged on. A null id never is."""
+    checksum = F.crc32(F.col("doc_id").cast("string"))
+    return (checksum % folds).eqNullSafe(fold).alias("held_out")
+
+
 def _spans_of(*kinds: str) -> Column:
     return F.filter("spans", lambda span: span.kind.isin(*kinds))
 

@@ -9,7 +9,7 @@ that holds the blob. The ledger keeps positions, never the secrets themselves.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -115,10 +115,12 @@ def redact_secrets(
     ledger: TableStore,
     rules: Sequence[Rule] = RULES,
     path: Sequence[str] = ("doc_id",),
+    derived: Mapping[str, Callable[[Column], Column]] | None = None,
 ) -> DataFrame:
     """``docs`` with `REDACTED` in place of every secret, once for secrets that overlap or touch.
 
-    Every row and column stays, and texts without a secret, null ones included, are unchanged.
+    ``derived`` names the columns to compute anew from a changed text. Every row and column
+    stays, and rows without a secret, those with a null text included, are unchanged.
     """
     located = _scan_unseen(docs, ledger, rules, path)
     cuts = store(_merged_spans(_findings(ledger, rules)), "cuts")
@@ -131,10 +133,13 @@ def redact_secrets(
         F.array_append("cuts.start", F.length(text).cast("long")),
         lambda start, end: F.substring(text, (start + 1).cast("int"), (end - start).cast("int")),
     )
-    redacted = F.coalesce(F.array_join(clean_parts, REDACTED), text)
+    redacted = F.array_join(clean_parts, REDACTED)
+    changed = F.col("document").withField("text", redacted)
+    for name, compute in (derived or {}).items():
+        changed = changed.withField(name, compute(redacted))
     return (
         addressed.join(build_side(store(places, "leaks")), ["blob", "place"], "left")
-        .select(F.col("document").withField("text", redacted).alias("document"))
+        .select(F.nvl2("cuts", changed, "document").alias("document"))
         .select("document.*")
     )
 

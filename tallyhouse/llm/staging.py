@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import broadcast_if_small, is_small
-from tallyhouse.session import materialize, overriding
+from tallyhouse.session import materialize, overriding, work_folder
+from tallyhouse.sources import files
 
 _DRAW_RANGE = 2**53
 _OVERDRAW = 2
@@ -25,9 +27,28 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+@contextmanager
+def stored_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """`store` for the length of a block, after which the folder made here is removed again."""
+    spark = rows.sparkSession
+    folder = work_folder(spark, purpose)
+    try:
+        with dropping_shuffles(spark):
+            rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        file_system, path = files.resolve(spark, folder)
+        file_system.delete(path, True)
+
+
+def numbered(rows: DataFrame) -> DataFrame:
+    """Add a ``row`` number that tells apart equal rows. It is stable only once it is stored."""
+    return rows.withColumn("row", F.monotonically_increasing_id())
+
+
 def store_numbered(rows: DataFrame, purpose: str) -> DataFrame:
-    """`store` with a unique ``row`` number, which tells apart rows with equal or null ids."""
-    return store(rows.withColumn("row", F.monotonically_increasing_id()), purpose)
+    """`store` the `numbered` rows."""
+    return store(numbered(rows), purpose)
 
 
 def document_key() -> Column:
@@ -52,25 +73,29 @@ def build_side(decisions: DataFrame) -> DataFrame:
     return F.broadcast(decisions) if is_small(decisions) else decisions.hint("shuffle_hash")
 
 
-def bounded_sample(rows: DataFrame, stratum: Column, weight: Column, budget: int) -> DataFrame:
-    """Distinct rows drawn by hash, as many of each stratum as it takes to reach ``budget``.
+def bounded_sample(
+    rows: DataFrame, key: str, stratum: str, budget: int, weight: Column | int = 1
+) -> DataFrame:
+    """One row for each of some ``key`` values, drawn by hash until a stratum reaches ``budget``.
 
-    A stratum's sample weighs less than the budget plus one row, and holds all its distinct rows
-    if the stratum is within the budget. ``stratum_rows`` is added: its size before drawing.
+    A stratum's sample weighs less than the budget plus one row, and has every key if the stratum
+    is within the budget. ``stratum_rows`` is added: the stratum's size before drawing.
     """
     weighed = rows.select(
-        F.struct("*").alias("content"), stratum.alias("stratum"), weight.alias("weight")
+        F.struct("*").alias("content"),
+        F.col(stratum).alias("stratum"),
+        F.lit(weight).alias("weight"),
+        (F.pmod(F.xxhash64(key), F.lit(_DRAW_RANGE)) / _DRAW_RANGE).alias("draw"),
     )
     totals = weighed.groupBy("stratum").agg(
         F.sum("weight").alias("total"), F.count("*").alias("stratum_rows")
     )
-    draw = F.pmod(F.xxhash64("content"), F.lit(_DRAW_RANGE)) / _DRAW_RANGE
-    so_far = Window.partitionBy("stratum").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("stratum").orderBy("draw")
     return (
         weighed.join(broadcast_if_small(store(totals, "strata")), "stratum")
-        .where(draw * F.col("total") <= _OVERDRAW * budget)
-        .distinct()
-        .withColumn("draw", draw)
+        .where(F.col("draw") * F.col("total") <= _OVERDRAW * budget)
+        .groupBy("stratum", "stratum_rows", "draw")
+        .agg(F.min("content").alias("content"), F.max("weight").alias("weight"))
         .withColumn("before", F.sum("weight").over(so_far) - F.col("weight"))
         .where(F.col("before") < budget)
         .select("content.*", "stratum_rows")
