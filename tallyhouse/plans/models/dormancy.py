@@ -13,18 +13,24 @@ from tallyhouse.plans.reports.accounts import DORMANT_AFTER_DAYS
 from tallyhouse.plans.warehouse.star import Star
 from tallyhouse.session import materialize
 
-TRAINING_CUTOFFS = 4
+DEFAULT_TRAINING_CUTOFFS = 4
 
 _RECENT_SPANS = (90, 365)
 
 
-def dormancy_scores(star: Star, cutoff: date, days: int = DORMANT_AFTER_DAYS) -> DataFrame:
+def dormancy_scores(
+    star: Star,
+    cutoff: date,
+    days: int = DORMANT_AFTER_DAYS,
+    training_cutoffs: int = DEFAULT_TRAINING_CUTOFFS,
+) -> DataFrame:
     """For each account open at ``cutoff``, the probability of no transaction in the next ``days``.
 
-    The model learns from the same question asked at earlier cut-offs, far enough back that the
-    answers were known by ``cutoff``. ``went_dormant`` shows what happened and is never an input.
+    The model learns from the same question asked at ``training_cutoffs`` earlier cut-offs,
+    ``days`` apart, whose answers were known by ``cutoff``; each gives a labelled row per account.
+    ``went_dormant`` shows what happened and is never an input.
     """
-    cutoffs = [cutoff - timedelta(days=days * step) for step in range(TRAINING_CUTOFFS + 1)]
+    cutoffs = [cutoff - timedelta(days=days * step) for step in range(training_cutoffs + 1)]
     histories = (
         star.dated_transactions()
         .groupBy("account_id")

@@ -44,9 +44,13 @@ def dormancy_model(
     data_dir: str,
     cutoff: date = _DORMANCY_CUTOFF,
     days: int = DORMANT_AFTER_DAYS,
+    training_cutoffs: int = dormancy.DEFAULT_TRAINING_CUTOFFS,
 ) -> DataFrame:
-    """Predict which open accounts will have no transaction in the days after ``cutoff``."""
-    return dormancy.dormancy_scores(Star.open(spark, data_dir), cutoff, days)
+    """Predict which open accounts will have no transaction in the days after ``cutoff``.
+
+    The model learns from every account at each of ``training_cutoffs`` earlier dates.
+    """
+    return dormancy.dormancy_scores(Star.open(spark, data_dir), cutoff, days, training_cutoffs)
 
 
 def daily_volume_forecast(

@@ -11,22 +11,23 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
-from tallyhouse.functions.text import translate_value
 from tallyhouse.session import materialize
 from tallyhouse.sources.tables import local_table
 
-# A category's most frequent values get points of their own; rarer and unseen ones get none.
-MAX_LEVELS = 50
+# Every category value is hashed into one of so many buckets, which bounds the size of a model.
+HASH_BUCKETS = 2**18
 
 # How strongly points are pulled toward zero. It matters only while data is scarce.
 PRIOR_PRECISION = 4.0
 
 _LOG_STEPS = 4
+# Spark searches a constant map entry by entry, so the points are dealt over many short maps.
+_LOOKUP_PAGES = 512
 
 
 @dataclass(frozen=True)
@@ -39,25 +40,34 @@ class Features:
     def number(self, name: str) -> Column:
         return or_zero(self.numeric[name].cast("double"))
 
-    def level(self, name: str) -> Column:
-        return self.categorical[name].cast("string")
+    def bucket(self, name: str) -> Column:
+        level = self.categorical[name].cast("string")
+        return F.when(level.isNotNull(), F.pmod(F.xxhash64(F.lit(name), level), HASH_BUCKETS))
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """Log-odds as a sum: a base, a slope per numeric feature and points per category value."""
+    """Log-odds as a sum: a base, a slope per numeric feature and points per hash bucket.
+
+    A category value that training never saw gets no points.
+    """
 
     base: float
     slopes: dict[str, float]
-    points: dict[str, dict[str, float]]
+    points: dict[str, float]
 
     def probability(self, features: Features) -> Column:
         """The estimated probability of a true label; never null."""
         log_odds = F.lit(self.base)
         for name, slope in self.slopes.items():
             log_odds += features.number(name) * slope
-        for name, points in self.points.items():
-            log_odds += or_zero(translate_value(features.level(name), points))
+        pages = [{} for _ in range(_LOOKUP_PAGES)]
+        for bucket, points in self.points.items():
+            pages[int(bucket) % _LOOKUP_PAGES][bucket] = points
+        table = F.from_json(F.lit(json.dumps(pages)), "array<map<string, double>>")
+        for bucket in map(features.bucket, features.categorical):
+            page = F.get(table, (bucket % _LOOKUP_PAGES).cast("int"))
+            log_odds += or_zero(F.try_element_at(page, bucket.cast("string")))
         return 1 / (1 + F.exp(-log_odds))
 
     def to_json(self) -> str:
@@ -75,41 +85,27 @@ def log_scale(value: Column) -> Column:
 
 def fit_scorecard(rows: DataFrame, label: Column, features: Features) -> Scorecard:
     """Learn a boolean ``label`` from all rows where it is not null."""
+    buckets = F.array_compact(F.array(*map(features.bucket, features.categorical)))
     grouped = rows.where(label.isNotNull()).groupBy(
         label.cast("double").alias("label"),
         *(features.number(name).alias(name) for name in features.numeric),
-        *(features.level(name).alias(name) for name in features.categorical),
+        buckets.cast("array<string>").alias("buckets"),
     )
     weighted = grouped.agg(F.count("*").cast("double").alias("weight"))
     cases = materialize(weighted.hint("rebalance"), "cases")
-    levels = _frequent_levels(cases, list(features.categorical))
+    used = sorted(bucket for (bucket,) in cases.select(F.explode("buckets")).distinct().collect())
 
     # Half a blank row of each outcome keeps the fit defined with one outcome or no rows.
-    blanks = local_table(rows.sparkSession, [(0.0, 0.5), (1.0, 0.5)], "label double, weight double")
-    cases = cases.unionByName(blanks, allowMissingColumns=True)
-    inputs = [or_zero(name) for name in features.numeric]
-    inputs += [F.col(name).eqNullSafe(level).cast("double") for name, level in levels]
+    blanks = [(0.0, 0.5, []), (1.0, 0.5, [])]
+    columns = "label double, weight double, buckets array<string>"
+    cases = cases.unionByName(local_table(rows.sparkSession, blanks, columns), True).fillna(0)
+    levels = CountVectorizerModel.from_vocabulary(used or ["none"], "buckets", "levels")
+    inputs = VectorAssembler(inputCols=[*features.numeric, "levels"], outputCol="features")
     total_weight = cases.agg(F.sum("weight")).first()[0]
     model = LogisticRegression(
         weightCol="weight", regParam=PRIOR_PRECISION / total_weight, standardization=False, tol=1e-5
-    ).fit(cases.withColumn("features", array_to_vector(F.array(*inputs))))
+    ).fit(inputs.transform(levels.transform(cases)))
 
     weights = model.coefficients.toArray().tolist()
-    points: dict[str, dict[str, float]] = {}
-    for (name, level), weight in zip(levels, weights[len(features.numeric) :], strict=True):
-        points.setdefault(name, {})[level] = weight
+    points = dict(zip(used, weights[len(features.numeric) :]))
     return Scorecard(model.intercept, dict(zip(features.numeric, weights)), points)
-
-
-def _frequent_levels(cases: DataFrame, names: list[str]) -> list[tuple[str, str]]:
-    by_frequency = Window.partitionBy("name").orderBy(F.desc("weight"), "level")
-    return sorted(
-        cases.unpivot("weight", names, "name", "level")
-        .where(F.col("level").isNotNull())
-        .groupBy("name", "level")
-        .agg(F.sum("weight").alias("weight"))
-        .withColumn("rank", F.row_number().over(by_frequency))
-        .where(F.col("rank") <= MAX_LEVELS)
-        .select("name", "level")
-        .collect()
-    )
