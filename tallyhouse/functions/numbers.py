@@ -16,15 +16,16 @@ _NUMERAL = r"^ *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *
 _WHOLE_NUMERAL = r"^ *+[+-]?[0-9]++ *+\z"
 
 
-def parse_money(text: Column) -> Column:
+def parse_money(text: Column, exact: Column | None = None) -> Column:
     """A decimal numeral as money, with halves going away from zero.
 
     Exponents and surrounding spaces are fine. NaN, infinity, separators, suffixes and values
-    too large for the type give null.
+    too large for the type give null. Where ``exact`` is not null, it is the numeral's value.
     """
     # The size is judged as a double first: rescaling 1e-999999999 exactly would never finish.
     size = F.abs(text.try_cast("double"))
-    value = F.when(size < 0.001, F.lit(0).cast(MONEY)).when(size < 1e14, text.try_cast(MONEY))
+    value = text.try_cast(MONEY) if exact is None else F.coalesce(exact, text.try_cast(MONEY))
+    value = F.when(size < 0.001, F.lit(0).cast(MONEY)).when(size < 1e14, value)
     return F.when(text.rlike(_NUMERAL), value)
 
 

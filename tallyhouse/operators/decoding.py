@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
+from tallyhouse.functions.numbers import MONEY, parse_money
+
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "malformed"}
 
+# A word that no payload can know, and therefore none can imitate.
+_SEAL = f"s{secrets.token_hex(8)}"
+
+# How a double prints unless it has at most two decimals, in which case no rounding is left to do.
+_UNEVEN_DOUBLE = r"^-?[0-9]++\.(?:[0-9]{3,}+|[0-9]++E-?[0-9]++)\z"
+
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns such that later filters read them instead of computing them again.
@@ -32,24 +41,47 @@ def text_fields(names: Sequence[str]) -> StructType:
 def with_json_object(rows: DataFrame, name: str, text: Column, schema: DataType) -> DataFrame:
     """Add column ``name``: ``text`` decoded by ``schema``, null unless it is exactly one object.
 
-    ``from_json`` stops after the first value and keeps what it could read of a cut one. Inside
-    an envelope, both trailing and missing text show as an envelope that does not close.
+    ``from_json`` stops after the first value and keeps what it could read of a cut one. So the
+    text goes into a list, under a secret key and before a sealed object. Trailing text, missing
+    text and text that closes the list itself all keep that object from coming second and last.
     """
-    envelope = StructType().add("values", ArrayType(schema)).add("closed", "boolean")
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(wrapped, envelope.add("malformed", "string"), _STRICT)
+    any_key = schema[0].name if isinstance(schema, StructType) else "seal"
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{any_key}":"{_SEAL}"}}]}}'))
+    envelope = StructType().add(_SEAL, ArrayType(schema)).add("malformed", "string")
+    values = F.col("_envelope")[_SEAL]
     whole = (
-        F.col("_envelope.closed")
-        & F.col("_envelope.malformed").isNull()
-        & (F.size("_envelope.values") == 1)
+        F.col("_envelope.malformed").isNull()
+        & (F.size(values) == 2)
+        & (F.get(values, 1)[any_key] == _SEAL)
     )
     return (
-        evaluate_once(rows, _envelope=parsed)
-        .withColumn(name, F.when(whole, F.col("_envelope.values")[0]))
+        evaluate_once(rows, _envelope=F.from_json(wrapped, envelope, _STRICT))
+        .withColumn(name, F.when(whole, values[0]))
         .drop("_envelope")
     )
 
 
+def money_field(text: str, decoded: str, key: str) -> Column:
+    """The value of ``key`` as money, given the JSON ``text`` and its ``decoded`` form.
+
+    An unquoted number passes through a double on its way to text, which can tip a half. The few
+    values where it might have are read again from the text, as decimals.
+    """
+    value = F.col(decoded)[key]
+    exact = F.from_json(text, StructType().add(key, MONEY), _STRICT)[key]
+    return parse_money(value, F.when(value.rlike(_UNEVEN_DOUBLE), exact))
+
+
+def holds_object(text: str, decoded: str, key: str) -> Column:
+    """Whether the value of ``key`` is an object, and not a string that looks like one.
+
+    Such a string needs escapes for its quotes, so a text without any is not parsed again.
+    """
+    as_object = F.from_json(text, StructType().add(key, text_fields([_SEAL])), _STRICT)[key]
+    is_plain = ~F.col(text).contains("\\")
+    return F.col(decoded)[key].startswith("{") & (is_plain | as_object.isNotNull())
+
+
 def with_key_check(rows: DataFrame, text: str, decoded: str, keys: Sequence[str]) -> DataFrame:
     """Add ``lacks_key``: whether the object in column ``text`` is without one of ``keys``.
 

@@ -7,11 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import parse_integer, parse_money
+from tallyhouse.functions.numbers import parse_integer
 from tallyhouse.functions.text import capitalize, translate_value
 from tallyhouse.functions.times import format_instant, parse_instant, utc_date
 from tallyhouse.operators.decoding import (
     evaluate_once,
+    money_field,
     text_fields,
     with_json_object,
     with_key_check,
@@ -73,7 +74,7 @@ def decode(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFra
     decoded = with_json_object(messages, "text", F.col("payload"), text_fields(fields))
     checked = evaluate_once(
         with_key_check(decoded, "payload", "text", fields),
-        amount=parse_money(F.col("text.amount")),
+        amount=money_field("payload", "text", "amount"),
         transaction_date=parse_instant(F.col("text.transaction_date")),
     )
     reason = (
@@ -83,12 +84,12 @@ def decode(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFra
         .when(F.col("transaction_date").isNull(), "bad_time")
     )
     typed = {
-        "amount": "amount",
-        "transaction_date": "transaction_date",
-        "customer_age": parse_integer(F.col("text.customer_age")).alias("customer_age"),
-        "account_balance": parse_money(F.col("text.account_balance")).alias("account_balance"),
+        "amount": F.col("amount"),
+        "transaction_date": F.col("transaction_date"),
+        "customer_age": parse_integer(F.col("text.customer_age")),
+        "account_balance": money_field("payload", "text", "account_balance"),
     }
-    values = [typed.get(name, f"text.{name}") for name in fields]
+    values = [typed.get(name, F.col(f"text.{name}")).alias(name) for name in fields]
     return checked.select(*messages.columns, *values, "text", reason.alias("reason"))
 
 

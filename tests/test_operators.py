@@ -185,6 +185,7 @@ def test_only_exactly_one_json_object_is_decoded(spark):
     objects = {'{"a": 1}': "1", ' {"a": "x", "a": "y"} ': "y", "{}": None, '{"a": [1]}': "[1]"}
     others = ["", "null", "1", '""', "[]", '[{"a": 1}]', '{"a": 1', '{"a": 1,}', "{'a': 1}"]
     others += ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]}', '{"b": "\\q"}']
+    others += ['{"a": 1}],"x":[1', '{"a": 1}],"closed":true} junk', '{"a": 1},{"a": "b"}]} junk']
     texts = local_table(spark, [(text,) for text in [*objects, *others]], "text string")
     decoded = dict(tuples(with_json_object(texts, "value", F.col("text"), text_fields(["a"]))))
     assert decoded == {text: {"a": a} for text, a in objects.items()} | dict.fromkeys(others)

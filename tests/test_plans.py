@@ -67,7 +67,9 @@ def test_dates_and_columns_reach_the_scan(spark, data_dir, name, table, key, col
 def test_filters_do_not_multiply_the_decoding(spark, data_dir):
     events = accepted_events(configured_topic(spark, data_dir).history())
     plan = physical_plan(events.where("amount > 1 AND currency = 'EUR' AND branch IS NOT NULL"))
-    assert len(re.findall("from_json|JsonToStructs", plan)) == 1
+    parsed = re.findall(r"(?:from_json|JsonToStructs)\(StructField\((\w+)", plan)
+    # The two sums are parsed again only in the rows where a double could have tipped them.
+    assert len(parsed) == 3 and {"amount", "account_balance"} < set(parsed)
 
 
 @pytest.mark.parametrize("name, tables", [("branch_top_customers", 5), ("balance_distribution", 3)])
