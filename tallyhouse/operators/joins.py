@@ -104,6 +104,8 @@ def matching(
 
 def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a cached ``batch`` whose key is not in ``stored``."""
+    if _input_bytes(stored) == 0:
+        return batch
     return batch.join(matching(stored, batch, keys), list(keys), "left_anti")
 
 

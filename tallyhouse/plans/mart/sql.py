@@ -41,7 +41,7 @@ DROPPED_DOCUMENTS_SQL = f"""
 
 _EDGE_SPACE = r"'^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$'"
 
-_EARLIEST_RECORDS = """
+EARLIEST_RECORDS_SQL = """
     SELECT DISTINCT ON (customer_id) * FROM source_customers
     ORDER BY customer_id, created_at NULLS LAST, full_name NULLS LAST, email NULLS LAST,
              phone NULLS LAST
@@ -52,7 +52,7 @@ CLEAN_CUSTOMERS_SQL = f"""
            regexp_replace(coalesce(full_name, 'Unknown'), {_EDGE_SPACE}, '', 'g') AS full_name,
            regexp_replace(coalesce(email, 'Unknown'), {_EDGE_SPACE}, '', 'g') AS email,
            coalesce(phone, '0000000000') AS phone, created_at
-    FROM ({_EARLIEST_RECORDS})
+    FROM ({EARLIEST_RECORDS_SQL})
 """
 
 _FIRST_VERSIONS = f"""
@@ -115,7 +115,7 @@ CUSTOMER_CSV_LOAD_SQL = f"""
 """
 
 CUSTOMER_CSV_UPSERT_SQL = f"""
-    WITH stored AS (SELECT *, {email_key_sql("email")} AS address FROM ({_EARLIEST_RECORDS})),
+    WITH stored AS (SELECT *, {email_key_sql("email")} AS address FROM ({EARLIEST_RECORDS_SQL})),
     winners AS (
         SELECT DISTINCT ON (address) *, {email_key_sql("email")} AS address
         FROM ({CUSTOMER_CSV_LOAD_SQL}) WHERE address NOTNULL ORDER BY address, customer_id DESC)

@@ -35,7 +35,7 @@ def balance_distribution(star: Star, as_of: date) -> DataFrame:
 def dormant_accounts(star: Star, as_of: date, days: int = DORMANT_AFTER_DAYS) -> DataFrame:
     """Open accounts whose last dated transaction is more than ``days`` old, or that have none."""
     last_activity = (
-        star.dated_transactions()
+        star.active_days()
         .groupBy("account_id")
         .agg(F.max("full_date").alias("last_transaction_date"))
     )

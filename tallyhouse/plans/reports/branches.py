@@ -19,9 +19,9 @@ def branch_performance(star: Star, as_of: date) -> DataFrame:
     A transaction counts for the branch where it was made, if its account has a snapshot.
     """
     usage = (
-        star.with_branch(star.transactions)
+        star.with_branch(star.activity_by_account())
         .groupBy("branch_name", "region", "account_id")
-        .agg(*count_and_total())
+        .agg(*rolled_up_count_and_total())
     )
     holdings = star.accounts.join(star.balances_on(as_of), "account_id")
     return (

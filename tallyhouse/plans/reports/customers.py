@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import count_and_total, rolled_up_count_and_total
+from tallyhouse.functions.measures import rolled_up_count_and_total
 from tallyhouse.functions.numbers import TOTAL, or_zero, ratio, total, total_or_zero
 from tallyhouse.functions.text import family_name_first, given_name_first
 from tallyhouse.functions.times import completed_years
@@ -25,11 +25,11 @@ CROSS_SELL_BALANCE = Decimal(10_000)
 
 def top_customers(star: Star, limit: int = 50) -> DataFrame:
     """The customers with the highest transaction total, and the part of it in risky types."""
-    risky = F.when(F.col("is_fraud_risk"), F.col("amount"))
+    risky = F.when(F.col("is_fraud_risk"), F.col("total_amount"))
     per_customer = (
-        star.with_type(star.transactions)
+        star.with_type(star.activity_by_account())
         .groupBy("account_id")
-        .agg(*count_and_total(), F.sum(risky).alias("risky_amount"))
+        .agg(*rolled_up_count_and_total(), F.sum(risky).alias("risky_amount"))
         .join(star.accounts, "account_id")
         .groupBy("customer_id")
         .agg(*rolled_up_count_and_total(), total_or_zero("risky_amount").alias("risky_amount"))
@@ -174,7 +174,7 @@ def _named_customers(star: Star, name: Column) -> DataFrame:
 
 def _activity_and_balances(star: Star, as_of: date) -> DataFrame:
     """Per customer, over the accounts that have a snapshot on ``as_of``."""
-    activity = star.transactions.groupBy("account_id").agg(*count_and_total())
+    activity = star.activity_by_account().groupBy("account_id").agg(*rolled_up_count_and_total())
     return (
         star.accounts.join(star.balances_on(as_of), "account_id")
         .join(activity, "account_id", "left")

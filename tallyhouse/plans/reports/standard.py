@@ -6,13 +6,54 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyhouse.functions.measures import count_and_total
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.stacking import row_counts
 from tallyhouse.plans.reports import accounts, branches, customers, risk, volumes
 from tallyhouse.plans.warehouse.star import Period, Star
-from tallyhouse.session import run_concurrently
-from tallyhouse.sources.store import TableStore
-from tallyhouse.sources.tables import Table
+from tallyhouse.session import materialize, run_concurrently
+from tallyhouse.sources import exports
+
+_BRANCH_AND_TYPE = ("branch_id", "transaction_type_id")
+
+
+class _SummedStar(Star):
+    """A star whose facts were summed once, by day and by account, for many reports to share.
+
+    It answers only for the date and within the period that it was summed for.
+    """
+
+    def __init__(self, star: Star, as_of: date, period: Period):
+        super().__init__(star.spark, star.table)
+        days = star.dates.select(F.col("date_id").alias("transaction_date_id"), "full_date")
+        dated = star.transactions.join(broadcast_if_small(days), "transaction_date_id", "left")
+        by_day = star.dated_transactions(period).groupBy(
+            "date_id", "full_date", "year", "quarter", "month", *_BRANCH_AND_TYPE
+        )
+        by_account = dated.groupBy("account_id", *_BRANCH_AND_TYPE)
+        sums = [
+            by_day.agg(*count_and_total()),
+            by_account.agg(*count_and_total(), F.max("full_date").alias("full_date")),
+            star.balances_on(as_of),
+        ]
+        self._by_day, self._by_account, self._balances = run_concurrently(
+            star.spark, lambda rows: materialize(rows, "report-input"), sums
+        )
+
+    def activity_by_day(self, period: Period) -> DataFrame:
+        return self._by_day.where(period.holds(F.col("full_date")))
+
+    def activity_by_account(self) -> DataFrame:
+        return self._by_account
+
+    def active_days(self) -> DataFrame:
+        return self._by_account
+
+    def balances_on(self, day: date) -> DataFrame:
+        return self._balances
 
 
 def publish_reports(
@@ -22,6 +63,8 @@ def publish_reports(
 
     The reports of one date appear together and replace that date's earlier ones.
     """
+    ends = [*detail_period, *trend_period]
+    star = _SummedStar(star, as_of, Period(min(ends), max(ends)))
     reports = {
         "daily_volume": partial(volumes.daily_volume, star, detail_period),
         "top_customers": partial(customers.top_customers, star),
@@ -36,17 +79,17 @@ def publish_reports(
         "regional_patterns": partial(volumes.regional_patterns, star, trend_period),
         "cross_sell": partial(customers.cross_sell, star, as_of),
     }
-    store = TableStore(star.spark, f"{folder}/{as_of.isoformat()}")
-    with store.load() as load:
+    with exports.replacing(star.spark, folder, as_of.isoformat()) as draft:
 
-        def write(name: str) -> Table:
+        def write(name: str) -> StructType:
             rows = reports[name]()
-            table = Table(name, rows.schema.toDDL())
-            load.replace(table, rows)
-            return table
+            rows.write.parquet(f"{draft}/{name}")
+            return rows.schema
 
-        tables = run_concurrently(star.spark, write, reports)
+        schemas = run_concurrently(star.spark, write, reports)
 
-    published = store.snapshot()
-    stored = {(table.name, as_of): published.read(table) for table in tables}
+    stored = {
+        (name, as_of): star.spark.read.schema(columns).parquet(f"{folder}/{as_of}/{name}")
+        for name, columns in zip(reports, schemas, strict=True)
+    }
     return row_counts(stored, "report_name", "as_of")

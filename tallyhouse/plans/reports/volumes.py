@@ -17,9 +17,9 @@ from tallyhouse.plans.warehouse.star import Period, Star
 def daily_volume(star: Star, period: Period) -> DataFrame:
     """Count, total and average for each day that has transactions."""
     return (
-        star.dated_transactions(period)
+        star.activity_by_day(period)
         .groupBy("full_date")
-        .agg(*count_and_total())
+        .agg(*rolled_up_count_and_total())
         .withColumn("avg_amount", average_amount())
         .orderBy("full_date")
     )
@@ -39,9 +39,9 @@ def monthly_trends(star: Star, period: Period) -> DataFrame:
     """Monthly totals per type name, with a running total that does not restart each year."""
     so_far = Window.partitionBy("type_name").orderBy("year", "month")
     return (
-        star.with_type(star.dated_transactions(period))
+        star.with_type(star.activity_by_day(period))
         .groupBy("year", "month", "type_name")
-        .agg(*count_and_total())
+        .agg(*rolled_up_count_and_total())
         .withColumn("running_total", F.sum("total_amount").over(so_far).cast(TOTAL))
         .orderBy("year", "month", F.desc("total_amount"), "type_name")
     )
@@ -51,9 +51,9 @@ def regional_patterns(star: Star, period: Period) -> DataFrame:
     """Quarterly volume per region and category, and its average over the days with business."""
     group = ["region", "quarter", "year", "category"]
     daily = (
-        star.with_type(star.with_branch(star.dated_transactions(period)))
+        star.with_type(star.with_branch(star.activity_by_day(period)))
         .groupBy(*group, "date_id")
-        .agg(*count_and_total())
+        .agg(*rolled_up_count_and_total())
     )
     per_active_day = ratio(F.sum("total_amount"), F.count("*"))
     return (

@@ -1,60 +1,120 @@
-"""The end of a business day: changed master data and that day's closing balances."""
+"""The end of a business day: merging the feeds of master data and closing balances."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.config import ConfigError
-from tallyhouse.operators.stacking import row_counts
-from tallyhouse.plans.quality.constraints import enforce_keys
-from tallyhouse.plans.warehouse import schema
-from tallyhouse.plans.warehouse.star import Star, month_key
-from tallyhouse.session import run_concurrently
-from tallyhouse.sources.store import Load, TableStore, partition_values
+from tallyhouse.operators.joins import broadcast_if_small, lookup_for_batch, matching
+from tallyhouse.operators.merging import find_replaced, write_changes
+from tallyhouse.operators.ordering import last_per_key
+from tallyhouse.operators.stacking import stack
+from tallyhouse.plans.warehouse import feeds, schema, setup
+from tallyhouse.plans.warehouse.star import with_month_key
+from tallyhouse.session import materialize, run_concurrently
+from tallyhouse.sources.store import Load, Snapshot, TableStore
 from tallyhouse.sources.tables import Table
 
-MASTER_TABLES = (schema.BRANCHES, schema.CUSTOMERS, schema.ACCOUNTS)
+CHANGE_LOG = Table(
+    "change_log",
+    """table_name string, change_id bigint, changed_at timestamp, row_id bigint,
+       action string COMMENT 'inserted, updated, superseded or refused',
+       reason string, refused_row string COMMENT 'A refused change as it came, in JSON',
+       closed_on date""",
+    "What became of every change; the refused ones are its quarantine",
+    partition_by="closed_on",
+)
 
-_SNAPSHOTS = schema.stored(schema.BALANCES)
+# Tables of one step are merged side by side, after the tables that their rows point to.
+_STEPS = ((schema.BRANCHES, schema.CUSTOMERS), (schema.ACCOUNTS,), (schema.BALANCES,))
 
 
-def close_day(warehouse: TableStore, source: Star, day: date) -> DataFrame:
-    """Merge the source's master data and its balances of ``day``, and count the stored rows.
+def close_day(warehouse: TableStore, changes: Mapping[Table, DataFrame], day: date) -> None:
+    """Add ``day`` to the calendar and merge each table's ``changes``, all in one step.
 
-    A branch, customer or account replaces the stored one with its id, and none is ever removed.
-    The balances replace any that the day had, so a day can be loaded again. Nothing is published
-    if the merged master data or the day's balances break a key.
+    Per id the newest change that `feeds.screen` lets through replaces the stored row or is
+    inserted, unless a newer one was applied before. Accounts must name a known customer, and
+    balances a known account and a date up to ``day``, or none. Only the files that hold a
+    replaced row are written again, and closing a day again applies only changes that are new.
     """
     with warehouse.load() as load:
-        written = {schema.BALANCES: _replace_balances(load, source.balances, day)}
-        run_concurrently(load.spark, lambda table: _merge(load, table, source), MASTER_TABLES)
-        enforce_keys(written | {table: load.read(table) for table in MASTER_TABLES})
-    star = Star.of(warehouse.snapshot())
-    tables = {(table.name,): star.table(table) for table in (*MASTER_TABLES, schema.BALANCES)}
-    return row_counts(tables, "table_name")
-
-
-def _merge(load: Load, table: Table, source: Star) -> None:
-    changes = source.table(table)
-    unchanged = load.read(table).join(changes, table.columns[0], "left_anti")
-    load.replace(table, unchanged.unionByName(changes))
-
-
-def _replace_balances(load: Load, balances: DataFrame, day: date) -> DataFrame:
-    """Return the day's balances as written. Its month is rewritten only if it already has them."""
-    calendar_row = load.read(schema.DATES).where(F.col("full_date") == day)
-    keys = calendar_row.select("date_id", month_key()).first()
-    if not keys:
-        if not balances.isEmpty():
-            raise ConfigError(f"{day} is not in the calendar; extend it before loading balances")
-        return load.append(_SNAPSHOTS, balances.withColumn("month_key", F.lit(None)))
-    date_id, month = keys
-    on_day = F.col("date_id").eqNullSafe(date_id)
-
-    earlier = load.read(_SNAPSHOTS, [month, schema.UNDATED_MONTH]).where(on_day)
-    if months := partition_values(earlier, "month_key"):
-        load.replace_partitions(_SNAPSHOTS, load.read(_SNAPSHOTS, months).where(~on_day), months)
-    return load.append(_SNAPSHOTS, balances.where(on_day).withColumn("month_key", F.lit(month)))
+        setup.add_days(load, day, years=0)
+
+        def merge(table: Table) -> DataFrame | None:
+            logged = load.read(CHANGE_LOG, [day]).where(F.col("table_name") == table.name)
+            new = changes[table].join(logged, "change_id", "left_anti")
+            new = materialize(new, "changes") if CHANGE_LOG in load else changes[table]
+            return None if new.isEmpty() else _merge(load, table, new, day)
+
+        logs = [log for step in _STEPS for log in run_concurrently(load.spark, merge, step) if log]
+        if logs:
+            load.append(CHANGE_LOG, stack(logs).withColumn("closed_on", F.lit(day)))
+
+
+def outcomes(snapshot: Snapshot, day: date) -> DataFrame:
+    """One row per change that was offered for ``day``, with what became of it."""
+    log = snapshot.read(CHANGE_LOG, [day])
+    return log.select("table_name", "change_id", "row_id", "action", "reason")
+
+
+def _merge(load: Load, table: Table, changes: DataFrame, day: date) -> DataFrame:
+    """Apply one feed and return its rows of the log."""
+    key, layout = table.columns[0], schema.stored(table)
+    screened = feeds.screen(_with_references(load, table, changes, day), load.read(layout), table)
+    winners = materialize(_newest(load, table, screened.where("reason IS NULL")), "winners")
+    replaced = find_replaced(load, layout, winners, key)
+    write_changes(load, layout, winners, replaced, key)
+
+    applied = winners.join(replaced.select(key, "file"), key, "left").select(
+        "change_id", F.nvl2("file", F.lit("updated"), F.lit("inserted")).alias("applied")
+    )
+    return screened.join(applied, "change_id", "left").select(
+        F.lit(table.name).alias("table_name"),
+        *feeds.VERSION,
+        F.col(key).alias("row_id"),
+        F.nvl2("reason", F.lit("refused"), F.nvl("applied", F.lit("superseded"))).alias("action"),
+        "reason",
+        F.nvl2("reason", F.to_json(F.struct(*changes.columns)), F.lit(None)).alias("refused_row"),
+    )
+
+
+def _newest(load: Load, table: Table, accepted: DataFrame) -> DataFrame:
+    """Per id the newest change, if it is newer than all that were applied before."""
+    key, version = table.columns[0], F.struct(*feeds.VERSION)
+    earlier = load.read(CHANGE_LOG).where(F.col("table_name") == table.name)
+    earlier = earlier.where("reason IS NULL").withColumnRenamed("row_id", key)
+    applied = matching(earlier, accepted, [key], row_id="change_id").groupBy(key)
+    return (
+        last_per_key(accepted, [key], feeds.VERSION)
+        .join(applied.agg(F.max(version).alias("applied")), key, "left")
+        .where(F.col("applied").isNull() | (version > F.col("applied")))
+        .drop("applied")
+    )
+
+
+def _with_references(load: Load, table: Table, changes: DataFrame, day: date) -> DataFrame:
+    """Changes with all stored columns, and a ``reason`` where they point to an unknown row."""
+    if table is schema.ACCOUNTS:
+        return _require_known(load, changes, schema.CUSTOMERS, "unknown_customer")
+    if table is not schema.BALANCES:
+        return changes
+    dates = load.read(schema.DATES).where(F.col("full_date") <= day)
+    days = dates.select(F.col("full_date").alias("balance_date"), "date_id")
+    is_undated = F.col("balance_date").isNotNull() & F.col("date_id").isNull()
+    dated = (
+        _require_known(load, changes, schema.ACCOUNTS, "unknown_account")
+        .join(broadcast_if_small(days), "balance_date", "left")
+        .withColumn("reason", F.coalesce("reason", F.when(is_undated, "unknown_date")))
+    )
+    return with_month_key(dated, "date_id", dates)
+
+
+def _require_known(load: Load, changes: DataFrame, dimension: Table, reason: str) -> DataFrame:
+    key = dimension.columns[0]
+    known = load.read(dimension).select(key, F.lit(True).alias("is_known"))
+    is_unknown = F.col(key).isNotNull() & F.col("is_known").isNull()
+    found = lookup_for_batch(changes, known, key, row_id="change_id")
+    return found.select(*changes.columns, F.when(is_unknown, reason).alias("reason"))

@@ -5,16 +5,21 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.config import section
+from tallyhouse.plans.quality.rules import QUALITY_CHECKS
 from tallyhouse.plans.warehouse import (
     backfill,
+    catalog,
     closing,
     export,
+    feeds,
+    history,
+    nightly,
     schema,
     setup,
     staging,
@@ -25,8 +30,11 @@ from tallyhouse.plans.warehouse.star import DEFAULT_AS_OF, Period, Star
 from tallyhouse.plans.warehouse.summary import MONTHLY_SUMMARY, refresh_summary
 from tallyhouse.session import work_folder
 from tallyhouse.sources.documents import FolderCollection, MongoCollection
-from tallyhouse.sources.store import open_store
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.store import TableStore, open_store
+from tallyhouse.sources.tables import Table, read_table
+from tallyhouse.sources.topics import configured_topic
+
+_NEXT_DAY = DEFAULT_AS_OF + timedelta(days=1)
 
 
 def warehouse_setup(
@@ -48,11 +56,55 @@ def calendar_extension(
 
 
 def warehouse_day_close(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = _NEXT_DAY
+) -> DataFrame:
+    """Merge the feeds of master data and closing balances, and return what became of each change.
+
+    A warehouse that has no tables yet starts from those in ``data_dir``.
+    """
+    warehouse = setup.open_warehouse(spark, data_dir, target, schema.STAR_TABLES)
+    closing.close_day(warehouse, _changes(spark, data_dir), as_of)
+    return closing.outcomes(warehouse.snapshot(), as_of)
+
+
+def warehouse_nightly_run(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = _NEXT_DAY
+) -> DataFrame:
+    """Take the warehouse through a whole night, and count its facts by month, type and origin.
+
+    The stages are the day's close, the live events, the staged rows, the summary, the quality
+    rules and the reports. A warehouse that has no tables yet starts from those in ``data_dir``.
+    """
+    warehouse = setup.open_warehouse(spark, data_dir, target, schema.STAR_TABLES)
+    messages = configured_topic(spark, data_dir).stream(from_start=True)
+    staged = read_table(spark, data_dir, staging.STAGED)
+    nightly.run_night(warehouse, _changes(spark, data_dir), messages, staged, as_of)
+    return nightly.facts_by_origin(warehouse.snapshot())
+
+
+def customer_segment_history(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Store each customer's versions of segment and risk level, and total the business of each."""
+    star, store = Star.open(spark, data_dir), open_store(spark, target, "history")
+    changes = read_table(spark, data_dir, feeds.FEEDS[schema.CUSTOMERS])
+    with store.load() as load:
+        load.replace(history.SEGMENT_HISTORY, history.segment_versions(star.customers, changes))
+    return history.with_turnover(store.read(history.SEGMENT_HISTORY), star)
+
+
+def warehouse_sql_catalog(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Merge changed branches, customers and accounts, and load one day's closing balances."""
-    warehouse = setup.open_warehouse(spark, data_dir, target, [schema.DATES])
-    return closing.close_day(warehouse, Star.open(spark, data_dir), as_of)
+    """List every column that SQL finds by name once a new session has opened the warehouse.
+
+    Whatever the warehouse ``target`` lacks is first set up from ``data_dir``.
+    """
+    warehouse = open_store(spark, target, "warehouse")
+    setup.set_up(warehouse, Star.open(spark, data_dir), as_of)
+    reader = spark.newSession()
+    columns = catalog.describe(reader, catalog.open_catalog(reader, warehouse.root))
+    return spark.createDataFrame(columns.toArrow(), columns.schema)
 
 
 def masked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +118,15 @@ def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_query(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
-    """Run one SQL query over the warehouse's tables and views."""
-    return views.run_sql(Star.open(spark, data_dir), sql)
+    """Run SQL that names the tables and views of the warehouse ``data_dir``.
+
+    In a warehouse that has been set up, the names stay for the rest of the session.
+    """
+    stored = TableStore(spark, data_dir).snapshot()
+    if not all(table in stored for table in (*schema.STAR_TABLES, MONTHLY_SUMMARY, QUALITY_CHECKS)):
+        return views.run_sql(Star.open(spark, data_dir), sql)
+    catalog.open_catalog(spark, data_dir)
+    return spark.sql(sql)
 
 
 def monthly_summary_refresh(
@@ -141,7 +200,8 @@ def document_collection_export(
 ) -> DataFrame:
     """Replace a collection with one nested document per transaction, and read it back.
 
-    The ``collection`` settings name a MongoDB collection; without them ``target`` stands in.
+    The ``collection`` settings name a MongoDB collection; without them the documents go to
+    ``target/documents``, as JSON lines.
     """
     if settings := section(spark, "collection"):
         collection = MongoCollection(spark, settings, export.DOCUMENT_DDL)
@@ -150,3 +210,7 @@ def document_collection_export(
         collection = FolderCollection(spark, folder, export.DOCUMENT_DDL)
     collection.replace(export.transaction_documents(Star.open(spark, data_dir)))
     return export.flatten_documents(collection.read())
+
+
+def _changes(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
+    return {table: read_table(spark, data_dir, feed) for table, feed in feeds.FEEDS.items()}

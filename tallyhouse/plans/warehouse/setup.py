@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.ordering import highest
 from tallyhouse.operators.stacking import row_counts, stack
 from tallyhouse.plans.quality import constraints, rules
-from tallyhouse.plans.warehouse import schema, seeds, views
+from tallyhouse.plans.warehouse import catalog, schema, seeds
 from tallyhouse.plans.warehouse.star import Star, with_month_key
-from tallyhouse.plans.warehouse.summary import MONTHLY_SUMMARY, refresh_summary
+from tallyhouse.plans.warehouse.summary import MONTHLY_SUMMARY, add_to_summary, refresh_summary
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.store import Load, TableStore, open_store
 from tallyhouse.sources.tables import Table
@@ -68,16 +68,30 @@ def copy_tables(load: Load, source: Star, tables: Sequence[Table]) -> None:
 def extend_calendar(warehouse: TableStore, as_of: date) -> None:
     """Add the missing days of the five years through ``as_of``; stored days stay as they are."""
     with warehouse.load() as load:
-        dates = load.read(schema.DATES)
-        _append_any(load, schema.DATES, seeds.missing_days(dates, as_of, highest(dates, "date_id")))
+        add_days(load, as_of, after_id=highest(load.read(schema.DATES), "date_id"))
+
+
+def add_days(
+    load: Load, as_of: date, years: int = seeds.CALENDAR_YEARS, after_id: int | None = None
+) -> None:
+    """Add the missing days of the ``years`` through ``as_of``, under keys that nothing uses yet.
+
+    Keys that follow a given ``after_id`` may be ones that stored facts already name. Those facts
+    then have a date, and enter the summary.
+    """
+    after_id = _highest_key(Star.of(load), schema.DATES) if after_id is None else after_id
+    days = seeds.missing_days(load.read(schema.DATES), as_of, after_id, years)
+    if not days.isEmpty():
+        load.append(schema.DATES, days)
+        undated = load.read(schema.stored(schema.TRANSACTIONS), [schema.UNDATED_MONTH])
+        add_to_summary(load, undated.where(F.col("transaction_date_id") > after_id))
 
 
 def register_objects(warehouse: TableStore) -> DataFrame:
-    """Make the warehouse's views available to SQL, and list every table and view with its size."""
-    star = Star.of(warehouse.snapshot())
-    tables = (*schema.STAR_TABLES, MONTHLY_SUMMARY, rules.QUALITY_CHECKS)
-    objects = {(table.name, "table"): star.table(table) for table in tables}
-    objects |= {(name, "view"): views.register_view(star, name) for name in views.VIEWS}
+    """Make every table and view available to SQL by name, and list each with its size."""
+    spark = warehouse.spark
+    kinds = catalog.open_catalog(spark, warehouse.root)
+    objects = {(name, kind): spark.table(name) for name, kind in kinds.items()}
     return row_counts(objects, "object_name", "object_kind")
 
 

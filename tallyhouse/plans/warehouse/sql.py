@@ -1,6 +1,7 @@
 """What the warehouse jobs return, as plain DuckDB SQL that the tests compare them with."""
 
 from tallyhouse.functions.sql import instant_sql, money_sql
+from tallyhouse.streaming.sql import POSTED_EVENTS_SQL
 
 # Every transaction beside all that is known about it. A dimension that does not know the key
 # leaves its own never-null column null: full_date, type_name, branch_name, account_number or
@@ -141,12 +142,148 @@ WAREHOUSE_SETUP_SQL = f"""
     ) AS objects(object_name, object_kind, row_count)
 """
 
-WAREHOUSE_DAY_CLOSE_SQL = """
-    SELECT 'dim_branch' AS table_name, count(*) AS row_count FROM dim_branch
-    UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer
-    UNION ALL SELECT 'dim_account', count(*) FROM dim_account
-    UNION ALL SELECT 'fact_account_balances', count(*)
-    FROM fact_account_balances JOIN dim_date USING (date_id) WHERE full_date = '2023-12-31'
+
+def _judged(feed: str, stored: str, row_id: str, key: list[str], first_reason: str) -> str:
+    """The rows of a feed with ``row_id``, ``reason`` and ``action``."""
+    equal = " AND ".join(f"other.{name} = own.{name}" for name in key)
+    alike = " AND ".join(f"other.{name} IS NOT DISTINCT FROM own.{name}" for name in key)
+
+    def clashes_with(rows: str) -> str:
+        return f"""EXISTS (FROM {rows} other WHERE other.{row_id} = own.{row_id} AND NOT ({alike}))
+                OR EXISTS (FROM {rows} other WHERE other.{row_id} <> own.{row_id} AND {equal})"""
+
+    return f"""
+        WITH checked AS (
+            SELECT *, CASE {first_reason}
+                           WHEN {clashes_with(stored)} THEN 'clashes_with_stored' END AS early
+            FROM {feed} own),
+        screened AS (
+            SELECT *, coalesce(early, if({clashes_with("(FROM checked WHERE early IS NULL)")},
+                                         'clashes_in_feed', NULL)) AS reason
+            FROM checked own)
+        SELECT *, {row_id} AS row_id,
+               CASE WHEN reason NOTNULL THEN 'refused'
+                    WHEN row_number() OVER (PARTITION BY {row_id}, reason
+                                            ORDER BY changed_at DESC, change_id DESC) > 1
+                    THEN 'superseded'
+                    WHEN {row_id} IN (SELECT {row_id} FROM {stored}) THEN 'updated'
+                    ELSE 'inserted' END AS action
+        FROM screened
+    """
+
+
+def _missing(*columns: str) -> str:
+    return f"WHEN {' OR '.join(f'{name} IS NULL' for name in columns)} THEN 'missing_value'"
+
+
+_BRANCH_REASONS = _missing("branch_id", "branch_code", "branch_name")
+_CUSTOMER_REASONS = _missing("customer_id", "customer_code")
+_ACCOUNT_REASONS = f"""
+    {_missing("account_id", "account_number", "account_type", "open_date")}
+    WHEN customer_id NOTNULL AND customer_id NOT IN (FROM known_customers) THEN 'unknown_customer'
+"""
+_BALANCE_REASONS = f"""
+    {_missing("snapshot_id", "balance")}
+    WHEN account_id NOTNULL AND account_id NOT IN (SELECT account_id FROM known_accounts)
+    THEN 'unknown_account'
+    WHEN balance_date > '2024-01-01' OR balance_date < '2024-01-01'
+         AND balance_date NOT IN (SELECT full_date FROM dim_date) THEN 'unknown_date'
+"""
+_STORED_BALANCES = """(
+    SELECT snapshot_id, account_id, full_date AS balance_date
+    FROM fact_account_balances LEFT JOIN dim_date USING (date_id)
+)"""
+
+_JUDGED_BRANCHES = _judged(
+    "branch_changes", "dim_branch", "branch_id", ["branch_code"], _BRANCH_REASONS
+)
+_JUDGED_CUSTOMERS = _judged(
+    "customer_changes", "dim_customer", "customer_id", ["customer_code"], _CUSTOMER_REASONS
+)
+_JUDGED_ACCOUNTS = _judged(
+    "account_changes", "dim_account", "account_id", ["account_number"], _ACCOUNT_REASONS
+)
+_JUDGED_BALANCES = _judged(
+    "balance_changes",
+    _STORED_BALANCES,
+    "snapshot_id",
+    ["account_id", "balance_date"],
+    _BALANCE_REASONS,
+)
+
+_CLOSED_DAY = f"""
+    branches AS ({_JUDGED_BRANCHES}),
+    customers AS ({_JUDGED_CUSTOMERS}),
+    known_customers AS (
+        SELECT customer_id FROM dim_customer
+        UNION SELECT customer_id FROM customers WHERE reason IS NULL),
+    accounts AS ({_JUDGED_ACCOUNTS}),
+    known_accounts AS (
+        SELECT account_id, account_number FROM dim_account
+        UNION SELECT account_id, account_number FROM accounts WHERE reason IS NULL)
+"""
+
+WAREHOUSE_DAY_CLOSE_SQL = f"""
+    WITH {_CLOSED_DAY}
+    SELECT 'dim_branch' AS table_name, change_id, row_id, action, reason FROM branches
+    UNION ALL SELECT 'dim_customer', change_id, row_id, action, reason FROM customers
+    UNION ALL SELECT 'dim_account', change_id, row_id, action, reason FROM accounts
+    UNION ALL SELECT 'fact_account_balances', change_id, row_id, action, reason
+    FROM ({_JUDGED_BALANCES})
+"""
+
+# The inner names hide the given dimensions, so that later stages see the merged ones.
+WAREHOUSE_NIGHTLY_RUN_SQL = f"""
+    WITH {_CLOSED_DAY},
+    known_branches AS (
+        SELECT branch_id, branch_name FROM dim_branch
+        UNION SELECT branch_id, branch_name FROM branches WHERE reason IS NULL),
+    known_dates AS (
+        SELECT date_id, full_date, year, month FROM dim_date
+        UNION ALL SELECT -9223372036854775807, DATE '2024-01-01', 2024, 1
+        WHERE DATE '2024-01-01' NOT IN (SELECT full_date FROM dim_date))
+    FROM (
+        WITH dim_date AS (FROM known_dates), dim_branch AS (FROM known_branches),
+        dim_account AS (FROM known_accounts),
+        facts AS (
+            FROM ({FACT_TRANSACTIONS_UPSERT_SQL})
+            UNION ALL BY NAME SELECT *, 'streamed' AS action FROM ({POSTED_EVENTS_SQL}))
+        SELECT year, month, type_name, count(*) AS transaction_count,
+               sum(amount)::DECIMAL(25, 2) AS total_amount,
+               count(*) FILTER (action = 'streamed') AS streamed_count,
+               count(*) FILTER (action IN ('inserted', 'updated')) AS staged_count,
+               count(*) FILTER (account_number IS NULL) AS orphan_count
+        FROM facts
+        LEFT JOIN dim_date ON date_id = transaction_date_id
+        LEFT JOIN dim_transaction_type USING (transaction_type_id)
+        LEFT JOIN dim_account USING (account_id)
+        GROUP BY ALL)
+"""
+
+CUSTOMER_SEGMENT_HISTORY_SQL = f"""
+    WITH states AS (
+        SELECT customer_id, segment, risk_level, NULL::TIMESTAMPTZ AS valid_from FROM dim_customer
+        UNION ALL
+        SELECT customer_id, segment, risk_level, changed_at FROM ({_JUDGED_CUSTOMERS})
+        WHERE reason IS NULL
+        QUALIFY change_id = max(change_id) OVER (PARTITION BY customer_id, changed_at)),
+    starts AS (
+        FROM states
+        QUALIFY [segment, risk_level] IS DISTINCT FROM lag([segment, risk_level]) OVER (
+            PARTITION BY customer_id ORDER BY valid_from NULLS FIRST)),
+    versions AS (
+        SELECT *, row_number() OVER own AS version_no, lead(valid_from) OVER own AS valid_to
+        FROM starts WINDOW own AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST)),
+    postings AS (
+        SELECT customer_id AS holder, amount, processed_at AT TIME ZONE 'UTC' AS processed
+        FROM fact_transactions JOIN dim_account USING (account_id))
+    SELECT customer_id, version_no, segment, risk_level, valid_from, valid_to,
+           count(amount) AS transaction_count,
+           coalesce(sum(amount), 0)::DECIMAL(25, 2) AS total_amount
+    FROM versions
+    LEFT JOIN postings ON holder = customer_id AND processed >= coalesce(valid_from, '-infinity')
+                      AND processed < coalesce(valid_to, 'infinity')
+    GROUP BY ALL
 """
 
 DAILY_SNAPSHOT_BACKFILL_SQL = f"""

@@ -57,11 +57,12 @@ def conform(staged: DataFrame) -> DataFrame:
     )
 
 
-def validate(staged: DataFrame, star: Star) -> DataFrame:
+def validate(staged: DataFrame, star: Star, is_reserved: Column | None = None) -> DataFrame:
     """Conformed rows with ``failed_rules``, ``is_valid`` and their original values in ``raw``.
 
     ``failed_rules`` names every rule that a row breaks, joined by commas. Null foreign keys and
-    negative amounts are legal, and so is a repeated id, which marks a correction.
+    negative amounts are legal, and so is a repeated id, which marks a correction. An id that
+    ``is_reserved`` is not.
     """
     rows = staged.select(*STAGED.columns, F.struct(*STAGED.columns).alias("raw"))
     longest_reference = schema.TRANSACTIONS.max_lengths["reference_number"]
@@ -84,6 +85,8 @@ def validate(staged: DataFrame, star: Star) -> DataFrame:
         else:
             rows = rows.join(broadcast_if_small(known), column, "left")
         rules[_UNKNOWN_KEY_RULES[column]] = F.col(column).isNotNull() & F.col(found).isNull()
+    if is_reserved is not None:
+        rules["reserved_id"] = is_reserved
 
     failed_rules = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
     return (

@@ -132,6 +132,18 @@ class Star:
         """``account_id`` and ``balance`` of exactly one day, with no fallback to an earlier one."""
         return self.dated_balances(Period(day, day)).select("account_id", "balance")
 
+    def activity_by_day(self, period: Period) -> DataFrame:
+        """Rows to add up by calendar columns, branch or type; see `_as_measures`."""
+        return _as_measures(self.dated_transactions(period))
+
+    def activity_by_account(self) -> DataFrame:
+        """Rows of all time to add up by account, branch or type; see `_as_measures`."""
+        return _as_measures(self.transactions)
+
+    def active_days(self) -> DataFrame:
+        """Rows of ``account_id`` and ``full_date`` that include each account's last active day."""
+        return self.dated_transactions()
+
     def snapshot_days(self) -> list[date]:
         """The days on which any account has a snapshot, in order; at most the whole calendar."""
         days = self.dated_balances().select("full_date").distinct()
@@ -185,6 +197,15 @@ class Star:
         return days.select("date_id", month_key().alias("month_key")).collect()
 
 
+def _as_measures(transactions: DataFrame) -> DataFrame:
+    """Each transaction as a ``transaction_count`` of one and a ``total_amount``.
+
+    Reports that only add these up can just as well be given sums that were made beforehand.
+    """
+    measures = {"transaction_count": F.lit(1), "total_amount": F.col("amount")}
+    return transactions.withColumns(measures)
+
+
 def month_key() -> Column:
     """The calendar's ``year`` and ``month`` as the integer yyyyMM."""
     return F.col("year") * 100 + F.col("month")

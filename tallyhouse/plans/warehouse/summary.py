@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import average_amount, count_and_total, rolled_up_count_and_total
 from tallyhouse.plans.warehouse import schema
-from tallyhouse.plans.warehouse.star import Star, month_key
+from tallyhouse.plans.warehouse.star import Star
 from tallyhouse.sources.store import Load
 from tallyhouse.sources.tables import Table
 
@@ -37,26 +36,18 @@ def refresh_summary(load: Load, star: Star) -> None:
     load.replace(MONTHLY_SUMMARY, monthly_summary(star))
 
 
-def refresh_summary_months(load: Load, months: Collection[int]) -> None:
-    """Recompute only the given yyyyMM months, from the facts as ``load`` now holds them.
+def add_to_summary(load: Load, new_facts: DataFrame, old_facts: DataFrame | None = None) -> None:
+    """Count facts into the stored summary, and those that they replace out of it.
 
-    The other months' facts are not read. A warehouse without a summary is left without one.
+    No other fact is read. A warehouse without a summary is left without one.
     """
-    if MONTHLY_SUMMARY not in load or not months:
-        return
-    facts = load.read(schema.stored(schema.TRANSACTIONS), {*months, schema.UNDATED_MONTH})
-    touched = month_key().isin(*months)
-    untouched = load.read(MONTHLY_SUMMARY).where(~touched)
-    updated = untouched.unionByName(_summary_of(facts, load).where(touched))
-    load.replace(MONTHLY_SUMMARY, MONTHLY_SUMMARY.gather(updated))
-
-
-def add_to_summary(load: Load, new_facts: DataFrame) -> None:
-    """Count appended facts into the stored summary, if there is one, without reading any others."""
     if MONTHLY_SUMMARY not in load:
         return
     parts = load.read(MONTHLY_SUMMARY).unionByName(_summary_of(new_facts, load))
-    totals = parts.groupBy(*_GROUP).agg(*rolled_up_count_and_total())
+    if old_facts is not None:
+        negated = {name: -F.col(name) for name in ("transaction_count", "total_amount")}
+        parts = parts.unionByName(_summary_of(old_facts, load).withColumns(negated))
+    totals = parts.groupBy(*_GROUP).agg(*rolled_up_count_and_total()).where("transaction_count > 0")
     load.replace(MONTHLY_SUMMARY, totals.withColumn("avg_amount", average_amount()))
 
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import key_set, matching, unseen
+from tallyhouse.operators.joins import matching, unseen
+from tallyhouse.operators.merging import find_replaced, write_changes
 from tallyhouse.operators.ordering import last_per_key
-from tallyhouse.plans.warehouse import schema, staging
+from tallyhouse.plans.warehouse import live_ids, schema, staging
 from tallyhouse.plans.warehouse.star import Star, with_month_key
-from tallyhouse.plans.warehouse.summary import refresh_summary_months
-from tallyhouse.session import cached
-from tallyhouse.sources.store import Load, Snapshot, TableStore, partition_values
+from tallyhouse.plans.warehouse.summary import add_to_summary
+from tallyhouse.session import cached, run_concurrently
+from tallyhouse.sources.store import Load, Snapshot, TableStore
 from tallyhouse.sources.tables import Table
 
 FACTS = schema.stored(schema.TRANSACTIONS)
@@ -32,11 +35,12 @@ def merge_staged(warehouse: TableStore, staged: DataFrame, strict: bool = False)
 
     Per transaction the newest valid row wins, unless an even newer one was applied before. So
     batches may come one by one, together, repeatedly or out of order. Facts, quarantine and
-    monthly summary are published in one step, and only months with changes are rewritten.
+    monthly summary are published in one step. New rows are appended, and only the files that
+    hold a corrected row are written again. A row that names the id of a live fact is invalid.
     """
     with warehouse.load() as load:
         star = Star.of(load)
-        with cached(staging.validate(staged, star)) as checked:
+        with cached(staging.validate(staged, star, live_ids.is_live(load))) as checked:
             if strict:
                 staging.require_valid(checked)
             rejected = staging.rejected_rows(checked)
@@ -46,7 +50,7 @@ def merge_staged(warehouse: TableStore, staged: DataFrame, strict: bool = False)
             valid = checked.where("is_valid").select(*staging.STAGED.columns)
             winners = _newest_versions(valid, load)
             with cached(with_month_key(winners, "transaction_date_id", star.dates)) as changes:
-                refresh_summary_months(load, _apply(load, changes))
+                _apply(load, changes)
 
 
 def facts_with_actions(snapshot: Snapshot) -> DataFrame:
@@ -72,19 +76,14 @@ def _newest_versions(valid: DataFrame, load: Load) -> DataFrame:
     )
 
 
-def _apply(load: Load, changes: DataFrame) -> list[int]:
-    """Write ``changes`` over the facts and return the months that they leave or enter."""
-    changed_ids = key_set(changes, ["transaction_id"])
-    facts = load.read(FACTS)
-    replaced = facts.join(changed_ids, "transaction_id", "left_semi").select(
-        "transaction_id", F.col("month_key").alias("old_month")
-    )
+def _apply(load: Load, changes: DataFrame) -> None:
+    """Write ``changes`` over the facts, log them and carry them into the summary."""
+    replaced = find_replaced(load, FACTS, changes, "transaction_id")
+    departures = replaced.select("transaction_id", F.col("month_key").alias("old_month"))
     arrivals = changes.withColumnRenamed("month_key", "new_month")
-    moves = load.append(APPLIED_CHANGES, arrivals.join(replaced, "transaction_id", "left"))
-    months = [int(month) for month in partition_values(moves, "old_month", "new_month")]
-    if months:
-        touched = facts.where(F.col("month_key").isin(months))
-        kept = touched.join(changed_ids, "transaction_id", "left_anti")
-        merged = kept.unionByName(changes.select(*FACTS.columns))
-        load.replace_partitions(FACTS, FACTS.gather(merged), months)
-    return months
+    writes = [
+        partial(write_changes, load, FACTS, changes, replaced, "transaction_id"),
+        partial(load.append, APPLIED_CHANGES, arrivals.join(departures, "transaction_id", "left")),
+        partial(add_to_summary, load, changes, replaced),
+    ]
+    run_concurrently(load.spark, lambda write: write(), writes)

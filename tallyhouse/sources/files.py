@@ -26,6 +26,11 @@ def full_uri(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toString()
 
 
+def task_uri(spark: SparkSession, location: str) -> str:
+    """A location as pyarrow's file systems take it, for Python code in tasks."""
+    return full_uri(spark, location).replace("s3a://", "s3://")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents if they are absent."""
     file_system, path = resolve(spark, folder)
@@ -40,6 +45,22 @@ def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
     return (name for name in names if not name.startswith((".", "_")))
 
 
+def files_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the non-empty files that a glob pattern matches, hidden ones included."""
+    file_system, path = resolve(spark, pattern)
+    entries = file_system.globStatus(path) or []
+    return [entry.getPath().getName() for entry in entries if entry.isFile() and entry.getLen()]
+
+
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file or folder a place that is free, on the same file system."""
+    file_system, path = resolve(spark, location)
+    _, new_path = resolve(spark, new_location)
+    file_system.mkdirs(new_path.getParent())
+    if file_system.exists(new_path) or not file_system.rename(path, new_path):
+        raise FileExistsError(new_location)
+
+
 def count_and_size(spark: SparkSession, location: str) -> tuple[int, int]:
     """The number of files at or below a location, and their bytes."""
     file_system, path = resolve(spark, location)
@@ -73,10 +94,7 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
     """Make a new small file appear whole, or raise `FileExistsError` if the name is taken."""
     hidden = f"{folder}/.{uuid.uuid4().hex}"
     write_bytes(spark, hidden, text.encode())
-    file_system, draft = resolve(spark, hidden)
-    _, final = resolve(spark, f"{folder}/{name}")
-    if file_system.exists(final) or not file_system.rename(draft, final):
-        raise FileExistsError(f"{folder}/{name}")
+    rename(spark, hidden, f"{folder}/{name}")
 
 
 def resolve(spark: SparkSession, location: str):

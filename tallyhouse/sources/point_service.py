@@ -1,14 +1,14 @@
 """Bulk writes of line protocol to a time-series service, from inside Spark's tasks.
 
-Writing a point twice leaves the service as it was, so repeating a request, a task or a whole
-batch is always safe.
+Writing a point twice leaves the service as it was, and the same points always make the same
+requests, so repeating a request, a task or a whole batch is always safe.
 """
 
 from __future__ import annotations
 
 import gzip
-import hashlib
 import http.client
+import math
 import random
 import sys
 import time
@@ -16,7 +16,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # Tasks carry this module with them, so executors need not have the package installed.
@@ -58,7 +59,7 @@ class HttpEndpoint:
     token: str = field(repr=False)
     timeout_seconds: float = 30
 
-    def __call__(self, body: bytes) -> Reply:
+    def __call__(self, body: bytes, request_id: str) -> Reply:
         query = urllib.parse.urlencode({"org": self.org, "bucket": self.bucket, "precision": "ns"})
         request = urllib.request.Request(
             f"{self.url.rstrip('/')}/api/v2/write?{query}",
@@ -82,16 +83,19 @@ class HttpEndpoint:
 
 @dataclass(frozen=True)
 class FolderEndpoint:
-    """Stands in for a service by keeping each request as a text file in an existing folder."""
+    """Stands in for a service by keeping each request as a text file in an existing folder.
+
+    A file is named after its request, so a repeated request replaces it and equal lines all stay.
+    """
 
     uri: str
 
-    def __call__(self, body: bytes) -> Reply:
+    def __call__(self, body: bytes, request_id: str) -> Reply:
         file_system, folder = FileSystem.from_uri(self.uri)
         draft = f"{folder}/.{uuid.uuid4().hex}"
         with file_system.open_output_stream(draft) as file:
             file.write(body)
-        file_system.move(draft, f"{folder}/{hashlib.sha256(body).hexdigest()}.txt")
+        file_system.move(draft, f"{folder}/request{request_id}.txt")
         return Reply(http.client.NO_CONTENT)
 
 
@@ -99,7 +103,7 @@ class FolderEndpoint:
 class BulkWriter:
     """Sends lines in large requests, waiting longer and longer while the service is in trouble."""
 
-    endpoint: Callable[[bytes], Reply]
+    endpoint: Callable[[bytes, str], Reply]
     lines_per_request: int = 5000
     attempts: int = 6
     first_pause_seconds: float = 1
@@ -107,36 +111,41 @@ class BulkWriter:
     def deliver(self, points: DataFrame) -> DataFrame:
         """``points`` with a ``refusal`` that is null where the service took the ``line``.
 
-        Lines are sent whenever the result is evaluated.
+        ``points`` should be cached. Their unique ``message_id`` alone decides which request each
+        goes into, however they are partitioned. Lines are sent whenever the result is evaluated.
         """
 
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                refusals = self.write(batch.column("line").to_pylist())
-                yield batch.append_column("refusal", pa.array(refusals, pa.string()))
+        def send(parcel: pa.Table) -> pa.Table:
+            parcel = parcel.drop_columns("parcel").sort_by("message_id")
+            refusals = self.write(parcel["line"].to_pylist(), str(parcel["message_id"][0]))
+            return parcel.append_column("refusal", pa.array(refusals, pa.string()))
 
+        parcels = max(math.ceil(points.count() / self.lines_per_request), 1)
+        dealt = points.withColumn("parcel", F.pmod(F.xxhash64("message_id"), parcels))
         schema = StructType([*points.schema, StructField("refusal", StringType())])
-        return points.mapInArrow(send, schema)
+        return dealt.groupBy("parcel").applyInArrow(send, schema)
 
-    def write(self, lines: Sequence[str]) -> list[str | None]:
-        """Send lines and return, for each, the reason it was refused or None."""
-        size = self.lines_per_request
-        requests = (lines[start : start + size] for start in range(0, len(lines), size))
-        return [refusal for request in requests for refusal in self._write_or_split(request)]
+    def write(self, lines: Sequence[str], name: str = "") -> list[str | None]:
+        """Send lines, in requests named after ``name``, and return each one's refusal or None."""
+        size, refusals = self.lines_per_request, []
+        for start in range(0, len(lines), size):
+            refusals += self._write_or_split(lines[start : start + size], f"{name}+{start}")
+        return refusals
 
-    def _write_or_split(self, lines: Sequence[str]) -> list[str | None]:
+    def _write_or_split(self, lines: Sequence[str], request_id: str) -> list[str | None]:
         """A refused request is halved until the lines at fault stand alone."""
-        reply = self._post("\n".join(lines).encode("utf-8"))
+        reply = self._post("\n".join(lines).encode("utf-8"), request_id)
         if reply.status not in _REFUSALS:
             return [None] * len(lines)
         if len(lines) == 1:
             return [f"{reply.status} {reply.detail}"]
         half = len(lines) // 2
-        return self._write_or_split(lines[:half]) + self._write_or_split(lines[half:])
+        first = self._write_or_split(lines[:half], f"{request_id}a")
+        return first + self._write_or_split(lines[half:], f"{request_id}b")
 
-    def _post(self, body: bytes) -> Reply:
+    def _post(self, body: bytes, request_id: str) -> Reply:
         for attempt in range(1, self.attempts + 1):
-            reply = self.endpoint(body)
+            reply = self.endpoint(body, request_id)
             if 200 <= reply.status < 300 or reply.status in _REFUSALS:
                 return reply
             may_pass = reply.status >= 500 or reply.status in _PASSING_TROUBLE

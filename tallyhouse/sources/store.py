@@ -17,7 +17,7 @@ import copy
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,13 +54,27 @@ class Snapshot:
 
     def read(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
         """A table, or only the given partition values of it. One never written is empty."""
-        folders = self._folders(table)
+        folders = self.parts(table)
         if partitions is not None:
             wanted = _partition_names(table, partitions)
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        return self._scan(table, folders)
-
-    def _folders(self, table: Table) -> list[str]:
+        return self.read_parts(table, folders)
+
+    def read_with_files(self, table: Table) -> DataFrame:
+        """A table with the ``file`` of each row, named as `read_parts` takes it."""
+        if not self.parts(table):
+            return self.read(table).withColumn("file", F.lit(None).cast("string"))
+        depth = 3 if table.partition_by else 2
+        file = F.substring_index("_metadata.file_path", "/", -depth).alias("file")
+        return self._scan(table, self.parts(table)).select(*table.columns, file)
+
+    def read_parts(self, table: Table, parts: Collection[str]) -> DataFrame:
+        """The rows in some of a table's `parts`, or in files of them."""
+        rows = self._scan(table, parts) if parts else local_table(self.spark, [], table.schema)
+        return (table.merge(rows) if table.merge else rows).selectExpr(*table.columns)
+
+    def parts(self, table: Table) -> list[str]:
+        """The folders, or single files, that make up a table. None is ever changed."""
         if table not in self:
             return []
         entry = self.manifest["tables"][table.name]
@@ -68,13 +82,10 @@ class Snapshot:
             raise ConfigError(f"{self.root} already holds a {table.name} with other columns")
         return entry["folders"]
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            return local_table(self.spark, [], table.schema)
+    def _scan(self, table: Table, parts: Collection[str]) -> DataFrame:
         base = f"{self.root}/{table.name}"
         reader = self.spark.read.schema(table.schema).option("basePath", base)
-        paths = [f"{base}/{folder}" for folder in folders]
-        return reader.load(paths, table.format).selectExpr(*table.columns)
+        return reader.load([f"{base}/{part}" for part in parts], table.format)
 
 
 class Load(Snapshot):
@@ -88,27 +99,38 @@ class Load(Snapshot):
         """Add rows to a table, creating it if it is absent, and return them as written."""
         written = self._write(table, rows)
         self._switch(table, [], written)
-        return self._scan(table, written)
+        return self.read_parts(table, written)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
-        self._switch(table, self._folders(table), self._write(table, rows))
+        self._switch(table, self.parts(table), self._write(table, rows))
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Iterable = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and empty the other named ones."""
         written = self._write(table, rows)
         replaced = _partition_names(table, partitions) | set(map(_partition_of, written))
-        outdated = [folder for folder in self._folders(table) if _partition_of(folder) in replaced]
+        outdated = [folder for folder in self.parts(table) if _partition_of(folder) in replaced]
         self._switch(table, outdated, written)
 
-    def compact(self, table: Table, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Join small appends once a partition has many, reducing their rows with ``merge``.
+    def replace_files(self, table: Table, rows: DataFrame, outdated: Collection[str]) -> None:
+        """Add ``rows`` in place of some files. The other files of their folders stay."""
+        folders = {file.rpartition("/")[0] for file in outdated} & set(self.parts(table))
+        neighbours = {
+            f"{folder}/{name}"
+            for folder in folders
+            for name in files.names_in(self.spark, f"{self.root}/{table.name}/{folder}")
+        }
+        written = sorted(neighbours.difference(outdated)) + self._write(table, rows)
+        self._switch(table, folders.union(outdated), written)
+
+    def compact(self, table: Table) -> None:
+        """Join small appends once a partition has many.
 
         Only folders that were compacted equally often are joined, so a row is rewritten a
         logarithmic number of times however long a stream runs.
         """
         peers = defaultdict(list)
-        for folder in self._folders(table):
+        for folder in self.parts(table):
             peers[_generation_of(folder), _partition_of(folder)].append(folder)
         full = [group for group in peers.values() if len(group) >= COMPACTION_FAN_IN]
         due = [folder for group in full for folder in group]
@@ -116,8 +138,8 @@ class Load(Snapshot):
             return
         generation = min(map(_generation_of, due))
         joined = {folder for folder in due if _generation_of(folder) == generation}
-        rows = self._scan(table, sorted(joined))
-        written = self._write(table, table.gather(merge(rows) if merge else rows), generation + 1)
+        rows = self.read_parts(table, sorted(joined))
+        written = self._write(table, table.gather(rows), generation + 1)
         self._switch(table, joined, written)
 
     def _write(self, table: Table, rows: DataFrame, generation: int = 0) -> list[str]:
@@ -134,7 +156,7 @@ class Load(Snapshot):
 
     def _switch(self, table: Table, outdated: Iterable[str], written: list[str]) -> None:
         """List the ``written`` folders of a table in place of the ``outdated`` ones."""
-        kept = sorted(set(self._folders(table)).difference(outdated))
+        kept = sorted(set(self.parts(table)).difference(outdated))
         self.manifest["tables"][table.name] = {
             "comment": table.comment,
             "declaration": " ".join(table.ddl.split()),
@@ -185,6 +207,7 @@ class TableStore:
         """
         tables = self.snapshot().manifest["tables"]
         used = {f"{name}/{folder}" for name in tables for folder in tables[name]["folders"]}
+        used |= {part.rpartition("/")[0] for part in used}
         found = []
         for name in files.names_in(self.spark, self.root):
             for load in files.names_in(self.spark, f"{self.root}/{name}"):
@@ -236,7 +259,7 @@ def _partition_names(table: Table, values: Iterable) -> set[str]:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2]
+    return next((name for name in folder.split("/")[1:] if "=" in name), "")
 
 
 def _generation_of(folder: str) -> int:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -14,7 +14,8 @@ from pyspark.sql.types import StringType, StructField, StructType, VarcharType
 from tallyhouse.config import ConfigError
 from tallyhouse.sources import files
 
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 _BYTES_WORTH_A_TASK = 128 * 1024
 
 
@@ -24,6 +25,9 @@ class Table:
 
     ``ddl`` lists the columns in SQL. Files cannot enforce its ``NOT NULL`` and ``VARCHAR(n)``
     or the ``unique`` keys; the loads and audits read them from here and check them.
+
+    A table with ``merge`` is written as partial rows, which that function combines, in any
+    order, into one row per key. Every read through a table store applies it.
     """
 
     name: str
@@ -34,6 +38,7 @@ class Table:
     sort_by: Sequence[str] = ()
     format: str = "parquet"
     write_options: Mapping[str, str] = field(default_factory=dict)
+    merge: Callable[[DataFrame], DataFrame] | None = None
 
     @cached_property
     def _declared(self) -> StructType:
@@ -101,7 +106,7 @@ def spread_for_parsing(rows: DataFrame, location: str, row_id: str) -> DataFrame
     """
     spark = rows.sparkSession
     file_count, size = files.count_and_size(spark, location)
-    splits = max(file_count, size // _ROW_GROUP_BYTES, 1)
+    splits = max(file_count, size // ROW_GROUP_BYTES, 1)
     useful = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
     return rows.repartition(useful, row_id) if useful > 2 * splits else rows
 

@@ -7,33 +7,61 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.session import materialize
+from tallyhouse.sources import files
+
+# Spark otherwise ignores a file that is a week older than the newest, and moving keeps its age.
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
+
+
+class UnreadableSpoolError(RuntimeError):
+    """A spool holds files that Spark passes over because of their names."""
 
 
 def stream_spool(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Every line of each file that appears in a folder, as ``source_file`` and ``payload``.
 
     Producers must move finished files in; a file is read once and not watched for changes.
+    ``split`` is where in its file a task began to read, which `with_line_numbers` needs.
     """
     options = {"maxFilesPerTrigger": max_files} if max_files else {}
-    lines = spark.readStream.options(**options).text(folder)
-    return lines.select(_file_name().alias("source_file"), F.col("value").alias("payload"))
+    lines = spark.readStream.options(**ANY_FILE_AGE, **options).text(folder)
+    return lines.select(
+        _file_name().alias("source_file"), F.col("value").alias("payload"), _split()
+    )
 
 
-def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as ``file_name``, ``line_no`` and ``line_text``.
+def require_readable_spool(spark: SparkSession, folder: str) -> None:
+    """Raise `UnreadableSpoolError` if a file's name starts with an underscore.
 
-    A large file is read in parallel splits and still numbered from 1 without gaps.
+    Spark cannot read such a file, so it must be renamed. Names that start with a dot are the
+    producers' unfinished files, and empty ones such as ``_SUCCESS`` hold nothing to lose.
     """
+    if hidden := files.files_matching(spark, f"{folder}/_*"):
+        raise UnreadableSpoolError(
+            f"{len(hidden)} files in {folder}, such as {min(hidden)}, were not forwarded: "
+            "rename them so that they do not start with an underscore"
+        )
+
+
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a folder as ``file_name``, ``line_no`` and ``line_text``."""
     lines = spark.read.text(folder).select(
-        _file_name().alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
+        _file_name().alias("file_name"), F.col("value").alias("line_text"), _split()
     )
-    numbered = number_rows(
-        materialize(lines, "lines"), "line_no", ["split", "position"], keys=["file_name"]
-    )
-    return numbered.select("file_name", "line_no", "line_text")
+    return with_line_numbers(lines, "file_name").select("file_name", "line_no", "line_text")
+
+
+def with_line_numbers(lines: DataFrame, file_column: str) -> DataFrame:
+    """Add ``line_no`` to lines that are still in the order in which they were read.
+
+    A large file is read in parallel splits and still numbered from 1 without gaps.
+    """
+    placed = materialize(lines.withColumn("position", F.monotonically_increasing_id()), "lines")
+    return number_rows(placed, "line_no", ["split", "position"], keys=[file_column])
+
+
+def _split() -> Column:
+    return F.col("_metadata.file_block_start").alias("split")
 
 
 def _file_name() -> Column:

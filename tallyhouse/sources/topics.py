@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.config import section
+from tallyhouse.operators.ordering import first_per_key
 from tallyhouse.sources import files
-from tallyhouse.sources.tables import Table, spread_for_parsing, table_path
+from tallyhouse.sources.tables import ROW_GROUP_BYTES, Table, table_path
+from tallyhouse.sources.text_files import ANY_FILE_AGE, with_line_numbers
 
 DEFAULT_TOPIC = "finance"
+DEFAULT_RESEND_HORIZON = "1 hour"
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 MESSAGES = Table(
@@ -24,6 +27,7 @@ MESSAGES = Table(
 
 _FILE_BATCH_LIMITS = {"maxFilesPerTrigger", "maxBytesPerTrigger"}
 _FILE_HEADER = "file"
+_LINE_HEADER = "line"
 _OFFSET_BITS = 48
 
 
@@ -39,13 +43,15 @@ class Topic(Protocol):
         """All messages that the topic still holds, as a table."""
 
     def publisher(self, lines: DataFrame) -> DataStreamWriter:
-        """A writer that publishes a stream of ``source_file`` and ``payload``."""
+        """A writer that publishes the lines of `stream_spool`."""
 
 
 class FolderTopic:
     """A topic kept as Parquet files. Publishing is exactly-once, and no consumer skips any.
 
-    ``options`` are those of Spark's file source, such as ``maxFilesPerTrigger``.
+    ``options`` are those of Spark's file source, such as ``maxFilesPerTrigger``. A topic that
+    is one small file would be decoded by one core, so with ``spread`` it is dealt over all. A
+    folder is never spread: it grows, and each batch is split by the files that it brings.
     """
 
     def __init__(
@@ -54,11 +60,13 @@ class FolderTopic:
         path: str,
         name: str = DEFAULT_TOPIC,
         options: Mapping[str, str] | None = None,
+        spread: bool = True,
     ):
         self.spark = spark
         self.path = path
         self.name = name
-        self.options = dict(options or {})
+        self.options = {**ANY_FILE_AGE, **(options or {})}
+        self.spread = spread
 
     def stream(self, from_start: bool = False) -> DataFrame:
         location = self.path
@@ -81,14 +89,20 @@ class FolderTopic:
         file_base = F.shiftrightunsigned(F.xxhash64("_metadata.file_name"), 2)
         message_id = F.coalesce("message_id", file_base + F.col("_metadata.row_index"))
         messages = stored.withColumn("message_id", message_id)
-        return spread_for_parsing(messages, self.path, "message_id")
+        cores = self.spark.sparkContext.defaultParallelism
+        if self.spread and files.is_file(self.spark, self.path):
+            _, size = files.count_and_size(self.spark, self.path)
+            if size < cores * ROW_GROUP_BYTES // 2:
+                return messages.repartition(cores, "message_id")
+        return messages
 
 
 class KafkaTopic:
     """A Kafka topic; Spark's Kafka connector must be on the class path.
 
-    Publishing is at-least-once. A consumer without a checkpoint starts at the newest offset.
-    ``options`` are those of the connector, such as ``maxOffsetsPerTrigger``.
+    A retried task or batch sends its records again, so each carries its file and line number,
+    and readers drop a line that they have seen within ``resend_horizon``. Equal payloads on
+    different lines all stay. ``options`` are the connector's, such as ``maxOffsetsPerTrigger``.
     """
 
     def __init__(
@@ -97,23 +111,38 @@ class KafkaTopic:
         servers: str,
         name: str = DEFAULT_TOPIC,
         options: Mapping[str, str] | None = None,
+        resend_horizon: str = DEFAULT_RESEND_HORIZON,
     ):
         self.spark = spark
         self.name = name
+        self.resend_horizon = resend_horizon
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def stream(self, from_start: bool = False) -> DataFrame:
         start = "earliest" if from_start else "latest"
         options = {"startingOffsets": start, **self.options, **self._subscription()}
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
+        records = self.spark.readStream.format("kafka").options(**options).load()
+        # The horizon runs on the time of reading, by which no record is ever late and dropped.
+        return from_kafka_records(
+            records.withColumns({"identity": _identity(), "read_at": F.current_timestamp()})
+            .withWatermark("read_at", self.resend_horizon)
+            .dropDuplicatesWithinWatermark(["identity"])
+        )
 
     def history(self) -> DataFrame:
         options = {"startingOffsets": "earliest", **self._connection(), **self._subscription()}
-        return from_kafka_records(self.spark.read.format("kafka").options(**options).load())
+        records = self.spark.read.format("kafka").options(**options).load()
+        identified = records.withColumn("identity", _identity())
+        return from_kafka_records(
+            first_per_key(identified, ["identity"], ["timestamp", "partition", "offset"])
+        )
 
     def publisher(self, lines: DataFrame) -> DataStreamWriter:
-        writer = to_kafka_records(lines).writeStream.format("kafka")
-        return writer.options(topic=self.name, **self._connection())
+        def send(batch: DataFrame, batch_id: int) -> None:
+            records = to_kafka_records(with_line_numbers(batch, "source_file"))
+            records.write.format("kafka").options(topic=self.name, **self._connection()).save()
+
+        return lines.writeStream.foreachBatch(send)
 
     def _connection(self) -> dict[str, str]:
         return {key: value for key, value in self.options.items() if key.startswith("kafka.")}
@@ -122,45 +151,59 @@ class KafkaTopic:
         return {"subscribe": self.name, "includeHeaders": "true"}
 
 
-def configured_topic(spark: SparkSession, data_dir: str, paced: bool = True) -> Topic:
+def configured_topic(
+    spark: SparkSession, data_dir: str, paced: bool = True, decoded: bool = True
+) -> Topic:
     """The topic that the ``topic`` settings describe.
 
     With ``servers`` it is on Kafka, otherwise in the folder ``path`` or the message table of
-    ``data_dir``. Settings other than these and ``name`` are passed to the source as options.
+    ``data_dir``. All but these, ``name`` and ``resendHorizon`` go to the source as options.
 
     A ``paced`` folder hands out a large backlog in batches that the cluster can cache, and that
-    are cheap to repeat after a failure.
+    are cheap to repeat after a failure. Messages that will not be ``decoded`` are not spread out.
     """
     options = section(spark, "topic")
     name = options.pop("name", DEFAULT_TOPIC)
     path = options.pop("path", None)
     if servers := options.pop("servers", None):
-        return KafkaTopic(spark, servers, name, options)
+        horizon = options.pop("resendHorizon", DEFAULT_RESEND_HORIZON)
+        return KafkaTopic(spark, servers, name, options, horizon)
     if not paced:
         options = {key: value for key, value in options.items() if key not in _FILE_BATCH_LIMITS}
     elif not options.keys() & _FILE_BATCH_LIMITS:
         cores = spark.sparkContext.defaultParallelism
         options["maxBytesPerTrigger"] = str(cores * BATCH_BYTES_PER_CORE)
-    return FolderTopic(spark, path or table_path(data_dir, MESSAGES), name, options)
+    return FolderTopic(spark, path or table_path(data_dir, MESSAGES), name, options, decoded)
 
 
 def to_kafka_records(lines: DataFrame) -> DataFrame:
     """Lines as records. The file goes in a header: as a key it would make a hot partition."""
-    header = F.struct(
-        F.lit(_FILE_HEADER).alias("key"), F.col("source_file").cast("binary").alias("value")
-    )
+    headers = [
+        F.struct(F.lit(key).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+        for key, name in ((_FILE_HEADER, "source_file"), (_LINE_HEADER, "line_no"))
+    ]
     return lines.select(
-        F.col("payload").cast("binary").alias("value"), F.array(header).alias("headers")
+        F.col("payload").cast("binary").alias("value"), F.array(*headers).alias("headers")
     )
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Records as `MESSAGES` rows, identified by partition and offset."""
-    file_headers = F.filter("headers", lambda header: header["key"] == _FILE_HEADER)
     partition_base = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS)
     return records.select(
         (partition_base + F.col("offset")).alias("message_id"),
-        F.get(file_headers, 0)["value"].cast("string").alias("source_file"),
+        _header(_FILE_HEADER).alias("source_file"),
         F.col("timestamp").alias("arrived_at"),
         F.coalesce(F.col("value").cast("string"), F.lit("")).alias("payload"),
     )
+
+
+def _identity() -> Column:
+    """A record's line and file. One from another producer has only its place in the topic."""
+    line = F.concat(_header(_LINE_HEADER), F.lit(" of "), _header(_FILE_HEADER))
+    return F.coalesce(line, F.concat_ws(" in ", "offset", "partition"))
+
+
+def _header(key: str) -> Column:
+    matching = F.filter("headers", lambda header: header["key"] == key)
+    return F.get(matching, 0)["value"].cast("string")

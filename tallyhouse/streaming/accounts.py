@@ -8,21 +8,24 @@ from __future__ import annotations
 
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import rolled_up_count_and_total
+from tallyhouse.functions.measures import count_and_total, rolled_up_count_and_total
 from tallyhouse.functions.text import given_name_first
 from tallyhouse.functions.times import floor_time, shift_time
-from tallyhouse.operators.joins import lookup_for_batch
+from tallyhouse.operators.joins import lookup_for_batch, matching
+from tallyhouse.operators.ordering import last_per_key
 from tallyhouse.plans.reports.risk import LARGE_AMOUNT
 from tallyhouse.plans.warehouse.star import Star
 from tallyhouse.session import cached
 from tallyhouse.sources.store import Load
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.consumers import MergingConsumer, StoreConsumer
-from tallyhouse.streaming.events import accepted_events, event_date
+from tallyhouse.streaming.events import accepted_events
+from tallyhouse.streaming.hours import event_hour, read_around
 
 SLOT = timedelta(minutes=5)
 SESSION_GAP = timedelta(minutes=30)
@@ -31,6 +34,43 @@ BURST_EVENTS = 5
 # The event type that counts as a fraud risk.
 RISKY_TYPE = "transfer"
 
+ACCOUNT_SLOTS = Table(
+    "account_slots",
+    """account_id string, slot_start timestamp, event_count bigint, total_amount decimal(25,2),
+       max_amount decimal(15,2), event_hour bigint""",
+    "What each batch brought for an account in a five-minute slot",
+    partition_by="event_hour",
+    sort_by=["slot_start"],
+)
+
+
+def _latest_reports(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy("account_id")
+        .agg(
+            F.max(F.struct("balance_time", "message_id", "account_balance")).alias("latest"),
+            F.sum("event_count").alias("event_count"),
+        )
+        .select("account_id", "latest.*", "event_count")
+    )
+
+
+def _whole_sessions(pieces: DataFrame) -> DataFrame:
+    """Join an account's pieces of sessions wherever no silence over `SESSION_GAP` parts them."""
+    in_order = Window.partitionBy("account_id").orderBy("session_start")
+    reached = F.max("last_event_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("session_start") <= shift_time(reached, SESSION_GAP)
+    return (
+        pieces.withColumn("opens_at", F.when(continues, None).otherwise(F.col("session_start")))
+        .withColumn("session_start", F.max("opens_at").over(in_order))
+        .groupBy("account_id", "session_start")
+        .agg(
+            F.max("last_event_time").alias("last_event_time"),
+            *rolled_up_count_and_total("event_count"),
+            F.sum("failed_count").alias("failed_count"),
+        )
+    )
+
 
 class LatestBalances(MergingConsumer):
     """Keeps each account's most recently reported balance, by event time rather than arrival."""
@@ -39,6 +79,8 @@ class LatestBalances(MergingConsumer):
         "latest_balances",
         """account_id string, account_balance decimal(15,2), balance_time timestamp,
            message_id bigint, event_count bigint""",
+        unique=[["account_id"]],
+        merge=_latest_reports,
     )
 
     def transform(self, messages: DataFrame) -> DataFrame:
@@ -47,89 +89,82 @@ class LatestBalances(MergingConsumer):
             {"balance_time": F.col("transaction_date"), "event_count": F.lit(1)}
         ).select(*self.table.columns)
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy("account_id")
-            .agg(
-                F.max(F.struct("balance_time", "message_id", "account_balance")).alias("latest"),
-                F.sum("event_count").alias("event_count"),
-            )
-            .select("account_id", "latest.*", "event_count")
-            .select(*self.table.columns)
-        )
-
 
-class AccountActivity(MergingConsumer):
-    """Summarizes each account's events per five-minute slot.
+class AccountBursts(StoreConsumer):
+    """Keeps the ten-minute windows, one every five, in which an account has ``min_events``.
 
-    `bursts` and `sessions` follow from the slots, of which the busiest account has 288 a day.
+    A batch judges again only the windows that its own events fall into. It does so from slots,
+    of which the busiest account has 288 a day.
     """
 
     table = Table(
-        "account_activity",
-        """account_id string, slot_start timestamp, event_date date, event_count bigint,
-           total_amount decimal(25,2), max_amount decimal(15,2), failed_count bigint,
-           first_time timestamp, last_time timestamp""",
-        partition_by="event_date",
+        "account_bursts",
+        """account_id string, window_start timestamp, event_count bigint,
+           total_amount decimal(25,2), max_amount decimal(15,2)""",
+        unique=[["account_id", "window_start"]],
+        merge=partial(last_per_key, keys=["account_id", "window_start"], order=["event_count"]),
     )
 
+    def __init__(self, spark: SparkSession, folder: str, min_events: int = BURST_EVENTS):
+        super().__init__(spark, folder)
+        self.min_events = min_events
+
     def transform(self, messages: DataFrame) -> DataFrame:
-        time = F.col("transaction_date")
-        events = accepted_events(messages).where(F.col("account_id").isNotNull())
-        return events.select(
-            "account_id",
-            floor_time(time, SLOT).alias("slot_start"),
-            event_date(),
-            F.lit(1).alias("event_count"),
-            F.col("amount").alias("total_amount"),
-            F.col("amount").alias("max_amount"),
-            F.col("transaction_status").eqNullSafe("failed").cast("int").alias("failed_count"),
-            time.alias("first_time"),
-            time.alias("last_time"),
-        )
+        return _in_slots(messages).select("account_id", "slot_start", "amount")
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("account_id", "slot_start", "event_date").agg(
-            *rolled_up_count_and_total("event_count"),
-            F.max("max_amount").alias("max_amount"),
-            F.sum("failed_count").alias("failed_count"),
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
+    def apply(self, load: Load, batch: DataFrame) -> None:
+        summed = batch.groupBy("account_id", "slot_start").agg(
+            *count_and_total("event_count"), F.max("amount").alias("max_amount")
         )
+        with cached(summed.select("*", event_hour("slot_start"))) as slots:
+            nearby = read_around(load, ACCOUNT_SLOTS, slots, SLOT, "slot_start")
+            earlier = matching(nearby, slots, ["account_id"]).withColumn("is_new", F.lit(False))
+            starts = F.array(shift_time(F.col("slot_start"), -SLOT), F.col("slot_start"))
+            windows = (
+                earlier.unionByName(slots.withColumn("is_new", F.lit(True)))
+                .withColumn("window_start", F.explode(starts))
+                .groupBy("account_id", "window_start")
+                .agg(
+                    *rolled_up_count_and_total("event_count"),
+                    F.max("max_amount").alias("max_amount"),
+                    F.bool_or("is_new").alias("is_touched"),
+                )
+            )
+            is_burst = F.col("is_touched") & (F.col("event_count") >= self.min_events)
+            load.append(self.table, windows.where(is_burst))
+            load.append(ACCOUNT_SLOTS, ACCOUNT_SLOTS.gather(slots))
+        for table in (self.table, ACCOUNT_SLOTS):
+            load.compact(table)
 
 
-def bursts(activity: DataFrame, min_events: int = BURST_EVENTS) -> DataFrame:
-    """Ten-minute windows, starting every five, in which an account has ``min_events`` or more."""
-    starts = F.array(shift_time(F.col("slot_start"), -SLOT), F.col("slot_start"))
-    return (
-        activity.withColumn("window_start", F.explode(starts))
-        .groupBy("account_id", "window_start")
-        .agg(*rolled_up_count_and_total("event_count"), F.max("max_amount").alias("max_amount"))
-        .where(F.col("event_count") >= min_events)
-    )
-
-
-def sessions(activity: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Each account's events grouped into sessions that a silence longer than ``gap`` ends.
+class AccountSessions(MergingConsumer):
+    """Keeps each account's sessions, which a silence longer than `SESSION_GAP` ends.
 
     No such silence fits inside a slot, so sessions are exact although built from slots. A late
-    event that bridges two sessions simply fills a slot between them.
+    event that bridges two sessions is simply one more piece that joins them.
     """
-    if gap < SLOT:
-        raise ValueError(f"the gap must be at least {SLOT}")
-    in_order = Window.partitionBy("account_id").orderBy("slot_start")
-    continues = F.col("first_time") <= shift_time(F.lag("last_time").over(in_order), gap)
-    return (
-        activity.withColumn("opens_at", F.when(continues, None).otherwise(F.col("first_time")))
-        .withColumn("session_start", F.max("opens_at").over(in_order))
-        .groupBy("account_id", "session_start")
-        .agg(
-            F.max("last_time").alias("last_event_time"),
-            *rolled_up_count_and_total("event_count"),
-            F.sum("failed_count").alias("failed_count"),
-        )
+
+    table = Table(
+        "account_sessions",
+        """account_id string, session_start timestamp, last_event_time timestamp,
+           event_count bigint, total_amount decimal(25,2), failed_count bigint""",
+        unique=[["account_id", "session_start"]],
+        merge=_whole_sessions,
     )
 
+    def transform(self, messages: DataFrame) -> DataFrame:
+        details = ["transaction_date", "amount", "transaction_status"]
+        return _in_slots(messages).select("account_id", "slot_start", *details)
+
+    def apply(self, load: Load, batch: DataFrame) -> None:
+        pieces = batch.groupBy("account_id", "slot_start").agg(
+            F.min("transaction_date").alias("session_start"),
+            F.max("transaction_date").alias("last_event_time"),
+            *count_and_total("event_count"),
+            F.count_if(F.col("transaction_status") == "failed").alias("failed_count"),
+        )
+        super().apply(load, pieces)
+
 
 class SuspiciousEvents(StoreConsumer):
     """Raises an alert for each transfer or large amount, naming the account's holder if known.
@@ -178,3 +213,8 @@ class SuspiciousEvents(StoreConsumer):
             alerts = lookup_for_batch(owned, holders, "owner_id", row_id="message_id")
             load.append(self.table, alerts)
         load.compact(self.table)
+
+
+def _in_slots(messages: DataFrame) -> DataFrame:
+    events = accepted_events(messages).where(F.col("account_id").isNotNull())
+    return events.withColumn("slot_start", floor_time(F.col("transaction_date"), SLOT))

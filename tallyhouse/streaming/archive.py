@@ -31,6 +31,10 @@ UNREADABLE_LINES = Table(
 
 # Folders are named in ISO-8601's basic form, which needs no escaping: 20231229T081000Z.
 _BUCKET_FORMAT = "yyyyMMdd'T'HHmmssX"
+# Line readers drop this mark from the start of a file, so payloads that begin with it get a
+# folder of their own beside their bucket's, whose files are read whole.
+_BYTE_ORDER_MARK = "\ufeff"
+_MARKED = "-marked"
 
 
 class RawArchive(FileConsumer):
@@ -48,6 +52,8 @@ class RawArchive(FileConsumer):
 
     def transform(self, messages: DataFrame) -> DataFrame:
         bucket = F.translate(format_instant(floor_time(F.col("arrived_at"), TEN_MINUTES)), "-:", "")
+        is_marked = F.col("payload").startswith(_BYTE_ORDER_MARK)
+        bucket = F.concat(bucket, F.when(is_marked, _MARKED).otherwise(""))
         lines = messages.select("payload", bucket.alias("bucket"), *self._subfolders)
         # A quiet bucket becomes one file, and a rush is split over many tasks.
         return lines.hint("rebalance", "bucket", *self._subfolders)
@@ -60,13 +66,20 @@ class RawArchive(FileConsumer):
         ddl = ", ".join([self.table.ddl, *(f"{name} string" for name in self._subfolders)])
         # Until the first line is stored there are no folders to take the other columns from.
         has_lines = "bucket" in self.spark.read.text(self.path).columns
-        lines = self._stored(ddl) if has_lines else local_table(self.spark, [], ddl)
+        lines = self._lines(ddl) if has_lines else local_table(self.spark, [], ddl)
+        bucket = F.replace(F.col("bucket"), F.lit(_MARKED))
         return lines.select(
-            F.to_timestamp("bucket", _BUCKET_FORMAT).alias("bucket_start"),
+            F.to_timestamp(bucket, _BUCKET_FORMAT).alias("bucket_start"),
             F.col("value").alias("payload"),
             *self._subfolders,
         )
 
+    def _lines(self, ddl: str) -> DataFrame:
+        is_marked = F.col("bucket").endswith(_MARKED)
+        whole = self.spark.read.schema(ddl).text(self.path, wholetext=True).where(is_marked)
+        marked = whole.withColumn("value", F.explode(F.array_remove(F.split("value", "\n"), "")))
+        return self._stored(ddl).where(~is_marked).unionByName(marked)
+
 
 def replay(lines: DataFrame, history: TableStore, period: Period | None = None) -> None:
     """Decode archived lines and replace the history of the event dates among them.

@@ -45,6 +45,9 @@ class Consumer(ABC):
         """Whether the job wants no more messages."""
         return False
 
+    def check(self, at_end: bool = False) -> None:
+        """Raise if the job is missing input. It is asked while the job runs, and ``at_end``."""
+
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start a batch every ``interval``; without one, work off the backlog and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -64,7 +67,9 @@ class Consumer(ABC):
             try:
                 finished = False
                 while not query.awaitTermination(_POLL_SECONDS) and not finished:
+                    self.check()
                     finished = self.is_finished()
+                self.check(at_end=True)
                 return
             except StreamingQueryException:
                 if not restarts_left:
@@ -168,19 +173,13 @@ class StoreConsumer(Consumer):
 
 
 class MergingConsumer(StoreConsumer):
-    """Keeps one row per key by appending each batch's changes and merging them on reading.
+    """Keeps a table with a ``merge``, so that every reader of the store sees one row per key.
 
-    A batch then costs as much as it changes rather than as much as the table holds, and a key
-    can be corrected however late its message is. Appends are compacted as they pile up.
+    A batch appends its own merged rows. It then costs as much as it changes rather than as much
+    as the table holds, and a key can be corrected however late its message is. Appends are
+    compacted as they pile up.
     """
 
-    @abstractmethod
-    def merge(self, rows: DataFrame) -> DataFrame:
-        """Reduce rows of ``table`` to one per key; merging in any order must give the same."""
-
     def apply(self, load: Load, batch: DataFrame) -> None:
-        load.append(self.table, self.merge(batch))
-        load.compact(self.table, self.merge)
-
-    def result(self) -> DataFrame:
-        return self.merge(super().result())
+        load.append(self.table, self.table.merge(batch))
+        load.compact(self.table)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Mapping
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,10 +20,10 @@ from tallyhouse.functions.measures import average_amount, count_and_total
 from tallyhouse.functions.numbers import percentiles, ratio
 from tallyhouse.functions.times import HOUR, TEN_MINUTES
 from tallyhouse.operators.ordering import last_per_key
-from tallyhouse.session import overriding
+from tallyhouse.session import cached, overriding
 from tallyhouse.sources.store import Load
 from tallyhouse.sources.tables import Table
-from tallyhouse.streaming.consumers import MergingConsumer
+from tallyhouse.streaming.consumers import StoreConsumer
 from tallyhouse.streaming.events import accepted_events
 
 DEFAULT_THRESHOLDS = {"total_amount": 50_000.0, "max_amount": 10_000.0, "failed_share": 0.25}
@@ -34,10 +35,11 @@ MIN_STATE_PARTITIONS = 4
 
 
 def _metrics_table(name: str, ddl: str, *key: str) -> Table:
-    return Table(name, f"{ddl}, revision bigint", unique=[key])
+    newest = partial(last_per_key, keys=key, order=["revision"])
+    return Table(name, f"{ddl}, revision bigint", unique=[key], merge=newest)
 
 
-class Dashboard(MergingConsumer):
+class Dashboard(StoreConsumer):
     """A streaming aggregation. Each batch stores the rows it changed, and the newest wins.
 
     ``lateness``, such as ``"2 days"``, sets a watermark: windows that far behind the newest
@@ -57,7 +59,11 @@ class Dashboard(MergingConsumer):
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
         cores = self.spark.sparkContext.defaultParallelism
         partitions = max(cores // CORES_PER_STATE_PARTITION, MIN_STATE_PARTITIONS)
-        with overriding(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        settings = {"spark.sql.shuffle.partitions": str(partitions)}
+        if self.lateness:
+            # Only so may a second watermark follow the one by which Kafka's resends are dropped.
+            settings["spark.sql.streaming.statefulOperator.allowMultiple"] = "false"
+        with overriding(self.spark, settings):
             return super().start(messages, interval)
 
     def transform(self, messages: DataFrame) -> DataFrame:
@@ -72,10 +78,7 @@ class Dashboard(MergingConsumer):
 
     def apply(self, load: Load, batch: DataFrame) -> None:
         load.append(self.table, batch.withColumn("revision", F.lit(load.version)))
-        load.compact(self.table, self.merge)
-
-    def merge(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, self.table.unique[0], ["revision"])
+        load.compact(self.table)
 
     def result(self) -> DataFrame:
         return super().result().drop("revision")
@@ -195,14 +198,14 @@ class ThresholdAlerts(Dashboard):
     """One alert per ten-minute window and rule whose metric is above its threshold.
 
     ``thresholds`` holds some or all of the rules in `DEFAULT_THRESHOLDS`. A window is judged
-    again whenever it changes, so late events can raise an alert or withdraw it.
+    again whenever it changes, so late events can raise an alert or withdraw it. The table holds
+    the current alerts and nothing else.
     """
 
-    table = _metrics_table(
+    table = Table(
         "threshold_alerts",
         "window_start timestamp, rule_name string, metric_value double, threshold double",
-        "window_start",
-        "rule_name",
+        unique=[["window_start", "rule_name"]],
     )
 
     def __init__(
@@ -235,8 +238,11 @@ class ThresholdAlerts(Dashboard):
         windows = _by_window(events, TEN_MINUTES).agg(F.array(*verdicts).alias("verdicts"))
         return windows.select("window", F.inline("verdicts"))
 
-    def result(self) -> DataFrame:
-        return super().result().where(F.col("metric_value") > F.col("threshold"))
+    def apply(self, load: Load, batch: DataFrame) -> None:
+        with cached(batch.select(*self.table.columns)) as judged:
+            standing = load.read(self.table).join(judged, self.table.unique[0], "left_anti")
+            raised = judged.where(F.col("metric_value") > F.col("threshold"))
+            load.replace(self.table, self.table.gather(standing.unionByName(raised)))
 
 
 def _by_window(events: DataFrame, length: timedelta, *keys: Column | str) -> GroupedData:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,18 @@ from tallyhouse.sources.store import Load
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.consumers import MergingConsumer
 from tallyhouse.streaming.events import REJECTED_MESSAGES, decode, quarantine_columns
-from tallyhouse.streaming.points import with_point_line
+from tallyhouse.streaming.points import AMOUNT_KEYS, with_amount_line, with_point_line
+
+DEFAULT_BUCKET = "finance"
 
 _SERVICE_KEYS = ("url", "org", "bucket", "token")
 
 
+def _points_per_outcome(rows: DataFrame) -> DataFrame:
+    outcomes = rows.groupBy("hour_start", "refusal", "refused_line")
+    return outcomes.agg(F.sum("points").alias("points"))
+
+
 class PointDelivery(MergingConsumer):
     """Sends each event's point from the executors, and logs what the service took.
 
@@ -31,33 +40,34 @@ class PointDelivery(MergingConsumer):
     table = Table(
         "delivery_log",
         "hour_start timestamp, refusal string, refused_line string, points bigint",
+        merge=_points_per_outcome,
     )
 
     def __init__(self, spark: SparkSession, folder: str, service: BulkWriter | None = None):
         """Without ``service`` the ``points`` settings name it, or an outbox folder stands in."""
         super().__init__(spark, folder)
-        self.outbox = f"{self.folder}/outbox"
+        self.outbox = f"{self.folder}/outbox/{DEFAULT_BUCKET}"
         self.service = service or BulkWriter(self._configured_endpoint())
 
+    def lines(self, messages: DataFrame) -> DataFrame:
+        """The decoded messages, each with the ``line`` to send."""
+        return with_point_line(decode(messages))
+
     def transform(self, messages: DataFrame) -> DataFrame:
         hour = floor_time(F.col("transaction_date"), HOUR).alias("hour_start")
-        return with_point_line(decode(messages)).select(*quarantine_columns(), hour, "line")
+        return self.lines(messages).select(*quarantine_columns(), hour, "line")
 
     def apply(self, load: Load, batch: DataFrame) -> None:
         with cached(batch):
             load.append(REJECTED_MESSAGES, batch.where(F.col("reason").isNotNull()))
             load.compact(REJECTED_MESSAGES)
-            points = batch.where(F.col("reason").isNull()).select("hour_start", "line")
+            points = batch.where("reason IS NULL").select("message_id", "hour_start", "line")
             refused_line = F.when(F.col("refusal").isNotNull(), F.col("line"))
             outcomes = self.service.deliver(points).withColumns(
                 {"refused_line": refused_line, "points": F.lit(1)}
             )
             super().apply(load, outcomes)
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        outcomes = rows.groupBy("hour_start", "refusal", "refused_line")
-        return outcomes.agg(F.sum("points").alias("points"))
-
     def result(self) -> DataFrame:
         """Delivered and refused points per UTC hour of their time."""
         taken = F.col("refusal").isNull()
@@ -74,9 +84,23 @@ class PointDelivery(MergingConsumer):
         """The lines that the service would not take, with its answer."""
         return super().result().where(F.col("refusal").isNotNull())
 
+    def outbox_lines(self) -> DataFrame:
+        """The ``bucket`` and ``line`` of every point that the stand-in folder has taken."""
+        lines = self.spark.read.text(self.outbox)
+        return lines.select(F.lit(DEFAULT_BUCKET).alias("bucket"), F.col("value").alias("line"))
+
     def _configured_endpoint(self) -> HttpEndpoint | FolderEndpoint:
         if settings := section(self.spark, "points"):
             require(settings, "points", *_SERVICE_KEYS)
             return HttpEndpoint(*(settings[key] for key in _SERVICE_KEYS))
         files.make_folder(self.spark, self.outbox)
-        return FolderEndpoint(files.full_uri(self.spark, self.outbox).replace("s3a://", "s3://"))
+        return FolderEndpoint(files.task_uri(self.spark, self.outbox))
+
+
+class AmountPointDelivery(PointDelivery):
+    """The same for light points, which the producers' short form is enough for."""
+
+    table = replace(PointDelivery.table, name="amount_delivery_log")
+
+    def lines(self, messages: DataFrame) -> DataFrame:
+        return with_amount_line(decode(messages, AMOUNT_KEYS))

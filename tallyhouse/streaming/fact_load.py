@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import translate_value
 from tallyhouse.functions.times import to_utc_clock
 from tallyhouse.operators.joins import broadcast_if_small, lookup_for_batch
-from tallyhouse.operators.ordering import highest, number_rows
+from tallyhouse.operators.ordering import number_rows
+from tallyhouse.plans.warehouse import live_ids
 from tallyhouse.plans.warehouse.star import Star, with_month_key
 from tallyhouse.plans.warehouse.summary import add_to_summary
 from tallyhouse.plans.warehouse.upsert import FACTS
 from tallyhouse.session import cached
 from tallyhouse.sources.store import Load
-from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.consumers import StoreConsumer
 from tallyhouse.streaming.events import REJECTED_MESSAGES, decode, event_date, quarantine_columns
+from tallyhouse.streaming.hours import event_hour, hourly_table
 from tallyhouse.streaming.redeliveries import delivered_before, first_deliveries, payload_digest
 
 # The warehouse's type code for each event type.
@@ -29,14 +30,13 @@ class FactLoad(StoreConsumer):
     """Appends one fact per distinct completed event to the warehouse in ``folder``.
 
     Keys that the dimensions do not know stay null. Unreadable messages and zero amounts, which
-    the facts do not allow, are quarantined.
+    the facts do not allow, are quarantined. Ids come from the range of `live_ids`.
     """
 
-    table = Table(
+    table = hourly_table(
         "posted_events",
-        "payload_digest binary, event_date date",
+        "payload_digest binary, transaction_date timestamp",
         "The live events that have become facts",
-        partition_by="event_date",
     )
 
     def __init__(self, spark: SparkSession, folder: str, codes: Mapping[str, str] = TYPE_CODES):
@@ -53,7 +53,9 @@ class FactLoad(StoreConsumer):
             .select(
                 *quarantine_columns(),
                 payload_digest(),
+                "transaction_date",
                 event_date(),
+                event_hour(),
                 F.col("account_id").alias("account_number"),
                 F.col("branch").alias("branch_name"),
                 translate_value(F.col("transaction_type"), self.codes).alias("type_code"),
@@ -70,10 +72,10 @@ class FactLoad(StoreConsumer):
             events = batch.where(F.col("reason").isNull())
             delivered = delivered_before(events, load, self.table)
             with cached(first_deliveries(_with_keys(events, Star.of(load)), delivered)) as postings:
-                last_id = self._reserve_ids(load, postings.count())
+                last_id = live_ids.reserve(load, postings.count())
                 order = ["processed_at", "payload_digest"]
                 load.append(FACTS, number_rows(postings, "transaction_id", order, after=last_id))
-                load.append(self.table, postings)
+                load.append(self.table, self.table.gather(postings.select(*self.table.columns)))
                 add_to_summary(load, postings)
         for table in (FACTS, self.table, REJECTED_MESSAGES):
             load.compact(table)
@@ -81,25 +83,7 @@ class FactLoad(StoreConsumer):
     def result(self) -> DataFrame:
         """The facts that this job has posted."""
         snapshot = self.store.snapshot()
-        ranges = snapshot.progress.get("posted_ids", {}).get("ranges", [])
-        own_ids = [f"transaction_id BETWEEN {after + 1} AND {last}" for after, last in ranges]
-        return Star.of(snapshot).transactions.where(" OR ".join(own_ids) or "false")
-
-    def _reserve_ids(self, load: Load, count: int) -> int:
-        """Note that the next ``count`` ids are taken, and return the highest one before them.
-
-        The facts are scanned for it only if another job has published since the last batch.
-        """
-        posted = load.progress.setdefault("posted_ids", {"ranges": []})
-        ranges = posted["ranges"]
-        if posted.get("version") != load.version - 1:
-            stored_id = highest(load.read(FACTS), "transaction_id")
-            if not ranges or ranges[-1][1] != stored_id:
-                ranges.append([stored_id, stored_id])
-        last_id = ranges[-1][1]
-        ranges[-1][1] += count
-        posted["version"] = load.version
-        return last_id
+        return Star.of(snapshot).transactions.where(live_ids.is_live(snapshot))
 
 
 def _with_keys(events: DataFrame, star: Star) -> DataFrame:

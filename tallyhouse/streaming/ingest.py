@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,25 +11,35 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.functions.numbers import MONEY, total_or_zero
 from tallyhouse.operators.stacking import stack
-from tallyhouse.sources.text_files import stream_spool
+from tallyhouse.sources.text_files import require_readable_spool, stream_spool
 from tallyhouse.sources.topics import MESSAGES, Topic, configured_topic
 from tallyhouse.streaming.archive import RawArchive
 from tallyhouse.streaming.consumers import Consumer
 from tallyhouse.streaming.points import TransactionPoints
 
+_SECONDS_BETWEEN_CHECKS = 60
+
 
 class SpoolForwarder(Consumer):
-    """Publishes spooled lines to the topic, unparsed and with the name of their file.
+    """Publishes the lines of a ``spool`` to the topic, unparsed and with the name of their file.
 
     Without ``topic`` the settings name it, or a message table in ``folder`` stands in, so
-    that ``folder`` can be the data folder of any other streaming job.
+    that ``folder`` can be the data folder of any other streaming job. A file that cannot be
+    read fails the job, at the end of its backlog or within a minute, and is never skipped.
     """
 
     table = MESSAGES
 
-    def __init__(self, spark: SparkSession, folder: str, topic: Topic | None = None):
+    def __init__(self, spark: SparkSession, spool: str, folder: str, topic: Topic | None = None):
         super().__init__(spark, folder)
+        self.spool = spool
         self.topic = topic or configured_topic(spark, self.folder)
+        self._checked_at = time.monotonic()
+
+    def check(self, at_end: bool = False) -> None:
+        if at_end or time.monotonic() - self._checked_at > _SECONDS_BETWEEN_CHECKS:
+            require_readable_spool(self.spark, self.spool)
+            self._checked_at = time.monotonic()
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return self.topic.publisher(messages)
@@ -47,7 +58,7 @@ class LivePath:
     def __init__(self, spark: SparkSession, spool: str, folder: str, topic: Topic | None = None):
         self.spark = spark
         self.spool = spool
-        self.forwarder = SpoolForwarder(spark, folder, topic)
+        self.forwarder = SpoolForwarder(spark, spool, folder, topic)
         self.archive = RawArchive(spark, folder, by_source=True)
         self.points = TransactionPoints(spark, folder)
 
@@ -67,7 +78,8 @@ class LivePath:
             queries = [forwarding, start(self.archive, messages), start(self.points, messages)]
             is_over = any if interval else all
             while not is_over([query.awaitTermination(1) for query in queries]):
-                continue
+                self.forwarder.check()
+            self.forwarder.check(at_end=True)
 
     def line_counts(self) -> DataFrame:
         """Per spool file, the lines that each stage has stored. Nothing is lost if they agree."""

@@ -2,7 +2,8 @@
 
 A job works off the topic's backlog and returns what it has stored; with the ``stream.interval``
 setting it keeps running instead. ``target`` holds its output and its checkpoint, so calling it
-again with the same target resumes. Without one, a job starts afresh in a new work folder.
+again with the same target resumes. Without one, a job starts afresh in a new work folder. On
+Kafka, a job that keeps running first starts at the newest offset, and any other at the oldest.
 """
 
 from __future__ import annotations
@@ -13,18 +14,19 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.config import section
+from tallyhouse.config import ConfigError, section
 from tallyhouse.plans.reports.risk import LARGE_AMOUNT
 from tallyhouse.plans.warehouse.schema import POSTING_TABLES
 from tallyhouse.plans.warehouse.setup import open_warehouse
 from tallyhouse.plans.warehouse.star import Period
-from tallyhouse.session import work_folder
-from tallyhouse.sources.store import open_store
+from tallyhouse.session import materialize, work_folder
+from tallyhouse.sources import exports
+from tallyhouse.sources.store import TableStore, open_store
 from tallyhouse.sources.text_files import stream_spool
 from tallyhouse.sources.topics import configured_topic
 from tallyhouse.streaming import accounts, archive, dashboards, feeds, points, tail, trends
 from tallyhouse.streaming.consumers import Consumer
-from tallyhouse.streaming.delivery import PointDelivery
+from tallyhouse.streaming.delivery import AmountPointDelivery, PointDelivery
 from tallyhouse.streaming.events import CITY_COUNTRIES, accepted_events
 from tallyhouse.streaming.fact_load import TYPE_CODES, FactLoad
 from tallyhouse.streaming.failures import FailureScoring
@@ -39,7 +41,7 @@ DEFAULT_SCORING_START = datetime(2023, 12, 31, tzinfo=UTC)
 
 def forward_spool(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish every line of each new file in the spool folder ``data_dir`` to the topic."""
-    forwarder = SpoolForwarder(spark, target or work_folder(spark, "topic"))
+    forwarder = SpoolForwarder(spark, data_dir, target or work_folder(spark, "topic"))
     return _run(forwarder, stream_spool(spark, data_dir))
 
 
@@ -52,7 +54,8 @@ def live_path(spark: SparkSession, data_dir: str, target: str | None = None) ->
 
 def raw_event_archive(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Archive every raw message as plain text in ten-minute folders."""
-    return _consume(archive.RawArchive, spark, data_dir, target)
+    consumer = archive.RawArchive(spark, target or work_folder(spark, "archive"))
+    return _run(consumer, _messages(spark, data_dir, decoded=False))
 
 
 def replay_archive(
@@ -100,7 +103,7 @@ def capped_consumer_run(
     """Preview the messages that arrive from ``start`` on in batches, and stop at the cap."""
     consumer = tail.CappedTail(spark, target or work_folder(spark, "tail"), start, batch_size, cap)
     # The files of a backlog need not be in arrival order, so it is searched as a whole.
-    return _run(consumer, configured_topic(spark, data_dir, paced=False).stream())
+    return _run(consumer, _messages(spark, data_dir, paced=False))
 
 
 def transaction_points_stream(
@@ -128,11 +131,14 @@ def amount_point_downsampling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_line_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write all transaction points as line-protocol text files, and return each message's line."""
+    """Write all transaction points as line protocol, and return each message's line.
+
+    The text files in ``target/point_lines`` replace those of an earlier export.
+    """
     events = accepted_events(configured_topic(spark, data_dir).history())
-    lines = points.with_point_line(events).select("message_id", "line")
-    with open_store(spark, target, "points").load() as load:
-        load.replace(points.POINT_LINES, lines)
+    lines = materialize(points.with_point_line(events).select("message_id", "line"), "lines")
+    with exports.replacing(spark, target or work_folder(spark, "points"), "point_lines") as draft:
+        lines.select("line").write.text(draft)
     return lines
 
 
@@ -146,6 +152,16 @@ def point_store_delivery(
     return _consume(PointDelivery, spark, data_dir, target)
 
 
+def amount_point_store_delivery(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Deliver amount points in bulk to the time-series service, and count them per hour.
+
+    The ``points`` settings name the service; without them an outbox folder stands in.
+    """
+    return _consume(AmountPointDelivery, spark, data_dir, target)
+
+
 def stream_volume_metrics(
     spark: SparkSession, data_dir: str, target: str | None = None, lateness: str | None = None
 ) -> DataFrame:
@@ -210,10 +226,20 @@ def volume_trend_anomalies(
     data_dir: str,
     lookback: int = trends.DEFAULT_LOOKBACK,
     deviations: float = trends.DEFAULT_DEVIATIONS,
+    metrics: str | None = None,
 ) -> DataFrame:
-    """Draw a trend line through ten-minute counts and flag rushes and outages."""
-    events = accepted_events(configured_topic(spark, data_dir).history())
-    return trends.trend_anomalies(events, lookback, deviations)
+    """Draw a trend line through ten-minute counts and flag rushes and outages.
+
+    With ``metrics``, the target of `stream_volume_metrics`, no message is decoded again.
+    """
+    if metrics:
+        stored = TableStore(spark, metrics).snapshot()
+        if dashboards.VolumeMetrics.table not in stored:
+            raise ConfigError(f"{metrics} holds no volume metrics")
+        volume = stored.read(dashboards.VolumeMetrics.table)
+    else:
+        volume = trends.window_counts(accepted_events(configured_topic(spark, data_dir).history()))
+    return trends.trend_anomalies(volume, lookback, deviations)
 
 
 def stream_drop_redeliveries(
@@ -237,14 +263,14 @@ def stream_account_velocity(
     min_events: int = accounts.BURST_EVENTS,
 ) -> DataFrame:
     """Flag accounts with many transactions within a sliding ten-minute window."""
-    return accounts.bursts(_consume(accounts.AccountActivity, spark, data_dir, target), min_events)
+    return _consume(accounts.AccountBursts, spark, data_dir, target, min_events=min_events)
 
 
 def stream_account_sessions(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Group each account's events into sessions, with their totals and failures."""
-    return accounts.sessions(_consume(accounts.AccountActivity, spark, data_dir, target))
+    return _consume(accounts.AccountSessions, spark, data_dir, target)
 
 
 def stream_pending_outcomes(
@@ -274,7 +300,7 @@ def stream_fact_load(
     """
     warehouse = open_warehouse(spark, data_dir, target, POSTING_TABLES)
     consumer = FactLoad(spark, warehouse.root, type_codes)
-    return _run(consumer, configured_topic(spark, data_dir).stream())
+    return _run(consumer, _messages(spark, data_dir))
 
 
 def stream_failure_scoring(
@@ -294,7 +320,12 @@ def _consume(
     kind: type[Consumer], spark: SparkSession, data_dir: str, target: str | None, **options
 ) -> DataFrame:
     consumer = kind(spark, target or work_folder(spark, kind.table.name), **options)
-    return _run(consumer, configured_topic(spark, data_dir).stream())
+    return _run(consumer, _messages(spark, data_dir))
+
+
+def _messages(spark: SparkSession, data_dir: str, **topic_options: bool) -> DataFrame:
+    works_off_backlog = not section(spark, "stream").get("interval")
+    return configured_topic(spark, data_dir, **topic_options).stream(from_start=works_off_backlog)
 
 
 def _run(consumer: Consumer, messages: DataFrame) -> DataFrame:

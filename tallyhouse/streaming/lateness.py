@@ -22,6 +22,15 @@ LATE_EVENTS = Table(
 )
 
 
+def _window_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_start").agg(
+        F.sum("on_time_count").alias("on_time_count"),
+        total_or_zero("on_time_amount").alias("on_time_amount"),
+        F.sum("late_count").alias("late_count"),
+        total_or_zero("late_amount").alias("late_amount"),
+    )
+
+
 class LateArrivals(MergingConsumer):
     """Counts on-time and late events per ten-minute window, and sets the late ones aside.
 
@@ -33,6 +42,7 @@ class LateArrivals(MergingConsumer):
         "arrival_counts",
         """window_start timestamp, on_time_count bigint, on_time_amount decimal(25,2),
            late_count bigint, late_amount decimal(25,2)""",
+        merge=_window_totals,
     )
 
     def __init__(self, spark: SparkSession, folder: str, grace: timedelta = TEN_MINUTES):
@@ -57,11 +67,3 @@ class LateArrivals(MergingConsumer):
             load.append(LATE_EVENTS, late)
             load.compact(LATE_EVENTS)
             super().apply(load, batch)
-
-    def merge(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("window_start").agg(
-            F.sum("on_time_count").alias("on_time_count"),
-            total_or_zero("on_time_amount").alias("on_time_amount"),
-            F.sum("late_count").alias("late_count"),
-            total_or_zero("late_amount").alias("late_amount"),
-        )

@@ -7,29 +7,34 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import DAY, HOUR, shift_time, utc_date
+from tallyhouse.functions.times import DAY, HOUR, shift_time
 from tallyhouse.operators.joins import matching
 from tallyhouse.operators.ordering import running_min, with_preceding
 from tallyhouse.session import cached
-from tallyhouse.sources.store import Load, partition_values
+from tallyhouse.sources.store import Load
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.consumers import MergingConsumer
 from tallyhouse.streaming.events import accepted_events, event_date
+from tallyhouse.streaming.hours import event_hour, hourly_table, read_around
 
 # The statuses that settle a pending transaction. On a tie the first in the alphabet counts.
 FINAL_STATUSES = ("completed", "failed")
 
-STATUS_EVENTS = Table(
+STATUS_EVENTS = hourly_table(
     "status_events",
     """message_id bigint, transaction_id string, account_id string, transaction_date timestamp,
-       transaction_status string, event_date date""",
+       transaction_status string""",
     "Pending and final events so far, for partners that arrive in later batches",
-    partition_by="event_date",
 )
 
 _TRANSACTION = ["transaction_id", "account_id"]
 
 
+def _earliest_outcomes(rows: DataFrame) -> DataFrame:
+    pending = ["message_id", *_TRANSACTION, "pending_time", "event_date"]
+    return rows.groupBy(*pending).agg(F.min("settled").alias("settled"))
+
+
 class PendingOutcomes(MergingConsumer):
     """Gives each pending event the earliest final event of its transaction within ``patience``.
 
@@ -42,6 +47,7 @@ class PendingOutcomes(MergingConsumer):
         """message_id bigint, transaction_id string, account_id string, pending_time timestamp,
            event_date date, settled struct<time: timestamp, status: string>""",
         partition_by="event_date",
+        merge=_earliest_outcomes,
     )
 
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = HOUR):
@@ -56,25 +62,19 @@ class PendingOutcomes(MergingConsumer):
         return (
             accepted_events(messages)
             .where((status == "pending") | (status.isin(*FINAL_STATUSES) & identified))
-            .withColumn("event_date", event_date())
+            .withColumn("event_hour", event_hour())
             .select(*STATUS_EVENTS.columns)
         )
 
     def apply(self, load: Load, batch: DataFrame) -> None:
-        time = F.col("transaction_date")
-        reach = [utc_date(shift_time(time, self.patience * side)) for side in (-1, 0, 1)]
         with cached(batch):
-            nearby = load.read(STATUS_EVENTS, partition_values(batch, *reach))
+            nearby = read_around(load, STATUS_EVENTS, batch, self.patience)
             partners = matching(nearby, batch, _TRANSACTION, row_id="message_id")
             with cached(batch.unionByName(partners)) as related:
                 super().apply(load, self._settle(related))
-            load.append(STATUS_EVENTS, batch)
+            load.append(STATUS_EVENTS, STATUS_EVENTS.gather(batch))
         load.compact(STATUS_EVENTS)
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        pending = [name for name in self.table.columns if name != "settled"]
-        return rows.groupBy(*pending).agg(F.min("settled").alias("settled"))
-
     def result(self) -> DataFrame:
         pending = super().result()
         return pending.select(
@@ -101,4 +101,5 @@ class PendingOutcomes(MergingConsumer):
             with_preceding(timeline, _TRANSACTION, order, next=running_min(final))
             .where("is_pending")
             .withColumns({"pending_time": time, "settled": F.when(in_time, F.col("next"))})
+            .withColumn("event_date", event_date())
         )

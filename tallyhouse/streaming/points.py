@@ -22,8 +22,6 @@ FIELDS = tuple(name for name in EVENT_FIELDS if name not in TAGS)
 AMOUNT_MEASUREMENT = "transactions"
 AMOUNT_KEYS = ("transaction_type", "amount", "transaction_date")
 
-POINT_LINES = Table("point_lines", "line string", "Points as line protocol", format="text")
-
 _FIELD_FORMATS = {
     "amount": line_protocol.decimal_field,
     "account_balance": line_protocol.decimal_field,
@@ -69,6 +67,18 @@ class AmountPoints(QuarantiningConsumer):
         )
 
 
+def _last_writes(rows: DataFrame) -> DataFrame:
+    point = ["tag_type", "point_time", "event_date"]
+    return (
+        rows.groupBy(*point)
+        .agg(
+            F.max(F.struct("arrived_at", "message_id", "amount")).alias("winner"),
+            F.sum("write_count").alias("write_count"),
+        )
+        .select(*point, "winner.*", "write_count")
+    )
+
+
 class LatestAmountPoints(MergingConsumer):
     """Keeps one point per type and time; as in a time-series store, the last to arrive wins."""
 
@@ -76,7 +86,9 @@ class LatestAmountPoints(MergingConsumer):
         "latest_amount_points",
         """tag_type string, point_time timestamp, event_date date, arrived_at timestamp,
            message_id bigint, amount decimal(15,2), write_count bigint""",
+        unique=[["tag_type", "point_time"]],
         partition_by="event_date",
+        merge=_last_writes,
     )
 
     def transform(self, messages: DataFrame) -> DataFrame:
@@ -84,17 +96,6 @@ class LatestAmountPoints(MergingConsumer):
         writes = points.select("*", event_date("point_time"), F.lit(1).alias("write_count"))
         return writes.select(*self.table.columns)
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        point = ["tag_type", "point_time", "event_date"]
-        return (
-            rows.groupBy(*point)
-            .agg(
-                F.max(F.struct("arrived_at", "message_id", "amount")).alias("winner"),
-                F.sum("write_count").alias("write_count"),
-            )
-            .select(*point, "winner.*", "write_count")
-        )
-
     def result(self) -> DataFrame:
         points = super().result()
         return points.select("tag_type", "point_time", "amount", "message_id", "write_count")
@@ -114,6 +115,14 @@ def with_point_line(events: DataFrame) -> DataFrame:
     return evaluate_once(events, series=series).withColumn("line", line).drop("series")
 
 
+def with_amount_line(events: DataFrame) -> DataFrame:
+    """Add ``line``, the line protocol of each decoded event's light point."""
+    series = line_protocol.series_key(AMOUNT_MEASUREMENT, {"type": F.col("transaction_type")})
+    fields = {"amount": line_protocol.decimal_field(F.col("amount"))}
+    line = line_protocol.point_line(series, fields, F.col("transaction_date"))
+    return events.withColumn("line", line)
+
+
 def hourly_amounts(messages: DataFrame) -> DataFrame:
     """Amount points reduced to count, extremes, mean, first and last per type and UTC hour."""
     in_time_order = F.struct("point_time", "message_id")

@@ -7,28 +7,25 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import matching
 from tallyhouse.session import cached
-from tallyhouse.sources.store import Load, Snapshot, partition_values
+from tallyhouse.sources.store import Load, Snapshot
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.consumers import StoreConsumer
-from tallyhouse.streaming.events import EVENT_FIELDS, accepted_events, event_date, event_ddl
+from tallyhouse.streaming.events import EVENT_FIELDS, accepted_events, event_ddl
+from tallyhouse.streaming.hours import event_hour, hourly_table, read_around
 
 
 class UniqueEvents(StoreConsumer):
     """Stores each distinct payload once. Ids decide nothing, since different events share them."""
 
-    table = Table(
-        "unique_events",
-        f"{event_ddl()}, payload_digest binary, event_date date",
-        partition_by="event_date",
-    )
+    table = hourly_table("unique_events", f"{event_ddl()}, payload_digest binary")
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return accepted_events(messages).select(*EVENT_FIELDS, payload_digest(), event_date())
+        return accepted_events(messages).select(*EVENT_FIELDS, payload_digest(), event_hour())
 
     def apply(self, load: Load, batch: DataFrame) -> None:
         with cached(batch):
             delivered = delivered_before(batch, load, self.table)
-            load.append(self.table, first_deliveries(batch, delivered))
+            load.append(self.table, self.table.gather(first_deliveries(batch, delivered)))
         load.compact(self.table)
 
     def result(self) -> DataFrame:
@@ -43,11 +40,11 @@ def payload_digest() -> Column:
 def delivered_before(events: DataFrame, snapshot: Snapshot, delivered: Table) -> DataFrame:
     """The digests among cached ``events`` that the table ``delivered`` already holds.
 
-    A redelivery has the event date of its original however late it comes, so only the batch's
-    own dates are searched. The memory is the table itself, not executor state.
+    A redelivery has the event time of its original however late it comes, so only the batch's
+    own times are searched. The memory is the table itself, not executor state.
     """
-    same_days = snapshot.read(delivered, partition_values(events, "event_date"))
-    return matching(same_days.select("payload_digest"), events, ["payload_digest"])
+    same_times = read_around(snapshot, delivered, events)
+    return matching(same_times.select("payload_digest"), events, ["payload_digest"])
 
 
 def first_deliveries(events: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -117,6 +117,14 @@ def _quoted(name: str, value: str = "") -> str:
     return rf"""'{name}="' || regexp_replace({value or name}, '["\\]', '\\\0', 'g') || '"'"""
 
 
+AMOUNT_POINT_LINES_SQL = rf"""
+    SELECT 'finance' AS bucket, replace(replace(
+        concat_ws(',', 'transactions', {_tag("type")}) || ' amount=' || amount || ' '
+            || epoch_us(point_time)::HUGEINT * 1000,
+        chr(10), '\n'), chr(13), '\r') AS line
+    FROM (SELECT *, tag_type AS type FROM ({_AMOUNT_POINTS}))
+"""
+
 POINT_LINE_EXPORT_SQL = rf"""
     SELECT message_id, replace(replace(
         concat_ws(',', 'finance_transaction_data', {_tag("account_id")}, {_tag("branch")},

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero, ratio
-from tallyhouse.functions.times import TEN_MINUTES
+from tallyhouse.functions.times import TEN_MINUTES, floor_time
 from tallyhouse.session import materialize
 
 DEFAULT_LOOKBACK = 12
@@ -15,20 +15,27 @@ DEFAULT_DEVIATIONS = 3.0
 _WINDOW_SECONDS = int(TEN_MINUTES.total_seconds())
 
 
+def window_counts(events: DataFrame) -> DataFrame:
+    """The ``window_start`` and ``transaction_count`` that the volume dashboard would store."""
+    window = floor_time(F.col("transaction_date"), TEN_MINUTES).alias("window_start")
+    return events.groupBy(window).agg(F.count("*").alias("transaction_count"))
+
+
 def trend_anomalies(
-    events: DataFrame, lookback: int = DEFAULT_LOOKBACK, deviations: float = DEFAULT_DEVIATIONS
+    volume: DataFrame, lookback: int = DEFAULT_LOOKBACK, deviations: float = DEFAULT_DEVIATIONS
 ) -> DataFrame:
-    """Every window from the first event to the last, against the ``lookback`` windows before it.
+    """Every window from the first of ``volume`` to its last, against the ``lookback`` before it.
 
     Empty windows are included, or an outage would not show. Each count is sent ahead to the
     windows whose trend it belongs to, which needs no sort of the whole series in one task.
     """
-    number = F.floor(F.unix_seconds("transaction_date") / _WINDOW_SECONDS).alias("number")
-    counts = materialize(events.groupBy(number).agg(F.count("*").alias("events")), "windows")
+    number = F.floor(F.unix_seconds("window_start") / _WINDOW_SECONDS).alias("number")
+    counts = volume.select(number, F.col("transaction_count").alias("events"))
+    counts = materialize(counts, "windows")
     first, last = counts.agg(F.min("number"), F.max("number")).first()
     if first is None:
         first, last = 0, -1
-    all_windows = events.sparkSession.range(first, last + 1).toDF("number")
+    all_windows = volume.sparkSession.range(first, last + 1).toDF("number")
     series = all_windows.join(counts, "number", "left")
 
     ahead = F.col("ahead")

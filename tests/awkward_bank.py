@@ -15,6 +15,7 @@ from random import Random
 from tallyhouse.plans.mart.inputs import SOURCE_CUSTOMERS
 from tallyhouse.plans.mart.uploads import UPLOADED_LINES
 from tallyhouse.plans.warehouse import schema
+from tallyhouse.plans.warehouse.feeds import FEEDS
 from tallyhouse.plans.warehouse.staging import STAGED
 from tallyhouse.plans.warehouse.star import Period
 from tallyhouse.sources.documents import DOCUMENTS
@@ -59,7 +60,7 @@ def awkward_tables(seed: int = 7) -> dict[Table, list[dict]]:
     tables[MESSAGES] = _messages(draw)
     for rows in tables.values():
         draw.shuffle(rows)
-    return tables
+    return tables | {feed: _changes(draw, table, tables) for table, feed in FEEDS.items()}
 
 
 def _ids(draw: Random, count: int) -> list[int]:
@@ -188,6 +189,26 @@ def _staged(draw: Random, facts: list[dict]) -> list[dict]:
     ]
 
 
+def _changes(draw: Random, table: Table, tables: dict[Table, list[dict]]) -> list[dict]:
+    (key,), natural = table.unique
+    days = {day["date_id"]: day["full_date"] for day in tables[schema.DATES]}
+    stored = [{**row, "balance_date": days.get(row.get("date_id"))} for row in tables[table][:40]]
+    closing_days = [date(2024, 1, 1), date(2024, 1, 2), date(2023, 12, 15), date(2023, 12, 16)]
+    fresh = [
+        {**draw.choice(stored), key: row_id, "balance_date": draw.choice(closing_days)}
+        | ({} if table is schema.BALANCES else {natural[0]: f"N{row_id}"})
+        for row_id in _ids(draw, 30)
+    ]
+    rows = []
+    for change_id in _ids(draw, 300):
+        row = dict(draw.choice([stored[1], draw.choice(stored), draw.choice(fresh)]))
+        altered = draw.choice([*table.columns, "segment", "risk_level"])
+        row[altered] = draw.choice([None, draw.choice(stored + fresh).get(altered)])
+        moment = instant("2023-03-12T02:30:00") + timedelta(microseconds=draw.randrange(-40, 40))
+        rows.append({**row, "change_id": change_id, "changed_at": moment})
+    return rows
+
+
 def _email(draw: Random) -> str:
     address = f"user{draw.randrange(400)}@bank.example"
     return draw.choice([address, address, f" {address.upper()} ", "desk@bank.example", "n/a", ""])

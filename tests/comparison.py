@@ -13,6 +13,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tests.result_columns import RESULT_COLUMNS
+
 
 def sql_rows(data_dir: str, query: str) -> list[dict]:
     """The rows of a DuckDB query over the folder's tables, each registered under its name."""
@@ -31,6 +33,14 @@ def spark_rows(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def with_promised_types(job: str, result: DataFrame) -> DataFrame:
+    """A job's result, after checking its columns and their Spark types."""
+    if job in RESULT_COLUMNS:
+        found = ", ".join(f"{name} {kind}" for name, kind in result.dtypes)
+        assert found == " ".join(RESULT_COLUMNS[job].split()), f"{job} returns {found}"
+    return result
+
+
 def physical_plan(rows: DataFrame) -> str:
     """What ``explain("formatted")`` prints."""
     with redirect_stdout(io.StringIO()) as printed:

@@ -15,29 +15,29 @@ NORTH, SOUTH = 1, 2
 DEPOSIT, WITHDRAWAL, TRANSFER, PAYMENT, FEE = range(1, 6)
 
 
-def _rows(columns: str, *values: tuple) -> list[dict]:
+def rows_of(columns: str, *values: tuple) -> list[dict]:
     return [dict(zip(columns.split(), row, strict=True)) for row in values]
 
 
 # A date's key is its month and day in 2023, so 1231 is the reporting date.
 LEDGER = {
     schema.DATES: [calendar_row(d.month * 100 + d.day, d) for d in Period.years(AS_OF).days()],
-    schema.BRANCHES: _rows(
+    schema.BRANCHES: rows_of(
         "branch_id branch_code branch_name region",
         (NORTH, "N", "North", "East"),
         (SOUTH, "S", "South", "West"),
     ),
-    schema.TYPES: _rows(
+    schema.TYPES: rows_of(
         "transaction_type_id type_code type_name category is_fraud_risk",
         *((type_id, *details) for type_id, details in enumerate(STANDARD_TYPES[:5], start=1)),
     ),
-    schema.CUSTOMERS: _rows(
+    schema.CUSTOMERS: rows_of(
         "customer_id customer_code first_name last_name segment customer_since",
         (1, "C1", "Ana", "Ruiz", "Retail", date(2020, 2, 29)),
         (2, "C2", "Bo", None, "Retail", date(2023, 6, 1)),
         (3, "C3", "Cy", "Tan", "Premium", date(2010, 1, 1)),
     ),
-    schema.ACCOUNTS: _rows(
+    schema.ACCOUNTS: rows_of(
         "account_id account_number customer_id account_type open_date close_date",
         (10, "A10", 1, "Checking", date(2021, 1, 1), None),
         (11, "A11", 1, "Savings", date(2021, 1, 1), None),
@@ -45,7 +45,7 @@ LEDGER = {
         (30, "A30", 3, "Savings", date(2021, 1, 1), None),
         (31, "A31", 3, "Loan", date(2021, 1, 1), date(2023, 1, 31)),
     ),
-    schema.BALANCES: _rows(
+    schema.BALANCES: rows_of(
         "snapshot_id account_id date_id balance",
         (1, 10, 1231, Decimal("1000.00")),
         (2, 11, 1231, Decimal("20000.00")),
@@ -53,7 +53,7 @@ LEDGER = {
         (4, 30, 1231, Decimal("10000.01")),
         (5, 31, 1231, Decimal("-50.00")),
     ),
-    schema.TRANSACTIONS: _rows(
+    schema.TRANSACTIONS: rows_of(
         "transaction_id transaction_date_id account_id branch_id transaction_type_id amount",
         (1, 1231, 10, NORTH, DEPOSIT, Decimal("100.00")),
         (2, 1231, 10, NORTH, TRANSFER, Decimal("50.00")),

@@ -7,6 +7,7 @@ import io
 import urllib.error
 import urllib.request
 from contextlib import nullcontext
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -22,10 +23,10 @@ from tallyhouse.sources.point_service import (
     HttpEndpoint,
     Reply,
 )
-from tallyhouse.sources.topics import configured_topic
+from tallyhouse.sources.topics import MESSAGES, configured_topic
 from tallyhouse.streaming import sql
-from tallyhouse.streaming.delivery import PointDelivery
-from tests.builders import add_messages, configured, payload, tuples
+from tallyhouse.streaming.delivery import AmountPointDelivery, PointDelivery
+from tests.builders import ABSENT, add_messages, configured, frame, message_rows, payload, tuples
 from tests.comparison import sql_rows
 
 SERVICE = HttpEndpoint("https://points.example/", "the bank", "finance", "made-up-token")
@@ -42,7 +43,7 @@ def answering(*replies):
     """An endpoint that gives these replies and then accepts everything."""
     script = iter(replies)
 
-    def endpoint(body):
+    def endpoint(body, request_id):
         endpoint.bodies.append(body)
         return next(script, Reply(204))
 
@@ -66,12 +67,12 @@ def test_a_wrong_token_or_a_long_outage_fails(pauses):
     with pytest.raises(DeliveryError, match="after 1 attempts: 401"):
         BulkWriter(answering(Reply(401))).write(["a"])
     with pytest.raises(DeliveryError, match="after 3 attempts: 500"):
-        BulkWriter(lambda body: Reply(500), attempts=3).write(["a"])
+        BulkWriter(lambda *_: Reply(500), attempts=3).write(["a"])
     assert len(pauses) == 2
 
 
 def test_only_the_lines_at_fault_are_refused():
-    def picky(body):
+    def picky(body, request_id):
         return Reply(413) if len(body) > 8 else Reply(400, "no") if b"bad" in body else Reply(204)
 
     assert BulkWriter(picky).write(["a", "b", "bad", "c"]) == [None, None, "400 no", None]
@@ -85,7 +86,7 @@ def test_the_http_request(monkeypatch):
         return nullcontext(SimpleNamespace(status=204, url=request.full_url))
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    assert SERVICE(b"m f=1 1") == Reply(204)
+    assert SERVICE(b"m f=1 1", "1") == Reply(204)
     (request,) = sent
     assert request.get_method() == "POST"
     assert request.full_url == (
@@ -104,7 +105,7 @@ def test_http_failures_become_replies(monkeypatch):
             return nullcontext(outcome)
 
         monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-        return SERVICE(b"")
+        return SERVICE(b"", "1")
 
     busy = urllib.error.HTTPError("", 429, "", {"Retry-After": "7"}, io.BytesIO(b"slow down"))
     assert reply_to(busy) == Reply(429, "slow down", 7)
@@ -117,10 +118,12 @@ def test_delivery_resumes_after_an_outage_and_keeps_refused_lines(spark, tmp_pat
     received.mkdir()
     outage.write_text("on")
 
-    def service(body):
+    def service(body, request_id):
         if outage.read_text() == "on":
             return Reply(503)
-        return Reply(422, "unwanted") if b"T9" in body else FolderEndpoint(received.as_uri())(body)
+        if b"T9" in body:
+            return Reply(422, "unwanted")
+        return FolderEndpoint(received.as_uri())(body, request_id)
 
     data_dir = add_messages(tmp_path, [*(payload(transaction_id=f"T{n}") for n in range(10)), ""])
     writer = BulkWriter(service, attempts=2, first_pause_seconds=0)
@@ -138,6 +141,19 @@ def test_delivery_resumes_after_an_outage_and_keeps_refused_lines(spark, tmp_pat
     assert sorted([*taken, refused]) == sorted(expected)
 
 
+def test_equal_amount_points_all_arrive_once_however_a_batch_is_repeated(spark, store):
+    short = payload(transaction_type="a b,é\n", branch=ABSENT)
+    messages = frame(spark, MESSAGES, message_rows([short] * 7 + [payload(transaction_type="")]))
+    delivery = AmountPointDelivery(spark, store.root)
+    delivery.service = replace(delivery.service, lines_per_request=2)
+    for partitions in (1, 3):
+        with store.load() as load:
+            delivery.apply(load, delivery.transform(messages).repartition(partitions))
+    rest = " amount=12.50 1703930400000000000"
+    lines = [f"transactions{rest}"] + [rf"transactions,type=a\ b\,é\n{rest}"] * 7
+    assert sorted(tuples(delivery.outbox_lines())) == [("finance", line) for line in lines]
+
+
 def test_incomplete_service_settings_fail_early(spark, tmp_path):
     with configured(spark, {"points.url": "https://points.example"}):
         with pytest.raises(ConfigError, match="points.org, points.bucket, points.token"):

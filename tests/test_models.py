@@ -28,7 +28,14 @@ from tallyhouse.sources.tables import local_table
 from tallyhouse.streaming.jobs import stream_failure_scoring
 from tests.awkward_bank import awkward_tables
 from tests.builders import add_messages, payload, settings, star_of, tuples
-from tests.comparison import area_under_curve, assert_same_rows, spark_rows, sql_rows, without
+from tests.comparison import (
+    area_under_curve,
+    assert_same_rows,
+    spark_rows,
+    sql_rows,
+    with_promised_types,
+    without,
+)
 from tests.ledger import AS_OF, DEPOSIT, FEE, LEDGER, NORTH, PAYMENT, SOUTH, TRANSFER
 
 # Each job, the column it estimates, that column's upper bound, and the SQL of all other columns.
@@ -60,7 +67,7 @@ def date_keys_after(day):
 def test_every_row_gets_an_estimate_in_range(request, spark, folder, case):
     job, estimate, upper_bound, exact_sql = case
     data_dir = request.getfixturevalue(folder)
-    rows = spark_rows(job(spark, data_dir))
+    rows = spark_rows(with_promised_types(job.__name__, job(spark, data_dir)))
     assert_same_rows(without(rows, estimate), sql_rows(data_dir, exact_sql))
     assert all(0 <= row[estimate] <= upper_bound for row in rows)
 
@@ -80,6 +87,16 @@ def test_a_scorecard_recovers_known_odds_and_scores_unseen_values(spark):
     assert 0.1 < scores[4] == scores[5] < 0.5
 
 
+def test_the_rarest_of_many_category_values_counts(spark):
+    features = scorecard.Features({}, {"kind": F.col("kind")})
+    common = [(f"kind {n}", False) for n in range(200)] * 40
+    training = local_table(spark, common + [("rare", True)] * 39, "kind string, label boolean")
+    model = scorecard.fit_scorecard(training, F.col("label"), features)
+    cases = local_table(spark, [("rare",), ("unseen",)], "kind string")
+    (rare,), (unseen,) = tuples(cases.select(model.probability(features).alias("p")))
+    assert rare > 20 * unseen
+
+
 def test_suspicion_scores_rank_and_calibrate_on_the_latest_year(spark, sample_dir):
     rows = spark_rows(jobs.suspicious_transaction_model(spark, sample_dir))
     flagged = sum(row["is_suspicious"] is True for row in rows)
@@ -237,7 +254,9 @@ def test_departures_from_an_accounts_own_habits_rank_first(spark):
 
 
 def test_failure_scores_rank_on_the_latest_day(spark, sample_dir):
-    assert area_under_curve(spark_rows(stream_failure_scoring(spark, sample_dir)), "failed") >= 0.65
+    scores = stream_failure_scoring(spark, sample_dir)
+    with_promised_types("stream_failure_scoring", scores)
+    assert area_under_curve(spark_rows(scores), "failed") >= 0.65
 
 
 def test_failure_scores_ignore_the_status_and_survive_a_restart(spark, tmp_path):

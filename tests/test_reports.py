@@ -9,8 +9,8 @@ import pytest
 
 from tallyhouse.plans.reports import accounts, branches, customers, risk, standard, volumes
 from tallyhouse.plans.warehouse.star import Period
-from tallyhouse.sources.store import TableStore
 from tests.builders import star_of, tuples
+from tests.comparison import assert_same_rows, spark_rows
 from tests.ledger import AS_OF, LEDGER
 
 YEAR = Period.years(AS_OF)
@@ -120,7 +120,14 @@ def test_a_report_run_replaces_only_its_own_date(spark, star, tmp_path):
 
     first, other_day = run(AS_OF), run(date(2023, 12, 30))
     assert (len(first), first["cross_sell"], other_day["cross_sell"]) == (12, 1, 0)
+    other_files = set((tmp_path / "2023-12-30").rglob("*"))
     assert run(AS_OF) == first
-    assert TableStore(spark, str(tmp_path / "2023-12-30")).snapshot().version == 1
+    assert set((tmp_path / "2023-12-30").rglob("*")) == other_files
+    by_date = [branches.branch_performance, customers.lifetime_value, accounts.dormant_accounts]
+    by_period = [volumes.daily_volume, volumes.monthly_trends, volumes.regional_patterns]
+    arguments = dict.fromkeys(by_date, AS_OF) | dict.fromkeys(by_period, YEAR)
+    for report, argument in (arguments | {customers.top_customers: 50}).items():
+        stored = spark.read.parquet(str(tmp_path / "2023-12-31" / report.__name__))
+        assert_same_rows(spark_rows(stored), spark_rows(report(star, argument)))
     empty_report = spark.read.parquet(str(tmp_path / "2023-12-30" / "cross_sell"))
     assert "current_products" in empty_report.columns

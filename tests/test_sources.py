@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -13,13 +15,13 @@ from tallyhouse.config import ConfigError, read_config_file, section
 from tallyhouse.plans.mart.cleaning import clean_transactions
 from tallyhouse.plans.mart.inputs import SOURCE_CUSTOMERS, extract_customers
 from tallyhouse.session import cached, work_folder
-from tallyhouse.sources import topics
+from tallyhouse.sources import exports, topics
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.documents import read_documents
 from tallyhouse.sources.tables import local_table
 from tallyhouse.sources.text_files import read_numbered_lines
-from tests.builders import configured, instant, settings, tuples
-from tests.comparison import assert_same_rows, spark_rows
+from tests.builders import add_messages, configured, instant, settings, tuples
+from tests.comparison import assert_same_rows, physical_plan, spark_rows
 
 
 @pytest.mark.parametrize(
@@ -87,8 +89,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 
 def test_lines_survive_the_trip_through_kafka_records(spark):
-    rows = [("a.json", "é"), ("b.json", "")]
-    lines = local_table(spark, rows, "source_file string, payload string")
+    rows = [("a.json", 1, "é"), ("b.json", 1, "")]
+    lines = local_table(spark, rows, "source_file string, line_no long, payload string")
     delivered = topics.to_kafka_records(lines).withColumns(
         {"partition": F.length("value"), "offset": F.lit(5), "timestamp": F.current_timestamp()}
     )
@@ -110,6 +112,27 @@ def test_settings_choose_the_kind_of_topic(spark):
     }
 
 
+def test_the_tasks_of_a_folder_topic_do_not_depend_on_its_size_at_the_start(spark, tmp_path):
+    data_dir = add_messages(tmp_path, [Random(0).randbytes(1_000_000).hex()])
+    assert "Exchange" not in physical_plan(topics.configured_topic(spark, data_dir).stream())
+
+
+def test_an_export_replaces_only_an_earlier_export_and_only_on_success(spark, tmp_path):
+    def export(name, *values):
+        with exports.replacing(spark, str(tmp_path), name) as draft:
+            numbers(spark, *values).write.parquet(draft)
+            assert values, "a failure made up for the test"
+
+    export("out", 1)
+    export("out", 2)
+    with pytest.raises(AssertionError):
+        export("out")
+    assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [(2,)]
+    Path(tmp_path, "theirs").mkdir()
+    with pytest.raises(ConfigError, match="not an export"):
+        export("theirs", 3)
+
+
 @pytest.fixture(scope="module")
 def database(spark):
     """An embedded database: a library inside Spark's own process, with no server or port."""
@@ -136,6 +159,13 @@ def test_customers_survive_the_database_exactly(spark, database):
     assert_same_rows(spark_rows(extract_customers(database, "people")), spark_rows(customers))
 
 
+def test_clustered_ids_are_read_evenly(spark, database):
+    database.publish(append={"clustered": numbers(spark, None, -3, 2**60, *range(0, 8000, 8))})
+    parts = database.extract("clustered", ["n"], "n").groupBy(F.spark_partition_id()).count()
+    sizes = [size for (size,) in tuples(parts, "count")]
+    assert sum(sizes) == 1003 and max(sizes) < 140
+
+
 def test_database_tables_change_together_or_not_at_all(spark, database):
     for rows in (numbers(spark, 1), numbers(spark, 2)):
         database.publish(append={"log": rows}, replace={"now": rows})

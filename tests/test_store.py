@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.config import ConfigError
+from tallyhouse.operators.merging import find_replaced, write_changes
 from tallyhouse.sources import store as store_module
 from tallyhouse.sources.store import ConcurrentLoadError, TableStore
 from tallyhouse.sources.tables import Table, local_table
@@ -113,6 +115,26 @@ def test_compaction_keeps_the_content_in_few_files(spark, store, monkeypatch):
     for _ in range(10):
         with store.load() as load:
             load.append(MONTHS, months(spark, (1, 1)))
-            load.compact(MONTHS, add_up)
+            load.compact(replace(MONTHS, merge=add_up))
     assert sorted(tuples(store.read(MONTHS))) == [(1, 1), (9, 1), (100, 2)]
     assert store.snapshot().read(MONTHS, [2]).inputFiles() == quiet_month
+    assert sorted(tuples(store.read(replace(MONTHS, merge=add_up)))) == [(10, 1), (100, 2)]
+
+
+def test_a_merge_rewrites_only_the_files_that_hold_a_replaced_row(spark, store):
+    with store.load() as load:
+        rows = months(spark, (1, 1), (2, 1), (3, 1), (4, 1)).repartitionByRange(2, "value")
+        load.append(MONTHS, rows)
+
+    def files_lost_by(*changes):
+        before = set(store.read(MONTHS).inputFiles())
+        with store.load() as load:
+            rows = months(spark, *changes)
+            write_changes(load, MONTHS, rows, find_replaced(load, MONTHS, rows, "value"), "value")
+        return len(before - set(store.read(MONTHS).inputFiles()))
+
+    assert [files_lost_by((5, 1)), files_lost_by((1, 2))] == [0, 1]
+    assert store.unused_folders() == []
+    assert files_lost_by((3, 2)) == 1
+    assert sorted(tuples(store.read(MONTHS))) == [(1, 2), (2, 1), (3, 2), (4, 1), (5, 1)]
+    assert len(store.unused_folders()) == 1

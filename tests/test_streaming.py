@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import json
+import os
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 from time import monotonic, sleep
 
 import pytest
 
-from tallyhouse.plans.warehouse import schema, staging, summary, upsert
+from tallyhouse.plans.warehouse import live_ids, schema, staging, summary, upsert
 from tallyhouse.plans.warehouse.setup import copy_tables
 from tallyhouse.plans.warehouse.star import Period, Star
 from tallyhouse.sources import store as store_module
 from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.text_files import UnreadableSpoolError
 from tallyhouse.sources.topics import MESSAGES, configured_topic
 from tallyhouse.streaming import accounts, archive, dashboards, events, jobs, lateness, points, sql
+from tallyhouse.streaming.hours import read_around
 from tallyhouse.streaming.ingest import LivePath
+from tallyhouse.streaming.redeliveries import UniqueEvents
 from tests.awkward_bank import awkward_tables
 from tests.builders import (
     ABSENT,
@@ -33,7 +37,7 @@ from tests.builders import (
     tuples,
     write_tables,
 )
-from tests.comparison import assert_same_rows, spark_rows, sql_rows, without
+from tests.comparison import assert_same_rows, spark_rows, sql_rows, with_promised_types, without
 from tests.ledger import LEDGER
 
 
@@ -73,6 +77,27 @@ def test_the_first_reason_that_applies_is_given(spark):
     assert dict(tuples(decoded, "payload", "reason")) == reasons
 
 
+def test_unquoted_numbers_are_rounded_once(spark):
+    sums = {
+        "2.6749999999999998": Decimal("2.67"),
+        "-2.675": Decimal("-2.68"),
+        "9000000000000.065": Decimal("9000000000000.07"),
+        "9999999999999.9949": Decimal("9999999999999.99"),
+        "0.00499999999999999999999999": Decimal(0),
+        "1e-999999999": Decimal(0),
+        "1e999999999": None,
+    }
+    payloads = [payload(amount="?", account_balance="?").replace('"?"', text) for text in sums]
+    decoded = events.decode(frame(spark, MESSAGES, message_rows(payloads)))
+    assert tuples(decoded, "amount", "account_balance") == [(n, n) for n in sums.values()]
+
+
+def test_the_archive_keeps_a_leading_byte_order_mark(feed):
+    payloads = ["\ufeff\ufeffa", "\ufeffb", "\ufeff", "", "c"]
+    archived = tuples(feed(jobs.raw_event_archive, *payloads))
+    assert sorted(archived) == [(instant("2023-12-30T10:00"), line) for line in sorted(payloads)]
+
+
 def test_points_keep_nulls_and_bad_messages_go_to_quarantine(spark, feed, tmp_path):
     stored = feed(jobs.transaction_points_stream, payload(), "not json", payload())
     assert sorted(tuples(stored, "message_id", "merchant_id")) == [(1, None), (3, None)]
@@ -82,7 +107,12 @@ def test_points_keep_nulls_and_bad_messages_go_to_quarantine(spark, feed, tmp_pa
 
 @pytest.mark.parametrize(
     "kind, count",
-    [(dashboards.VolumeMetrics, "transaction_count"), (accounts.LatestBalances, "event_count")],
+    [
+        (dashboards.VolumeMetrics, "transaction_count"),
+        (accounts.LatestBalances, "event_count"),
+        (accounts.AccountSessions, "event_count"),
+        (points.LatestAmountPoints, "write_count"),
+    ],
 )
 def test_a_crash_between_publishing_and_checkpointing_counts_once(spark, tmp_path, kind, count):
     class CrashingOnce(kind):
@@ -100,6 +130,7 @@ def test_a_crash_between_publishing_and_checkpointing_counts_once(spark, tmp_pat
         consumer.run(configured_topic(spark, data_dir).stream(), restarts=1, pause_seconds=0)
     assert consumer.crashed
     assert tuples(consumer.result(), count) == [(4,)]
+    assert tuples(TableStore(spark, consumer.folder).read(kind.table), count) == [(4,)]
 
 
 def test_a_checkpoint_that_is_behind_its_tables_is_refused(spark, tmp_path):
@@ -129,11 +160,13 @@ def test_dashboard_state_does_not_grow_with_the_shuffle_partitions(spark, feed,
     assert 0 < len(state_partitions) < 50
 
 
-def test_later_events_withdraw_an_alert(feed):
+def test_later_events_withdraw_an_alert(spark, feed, tmp_path):
     rule = {"thresholds": {"failed_share": 0.5}}
     alerts = feed(jobs.stream_threshold_alerts, payload(transaction_status="failed"), **rule)
     assert tuples(alerts, "rule_name", "metric_value") == [("failed_share", 1.0)]
     assert feed(jobs.stream_threshold_alerts, payload(), **rule).isEmpty()
+    stored = TableStore(spark, str(tmp_path / "target")).read(dashboards.ThresholdAlerts.table)
+    assert stored.isEmpty()
     with pytest.raises(ValueError, match="thresholds must name"):
         feed(jobs.stream_threshold_alerts, thresholds={"unknown": 1})
 
@@ -158,6 +191,27 @@ def test_a_late_event_merges_two_sessions(feed):
     assert tuples(merged, "session_start", "event_count") == [(instant("2023-12-30T10:00"), 3)]
 
 
+def test_bursts_build_up_across_batches_and_hours_in_a_stored_table(spark, feed, tmp_path):
+    assert feed(jobs.stream_account_velocity, *[at("10:59:59", amount=1)] * 4).isEmpty()
+    feed(jobs.stream_account_velocity, at("11:00:00", amount=9), at("11:05:00", amount=50))
+    feed(jobs.stream_account_velocity, at("10:55:00", amount=2))
+    stored = TableStore(spark, str(tmp_path / "target")).read(accounts.AccountBursts.table)
+    assert sorted(tuples(stored)) == [
+        ("A1", instant("2023-12-30T10:50"), 5, Decimal(6), Decimal(2)),
+        ("A1", instant("2023-12-30T10:55"), 6, Decimal(15), Decimal(9)),
+    ]
+
+
+def test_a_batch_opens_only_the_hours_and_times_that_it_needs(spark, feed, tmp_path):
+    feed(jobs.stream_drop_redeliveries, *map(at, ["08:30:00", "09:10:00", "09:50:00", "10:05:00"]))
+    stored = TableStore(spark, str(tmp_path / "target")).snapshot()
+    batch = events.accepted_events(frame(spark, MESSAGES, message_rows([at("09:50:00")])))
+    for minutes, hours, count in ((0, {"09"}, 1), (15, {"09", "10"}, 2)):
+        nearby = read_around(stored, UniqueEvents.table, batch, timedelta(minutes=minutes))
+        assert {Path(file).parent.name[-2:] for file in nearby.inputFiles()} == hours
+        assert nearby.count() == count
+
+
 def test_an_outcome_is_found_across_midnight_and_an_earlier_one_replaces_it(feed):
     def settled(clock, status):
         event = payload(transaction_date=f"2023-12-31T{clock}Z", transaction_status=status)
@@ -257,6 +311,27 @@ def test_forwarded_lines_can_be_consumed_under_distinct_ids(spark, tmp_path):
     assert len(set(tuples(jobs.parse_events(spark, target), "message_id"))) == 4
 
 
+def test_an_old_file_is_forwarded_and_an_unreadable_one_is_reported(spark, tmp_path):
+    spool, target = tmp_path / "spool", str(tmp_path / "target")
+    spool_file(spool, "a.json", "a")
+    jobs.forward_spool(spark, str(spool), target)
+    spool_file(spool, "b.json", "b")
+    os.utime(spool / "b.json", (86_400, 86_400))
+    spool_file(spool, "_c.json", "c")
+    with pytest.raises(UnreadableSpoolError, match="_c.json"):
+        jobs.forward_spool(spark, str(spool), target)
+    (spool / "_c.json").rename(spool / "c.json")
+    topic = jobs.forward_spool(spark, str(spool), target)
+    assert sorted(tuples(topic, "payload")) == [("a",), ("b",), ("c",)]
+
+
+def test_a_folder_topic_delivers_an_old_file(feed, tmp_path):
+    feed(jobs.parse_events, payload())
+    add_messages(tmp_path, [payload()], first_id=9)
+    os.utime(max((tmp_path / "stream_messages.parquet").iterdir()), (86_400, 86_400))
+    assert feed(jobs.parse_events).count() == 2
+
+
 def test_the_live_path_stops_as_a_whole_and_resumes_without_loss(spark, tmp_path):
     spool = tmp_path / "spool"
     spool_file(spool, "first.json", payload(), "", payload())
@@ -283,7 +358,8 @@ def test_the_fact_load_posts_each_event_once_under_new_ids(spark, tmp_path):
     data_dir = write_tables(tmp_path, {**tables, MESSAGES: tables[MESSAGES][:600]})
     jobs.stream_fact_load(spark, data_dir, target)
     write_tables(tmp_path, {MESSAGES: tables[MESSAGES][600:]})
-    posted = spark_rows(jobs.stream_fact_load(spark, data_dir, target))
+    result = jobs.stream_fact_load(spark, data_dir, target)
+    posted = spark_rows(with_promised_types("stream_fact_load", result))
 
     assert_same_rows(without(posted, "transaction_id"), sql_rows(data_dir, sql.POSTED_EVENTS_SQL))
     ids = {row["transaction_id"] for row in posted}
@@ -300,11 +376,16 @@ def test_the_fact_load_shares_the_warehouse_with_the_nightly_merge(spark, feed,
         summary.refresh_summary(load, Star.of(load))
     codes = {"payment": "PMT"}
     feed(jobs.stream_fact_load, payload(amount=1), type_codes=codes)
-    row = {"stage_id": 1, "staged_at": instant("2023-12-30"), "transaction_id": 10, "amount": "5"}
-    upsert.merge_staged(warehouse, frame(spark, staging.STAGED, [row]))
+    live = live_ids.RESERVED_ABOVE + 1
+    row = {"staged_at": instant("2023-12-30"), "amount": "5"}
+    rows = [{**row, "stage_id": key, "transaction_id": key} for key in (9, live, live + 1)]
+    upsert.merge_staged(warehouse, frame(spark, staging.STAGED, rows))
 
     posted = feed(jobs.stream_fact_load, payload(amount=1), payload(amount=2), type_codes=codes)
-    assert sorted(tuples(posted, "transaction_id", "amount")) == [(9, Decimal(1)), (11, Decimal(2))]
+    facts = sorted(tuples(posted, "transaction_id", "amount"))
+    assert facts == [(live, Decimal(1)), (live + 2, Decimal(2))]
     final = warehouse.snapshot()
+    refused = tuples(final.read(staging.REJECTED_STAGED), "transaction_id", "failed_rules")
+    assert refused == [(live, "reserved_id")]
     rebuilt = summary.monthly_summary(Star.of(final))
     assert_same_rows(spark_rows(final.read(summary.MONTHLY_SUMMARY)), spark_rows(rebuilt))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -13,8 +13,13 @@ from tallyhouse.plans.quality.constraints import ConstraintError
 from tallyhouse.plans.reports import customers, volumes
 from tallyhouse.plans.warehouse import (
     backfill,
+    catalog,
     closing,
+    feeds,
+    history,
     jobs,
+    live_ids,
+    nightly,
     schema,
     setup,
     staging,
@@ -22,8 +27,10 @@ from tallyhouse.plans.warehouse import (
     upsert,
 )
 from tallyhouse.plans.warehouse.star import Period, Star
-from tests.builders import frame, instant, star_of, tuples, write_tables
-from tests.comparison import assert_same_rows, physical_plan, spark_rows
+from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.topics import MESSAGES
+from tests.builders import frame, instant, message_rows, payload, star_of, tuples, write_tables
+from tests.comparison import assert_same_rows, physical_plan, spark_rows, with_promised_types
 from tests.ledger import AS_OF, DEPOSIT, FEE, LEDGER
 
 
@@ -57,6 +64,10 @@ STAGED_ROWS = [
 ]
 
 
+def change(change_id, day, row, **changed):
+    return {"change_id": change_id, "changed_at": instant(f"2023-12-{day}"), **row, **changed}
+
+
 def ledger_with(table, *rows):
     return {**LEDGER, table: [*LEDGER[table], *rows]}
 
@@ -68,12 +79,24 @@ def test_setup_seeds_what_is_missing_and_a_second_one_changes_nothing(spark, sto
     setup.set_up(store, source, AS_OF)
 
     assert store.snapshot().version == 1
-    sizes = dict(tuples(setup.register_objects(store), "object_name", "row_count"))
+    reader = TableStore(spark.newSession(), store.root)
+    sizes = dict(tuples(setup.register_objects(reader), "object_name", "row_count"))
     assert (sizes["dim_date"], sizes["dim_transaction_type"]) == (1827, 6)
     interest = store.read(schema.TYPES).where("type_code = 'INT'")
     assert tuples(interest) == [(7, "INT", "Interest", "Credit", False)]
     assert tuples(store.read(rules.QUALITY_CHECKS), "last_run") == [(None,)] * 3
-    assert tuples(spark.sql("SELECT count(*) FROM vw_transaction_summary")) == [(7,)]
+    assert tuples(reader.spark.sql("SELECT count(*) FROM vw_transaction_summary")) == [(7,)]
+
+    listed = jobs.warehouse_sql_catalog(spark, "", store.root)
+    with_promised_types("warehouse_sql_catalog", listed)
+    columns = {row[:2]: row[2:] for row in tuples(listed)}
+    assert len(columns) == 87 and store.snapshot().version == 1
+    assert columns["fact_transactions", "account_id"] == ("table", 3, "bigint", 9, 7)
+    assert columns["vw_customer_masked", "last_name"] == ("view", 3, "string", 3, 2)
+    assert columns["data_quality_checks", "last_run"] == ("table", 5, "timestamp_ntz", 3, 0)
+    analyst = spark.newSession()
+    assert jobs.warehouse_query(analyst, store.root, "SHOW VIEWS").count() == 11
+    assert len(catalog.open_catalog(analyst, store.root)) == 11
 
 
 def test_setup_publishes_nothing_if_keys_are_broken(spark, store):
@@ -93,27 +116,85 @@ def test_extending_the_calendar_twice_equals_once(store):
     assert (days[-1][:2], store.snapshot().version) == ((1828, date(2024, 2, 29)), 1)
 
 
-def test_closing_a_day_again_replaces_its_balances_and_keeps_the_rest(spark, warehouse):
-    day, renamed = date(2023, 12, 30), {**LEDGER[schema.CUSTOMERS][1], "last_name": "Lee"}
-    new_account = {**LEDGER[schema.ACCOUNTS][2], "account_id": 21, "account_number": "A21"}
-    for balance in (Decimal(1), Decimal(2)):
-        snapshot = {"snapshot_id": 9, "account_id": 21, "date_id": 1230, "balance": balance}
-        changes = {schema.CUSTOMERS: [renamed], schema.ACCOUNTS: [new_account]}
-        source = star_of(spark, {**changes, schema.BALANCES: [snapshot]})
-        sizes = closing.close_day(warehouse, source, day)
+def test_closing_a_day_merges_what_it_may_and_refuses_the_rest(spark, warehouse):
+    def close(day, changes):
+        given = {
+            table: frame(spark, feed, changes.get(table, [])) for table, feed in feeds.FEEDS.items()
+        }
+        closing.close_day(warehouse, given, day)
+        outcomes = closing.outcomes(warehouse.snapshot(), day).orderBy("change_id")
+        return [reason or action for action, reason in tuples(outcomes, "action", "reason")]
+
+    day, bo = date(2024, 1, 1), LEDGER[schema.CUSTOMERS][1]
+    account = {**LEDGER[schema.ACCOUNTS][2], "account_id": 21, "account_number": "A21"}
+    balance = {"snapshot_id": 9, "account_id": 21, "balance_date": day, "balance": Decimal(2)}
+    cases = {
+        schema.CUSTOMERS: [
+            (change(1, 20, bo, last_name="Lee"), "updated"),
+            (change(2, 19, bo, last_name="Early"), "superseded"),
+            (change(3, 21, bo, customer_code=None), "missing_value"),
+        ],
+        schema.ACCOUNTS: [
+            (change(4, 20, account), "inserted"),
+            (change(5, 21, account, customer_id=99), "unknown_customer"),
+            (change(6, 20, account, account_id=22, account_number="A10"), "clashes_with_stored"),
+            (change(7, 20, account, account_id=23, account_number="X"), "clashes_in_feed"),
+            (change(8, 20, account, account_id=24, account_number="X"), "clashes_in_feed"),
+        ],
+        schema.BALANCES: [
+            (change(9, 31, balance), "inserted"),
+            (change(10, 31, balance, snapshot_id=1, account_id=10), "clashes_with_stored"),
+            (change(11, 31, balance, snapshot_id=2, account_id=11, balance_date=AS_OF), "updated"),
+            (change(12, 31, balance, account_id=23), "unknown_account"),
+            (change(13, 31, balance, balance_date=date(2024, 1, 2)), "unknown_date"),
+        ],
+    }
+    offered = {table: [row for row, _ in own] for table, own in cases.items()}
+    for _ in range(2):
+        assert close(day, offered) == [outcome for own in cases.values() for _, outcome in own]
+    assert warehouse.snapshot().version == 2
+    assert close(date(2024, 1, 2), {schema.CUSTOMERS: [change(1, 18, bo)]}) == ["superseded"]
 
-    assert tuples(sizes, "row_count") == [(2,), (3,), (6,), (6,)]
-    portfolio = customers.customer_portfolio(Star.of(warehouse.snapshot()), day)
+    star = Star.of(warehouse.snapshot())
+    portfolio = customers.customer_portfolio(star, day)
     assert tuples(portfolio, "customer_name", "total_balance") == [("Lee, Bo", Decimal(2))]
-
-
-def test_a_day_is_not_closed_outside_the_calendar_or_with_a_clashing_key(spark, warehouse):
-    clash = star_of(spark, {schema.ACCOUNTS: [{**LEDGER[schema.ACCOUNTS][0], "account_id": 99}]})
-    with pytest.raises(ConfigError, match="not in the calendar"):
-        closing.close_day(warehouse, star_of(spark, LEDGER), date(2024, 1, 1))
-    with pytest.raises(ConstraintError, match=r"dim_account repeats \(account_number\)"):
-        closing.close_day(warehouse, clash, AS_OF)
-    assert warehouse.snapshot().version == 1
+    assert sorted(tuples(star.balances_on(AS_OF)))[:2] == [(10, Decimal(1000)), (11, Decimal(2))]
+
+
+def test_a_stopped_night_is_finished_and_no_staged_row_replaces_a_live_fact(
+    spark, tmp_path, monkeypatch
+):
+    staged = [staged_row(n, 30, key, "7") for n, key in enumerate([9, live_ids.RESERVED_ABOVE + 1])]
+    inputs = {staging.STAGED: staged, MESSAGES: message_rows([payload(account_id="A10")])}
+    data_dir = write_tables(tmp_path, LEDGER | dict.fromkeys(feeds.FEEDS.values(), []) | inputs)
+    with monkeypatch.context() as patched, pytest.raises(TypeError):
+        patched.setattr(nightly, "run_rules", None)
+        jobs.warehouse_nightly_run(spark, data_dir, str(tmp_path / "target"))
+
+    facts = tuples(jobs.warehouse_nightly_run(spark, data_dir, str(tmp_path / "target")))
+    assert {row for row in facts if any(row[5:])} == {
+        (2023, 12, None, 1, Decimal("12.50"), 1, 0, 0),
+        (2023, 12, "Deposit", 5, Decimal("20114.01"), 0, 2, 2),
+        (None, None, "Fee", 1, Decimal(5), 0, 0, 1),
+    }
+    assert len(list((tmp_path / "target" / "reports" / "2024-01-01").glob("[a-z]*"))) == 12
+
+
+def test_a_transaction_counts_for_the_version_that_starts_at_its_time(spark):
+    ana = LEDGER[schema.CUSTOMERS][0]
+    segments = [(10, "Retail"), (11, "Overruled"), (11, "Private"), (12, "Private"), (13, None)]
+    changes = [change(n, day, ana, segment=segment) for n, (day, segment) in enumerate(segments)]
+    times = [datetime(2023, 12, 10, 23, 59), datetime(2023, 12, 11), datetime(2023, 12, 12), None]
+    facts = [{**row, "processed_at": time} for row, time in zip(LEDGER[schema.TRANSACTIONS], times)]
+    star = star_of(spark, {**LEDGER, schema.CUSTOMERS: [ana], schema.TRANSACTIONS: facts})
+    feed = frame(spark, feeds.FEEDS[schema.CUSTOMERS], changes)
+    versions = history.SEGMENT_HISTORY.conform(history.segment_versions(star.customers, feed))
+    second, third = instant("2023-12-11"), instant("2023-12-13")
+    assert sorted(tuples(history.with_turnover(versions, star))) == [
+        (1, 1, "Retail", None, None, second, 1, Decimal(100)),
+        (1, 2, "Private", None, second, third, 2, Decimal("10050.01")),
+        (1, 3, None, None, third, None, 0, Decimal(0)),
+    ]
 
 
 def test_reports_skip_the_folders_of_other_months(spark, warehouse):
@@ -123,11 +204,13 @@ def test_reports_skip_the_folders_of_other_months(spark, warehouse):
 
 
 def test_a_fact_is_found_once_the_calendar_learns_its_date(spark, store):
-    early = {"transaction_id": 9, "transaction_date_id": 1232, "amount": Decimal(1)}
+    early = {**LEDGER[schema.TRANSACTIONS][0], "transaction_id": 9, "transaction_date_id": 1232}
     with store.load() as load:
         source = star_of(spark, ledger_with(schema.TRANSACTIONS, early))
-        setup.copy_tables(load, source, [schema.DATES, schema.TRANSACTIONS])
+        setup.copy_tables(load, source, [schema.DATES, schema.TYPES, schema.TRANSACTIONS])
+        summary.refresh_summary(load, Star.of(load))
     setup.extend_calendar(store, date(2029, 1, 1))
+    assert store.read(summary.MONTHLY_SUMMARY).where("year = 2024").count() == 1
     report = volumes.daily_volume(Star.of(store.snapshot()), Period.years(date(2024, 1, 1)))
     assert tuples(report, "full_date") == [(date(2024, 1, 1),)]
 
@@ -156,6 +239,12 @@ def test_batches_merge_alike_together_repeated_or_out_of_order(spark, warehouse,
     assert rebuilt.where("month = 11").isEmpty()
 
 
+def test_a_merge_of_new_rows_rewrites_no_file(spark, warehouse):
+    files = set(warehouse.read(upsert.FACTS).inputFiles())
+    upsert.merge_staged(warehouse, frame(spark, staging.STAGED, STAGED_ROWS[:1]))
+    assert files < set(warehouse.read(upsert.FACTS).inputFiles())
+
+
 def test_strict_mode_applies_nothing_if_one_row_is_invalid(spark, warehouse):
     staged = frame(spark, staging.STAGED, STAGED_ROWS)
     with pytest.raises(ConstraintError, match="staged row 3 fails zero_amount"):
@@ -169,7 +258,7 @@ def test_a_merge_that_stops_late_leaves_no_trace(spark, warehouse, monkeypatch):
     def stop(*_):
         raise OSError
 
-    monkeypatch.setattr(upsert, "refresh_summary_months", stop)
+    monkeypatch.setattr(upsert, "add_to_summary", stop)
     with pytest.raises(OSError):
         upsert.merge_staged(warehouse, frame(spark, staging.STAGED, STAGED_ROWS))
     assert tuples(upsert.facts_with_actions(warehouse.snapshot()), "action") == [("kept",)] * 8
@@ -185,12 +274,13 @@ def test_added_rules_run_too_and_outcomes_are_written_back(spark, store):
     with store.load() as load:
         rules.add_rules(load, rules.STANDARD_RULES)
         rules.add_rules(load, [rules.MISSING_DATES, own_rule])
-    rules.run_rules(store, star_of(spark, LEDGER))
+    session = spark.newSession()
+    rules.run_rules(store, star_of(session, LEDGER))
 
     checks = store.read(rules.QUALITY_CHECKS).where("last_run IS NOT NULL")
     outcomes = sorted(tuples(checks, "check_id", "violation_count", "last_result"))
     assert outcomes == [(1, 1, False), (2, 1, False), (3, 1, False), (4, 0, True)]
-    assert not spark.catalog.tableExists("dim_account")
+    assert not session.catalog.tableExists("dim_account")
 
 
 def test_analysts_can_query_tables_views_and_the_summary_by_name(spark, warehouse):
@@ -240,3 +330,5 @@ def test_replacing_twice_equals_once(spark, tmp_path, job):
     data_dir, target = write_tables(tmp_path, LEDGER), str(tmp_path / "target")
     first = spark_rows(job(spark, data_dir, target))
     assert_same_rows(spark_rows(job(spark, data_dir, target)), first)
+    if job is jobs.document_collection_export:
+        assert spark.read.json(f"{target}/documents").count() == len(first)
