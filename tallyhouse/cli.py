@@ -11,7 +11,7 @@ import json
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -30,21 +30,22 @@ from tallyhouse.streaming import jobs as streaming_jobs
 _JOB_MODULES = (mart_jobs, warehouse_jobs, report_jobs, quality_jobs, model_jobs, streaming_jobs)
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by its name."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, then print or save its result."""
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    """Run one job of the given ``modules``, then print or save its result."""
+    jobs = all_jobs(modules)
+    parser = _parser(jobs)
     arguments = parser.parse_args(argv)
-    job = all_jobs()[arguments.job]
+    job = jobs[arguments.job]
     options = {parameter.name: getattr(arguments, parameter.name) for parameter in _options(job)}
     try:
         settings = read_config_file(arguments.config) if arguments.config else {}
@@ -60,10 +61,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(arguments.show, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Run one of the bank's jobs.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("`", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", nargs="?", default="", help="the folder to read")
