@@ -204,8 +204,8 @@ def _searched_links(
 
     lists = F.posexplode(F.array_prepend("probes", F.col("home"))).alias("stop", "list")
     placed = indexed.select("scope", "node", "copies", "embedding", "code", "error", lists)
-    placed = placed.withColumns({"cell": F.xxhash64("scope", "list"), "resides": F.expr("stop = 0")})
-    tiles = _in_tiles(placed.drop("scope", "stop"), block_rows)
+    place = {"cell": F.xxhash64("scope", "list"), "resides": F.col("stop") == 0}
+    tiles = _in_tiles(placed.withColumns(place).drop("scope", "stop"), block_rows)
     return map_groups(tiles, ["cell", "tile"], search, "node long, links long, root long")
 
 

@@ -26,6 +26,7 @@ from tallyhouse.llm.tasks import SLICE_BYTES, Columns, map_slices, map_texts, va
 
 UNDETERMINED = "und"
 SAMPLE_BYTES = 4 * 1024 * 1024
+TOTAL_SAMPLE_BYTES = 64 * 1024 * 1024
 MAX_ORDER = 6
 
 # A gram is a context and the byte after it as one integer, the latest byte lowest. A text
@@ -96,17 +97,24 @@ class LanguageIdentifier:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, order: int = 4, sample_bytes: int = SAMPLE_BYTES
+        cls,
+        docs: DataFrame,
+        order: int = 4,
+        sample_bytes: int = SAMPLE_BYTES,
+        total_sample_bytes: int = TOTAL_SAMPLE_BYTES,
     ) -> LanguageIdentifier:
         """Learn from the ``text`` and ``lang`` of the rows that have both.
 
         Of each language, distinct whole texts are drawn by hash until they reach
-        ``sample_bytes``. That bounds the model, and gives large languages no edge over small.
+        ``sample_bytes``, or an equal share of ``total_sample_bytes`` if that is less. That bounds
+        the model, and gives large languages no edge over small ones.
         """
         if not 0 <= order <= MAX_ORDER:
             raise ConfigError(f"the order must be from 0 to {MAX_ORDER}")
         labelled = docs.select("lang", "text").dropna().where(F.col("text") != "")
-        sample = bounded_sample(labelled, "text", "lang", sample_bytes, F.octet_length("text"))
+        languages = docs.agg(F.count_distinct("lang")).first()[0]
+        budget = min(sample_bytes, total_sample_bytes // max(languages, 1))
+        sample = bounded_sample(labelled, "text", "lang", budget, F.octet_length("text"))
 
         def count_slice(batch: pa.RecordBatch) -> Columns:
             parts = []

@@ -141,11 +141,12 @@ def _estimated_links(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
         for band in range(resemblance.bands)
     ]
-    banded = texts.select("node", F.explode(F.array(*buckets)).alias("group"))
-    shared = store(banded.groupBy("group").count().where("count > 1").select("group"), "buckets")
+    banded = texts.select("node", F.explode(F.array(*buckets)).alias("bucket"))
+    shared = store(banded.groupBy("bucket").count().where("count > 1").drop("count"), "buckets")
     members = (
-        lookup(banded, shared, "group", row_id="node")
+        lookup(banded, shared, "bucket", row_id="node")
         .join(texts.select("node", "signature"), "node")
+        .withColumnRenamed("bucket", "group")
         .withColumn("load", F.lit(1 / _SIGNATURES_PER_BLOCK))
     )
     return link_within_groups(members, resemblance.estimate)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -27,6 +28,8 @@ Columns = Sequence[pa.Array | np.ndarray]
 _ROW_OVERHEAD_BYTES = 256
 _LIBRARY_ARCHIVE = "tallyhouse-library.zip"
 
+_shipping_lock = threading.Lock()
+
 
 def valid_text() -> Column:
     """The ``text`` column with any broken UTF-8 replaced, as Arrow requires."""
@@ -93,7 +96,8 @@ def _map(
     run: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]],
     schema: StructType | str,
 ) -> DataFrame:
-    _ship_library(rows.sparkSession)
+    with _shipping_lock:
+        _ship_library(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 

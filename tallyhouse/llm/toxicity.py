@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import Ragged, mix
 from tallyhouse.llm.probminhash import shingle_hashes
 from tallyhouse.llm.staging import bounded_sample, store
-from tallyhouse.llm.tasks import map_texts
+from tallyhouse.llm.tasks import Columns, map_texts
 from tallyhouse.llm.text_cnn import TextCnn, Trainer
 from tallyhouse.llm.words import plain_word_hashes
 
@@ -69,20 +69,20 @@ class ToxicityModel:
     def score(self, docs: DataFrame, keep: Sequence[Column | str] = ("doc_id",)) -> DataFrame:
         """``keep``, then ``score`` from 0 to 1, the language's ``threshold`` and ``rejected``.
 
-        Texts are scored whole, and all texts without words, null ones included, get one low
-        score. A null or uncalibrated ``lang`` has `DEFAULT_THRESHOLD`, and a score equal to the
-        threshold is rejected. Repeated rows and null ids each get their row, columns that are
-        not kept are ignored, and no documents give no rows.
+        Texts are scored whole, and one without words, such as a null one, scores 0. A null or
+        uncalibrated ``lang`` has `DEFAULT_THRESHOLD`, and a score equal to the threshold is
+        rejected. Repeated rows and null ids each get their row, columns that are not kept are
+        ignored, and no documents give no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self.classifier)
         by_lang = (F.when(F.col("lang") == lang, own) for lang, own in self.thresholds.items())
         threshold = F.coalesce(*by_lang, F.lit(DEFAULT_THRESHOLD)).alias("threshold")
-        scored = map_texts(
-            docs,
-            lambda texts: [shared.value.predict(_hashed_words(texts))],
-            "score double",
-            [*keep, threshold],
-        )
+
+        def score_texts(texts: pa.Array) -> Columns:
+            words = _hashed_words(texts)
+            return [shared.value.predict(words) * (words.lengths > 0)]
+
+        scored = map_texts(docs, score_texts, "score double", [*keep, threshold])
         rejected = (F.col("score") >= F.col("threshold")).alias("rejected")
         return scored.select(*scored.columns[: len(keep)], "score", "threshold", rejected)
 

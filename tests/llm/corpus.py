@@ -26,7 +26,8 @@ CLASHING_NAMES = (
 
 def prose(seed: int, words: int, lang: str = "en") -> str:
     draw = Random(seed)
-    return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 3))) for _ in range(words))
+    drawn = (draw.choices(SYLLABLES[lang], k=draw.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def edited(text: str, edits: int, seed: int) -> str:

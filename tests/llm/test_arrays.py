@@ -63,5 +63,5 @@ def test_a_sample_is_bounded_whole_where_it_can_be_and_free_of_repeats(spark):
     stratum = F.when(F.col("id") < 10, "small").otherwise("large").alias("stratum")
     rows = spark.range(3000).select(F.least("id", F.lit(2000)).alias("id"), stratum)
     sample = tuples(bounded_sample(rows, "id", "stratum", budget=100, weight=2))
-    assert sorted(row for row in sample if row[1] == "small") == [(n, "small", 10) for n in range(10)]
+    assert sorted(sample)[:10] == [(n, "small", 10) for n in range(10)]
     assert len(sample) == len(set(sample)) == 60

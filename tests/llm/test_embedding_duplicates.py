@@ -64,7 +64,8 @@ def test_lookups_are_within_the_known_error_and_probes_skip_most_lists():
     home, probes = index.route(units)
     codes, errors = index.encode(units, home)
     exact = np.linalg.norm(units[:, None] - units[home == 0], axis=2)
-    assert (abs(index.distances(units, 0, codes[home == 0]) - exact) < errors[home == 0] + 1e-4).all()
+    looked_up = index.distances(units, 0, codes[home == 0])
+    assert (abs(looked_up - exact) < errors[home == 0] + 1e-4).all()
     assert probes.lengths.mean() < len(index.centroids) / 5
 
 
@@ -74,7 +75,7 @@ def test_odd_rows(spark):
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0] + [0.0] * 30, 1)]
     alone = [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows]
-    rows += [(31, [1.0, 0.0], 1), (31, [1.0, 0.0], 1), (30, [3e38, 1.0], 1), (None, [1e-40, 0.0], 1)]
+    rows += [(31, [1.0, 0.0], 1)] * 2 + [(30, [3e38, 1.0], 1), (None, [1e-40, 0.0], 1)]
     linked = [(31, 3, 30, False), (31, 3, 30, False), (30, 3, 30, True), (None, 3, 30, False)]
     embeddings = with_clashing_columns(local_table(spark, rows, EMBEDDINGS.schema))
     assert nulls_first(tuples(find_similar_vectors(embeddings))) == nulls_first(alone + linked)

@@ -50,7 +50,8 @@ def plain_bits(training, text):
 def model(spark):
     rows = [(text, lang) for lang, texts in TRAINING.items() for text in texts]
     texts, langs = zip(*rows, rows[0], ("no language", None), (None, "xx"), ("", "yy"), strict=True)
-    return LanguageIdentifier.fit(with_clashing_columns(documents(spark, texts, langs=langs)), ORDER)
+    docs = with_clashing_columns(documents(spark, texts, langs=langs))
+    return LanguageIdentifier.fit(docs, ORDER)
 
 
 def test_code_lengths_are_exact_across_slabs(model, monkeypatch):

@@ -85,7 +85,8 @@ def test_a_group_of_many_blocks_loses_no_link(spark):
         return lambda row, others: abs(value[others] - value[row]) <= 4
 
     edges = tuples(link_within_groups(members, comparer))
-    links = [(a[1], b[1]) for a, b in combinations(rows, 2) if a[0] == b[0] and abs(a[3] - b[3]) <= 4]
+    pairs = combinations(rows, 2)
+    links = [(a[1], b[1]) for a, b in pairs if a[0] == b[0] and abs(a[3] - b[3]) <= 4]
     assert least_connected(range(400), edges) == least_connected(range(400), links)
     assert len(edges) < len(links) / 5
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import struct
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -46,7 +47,7 @@ def ids_of(library, text):
 
 def plain_merge(word, merges):
     ranks = {(left, right): (rank, result) for rank, (left, right, result) in enumerate(merges)}
-    while found := [(ranks[pair], n) for n, pair in enumerate(zip(word, word[1:])) if pair in ranks]:
+    while found := [(ranks[pair], n) for n, pair in enumerate(pairwise(word)) if pair in ranks]:
         (_, result), at = min(found)
         word = [*word[:at], result, *word[at + 2 :]]
     return word
@@ -109,7 +110,8 @@ def test_odd_rows_are_encoded_and_decoded(spark, tokenizer, library):
     decoded = tuples(decode_documents(encoded, tokenizer))
     assert decoded == [(None, library.decode(ids, False)) for ids in expected]
 
-    strange = local_table(spark, [(1, None), (2, [None, -5, 10**6, 0])], "n int, token_ids array<int>")
+    rows = [(1, None), (2, [None, -5, 10**6, 0])]
+    strange = local_table(spark, rows, "n int, token_ids array<int>")
     assert tuples(decode_documents(strange, tokenizer, ["n"])) == [(1, ""), (2, "!")]
     assert encode_documents(documents(spark, []), tokenizer).isEmpty()
 

@@ -35,7 +35,8 @@ def test_pooling_sees_every_window_across_slabs(parts, monkeypatch):
     for text in range(len(texts)):
         embedded = table[texts[text]]
         windows = [embedded[start : start + 3] for start in range(len(embedded) - 2)]
-        heights = [np.einsum("ofd,od->f", network.filters, w) + network.filter_bias for w in windows]
+        sums = [np.einsum("ofd,od->f", network.filters, window) for window in windows]
+        heights = [total + network.filter_bias for total in sums]
         assert pooled[text] == pytest.approx(np.max([0 * pooled[text], *heights], axis=0), abs=1e-5)
 
 
@@ -79,7 +80,8 @@ def test_held_out_accuracy(spark, data_root):
 
 
 def test_odd_rows(spark):
-    training = [f"{prose(n, 30)} {'grumbo ' * (n % 5 == 0)}{prose(-n, 9, 'de')}" for n in range(200)]
+    insults = [" grumbo ", " ", " ", " ", " "]
+    training = [prose(n, 30) + insults[n % 5] + prose(-n, 9, "de") for n in range(200)]
     labels = [(n, None, int(n % 5 == 0)) for n in range(202)]
     labels += [(0, 1, 0), (1, 1, None), (2, 1, 7), (None, 1, 1), (999, 1, 1)]
     fitted = ToxicityModel.fit(

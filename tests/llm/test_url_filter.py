@@ -71,7 +71,8 @@ def test_blocks_spread_to_aliases_unless_one_of_them_is_allowed(spark):
     hops = [(f"http://hop.com/{n}", f"/{n + 1}") for n in range(3)]
     redirects = [*hops, ("http://hop.com/3", "http://b.com/2"), (None, "http://a.com/1?page=2")]
     pages = [(n, url, html) for n, (url, html, _) in enumerate(cases)]
-    judged = sorted(tuples(judge(spark, pages, redirects=redirects), "page_id", "verdict", "decided_by"))
+    result = judge(spark, pages, redirects=redirects)
+    judged = sorted(tuples(result, "page_id", "verdict", "decided_by"))
     assert [verdict for _, verdict, _ in judged] == [verdict for _, _, verdict in cases]
     assert (judged[4][2], judged[7][2]) == ("https://never-crawled.net/", "http://good.org/fr/")
 
