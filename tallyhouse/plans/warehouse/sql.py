@@ -190,7 +190,8 @@ _BALANCE_REASONS = f"""
          AND balance_date NOT IN (SELECT full_date FROM dim_date) THEN 'unknown_date'
 """
 _STORED_BALANCES = """(
-    SELECT snapshot_id, account_id, full_date AS balance_date
+    SELECT snapshot_id, account_id,
+           if(date_id NOTNULL, coalesce(full_date, '-infinity'), NULL) AS balance_date
     FROM fact_account_balances LEFT JOIN dim_date USING (date_id)
 )"""
 

@@ -25,6 +25,7 @@ from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 # Tasks carry this module with them, so executors need not have the package installed.
@@ -114,15 +115,16 @@ class BulkWriter:
         ``points`` should be cached. Their unique ``message_id`` alone decides which request each
         goes into, however they are partitioned. Lines are sent whenever the result is evaluated.
         """
+        schema = StructType([*points.schema, StructField("refusal", StringType())])
+        arrow_schema = to_arrow_schema(schema)
 
         def send(parcel: pa.Table) -> pa.Table:
             parcel = parcel.drop_columns("parcel").sort_by("message_id")
             refusals = self.write(parcel["line"].to_pylist(), str(parcel["message_id"][0]))
-            return parcel.append_column("refusal", pa.array(refusals, pa.string()))
+            return pa.table([*parcel.columns, refusals], schema=arrow_schema)
 
         parcels = max(math.ceil(points.count() / self.lines_per_request), 1)
         dealt = points.withColumn("parcel", F.pmod(F.xxhash64("message_id"), parcels))
-        schema = StructType([*points.schema, StructField("refusal", StringType())])
         return dealt.groupBy("parcel").applyInArrow(send, schema)
 
     def write(self, lines: Sequence[str], name: str = "") -> list[str | None]:

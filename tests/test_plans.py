@@ -92,7 +92,8 @@ def test_a_step_that_is_used_twice_reads_its_tables_once(spark, data_dir, name,
     ],
 )
 def test_generated_code_is_short_enough_to_be_compiled(spark, data_dir, tmp_path, kind):
-    rows = kind(spark, str(tmp_path)).transform(configured_topic(spark, data_dir).history())
+    unshuffled = configured_topic(spark, data_dir, decoded=False).history()
+    rows = kind(spark, str(tmp_path)).transform(unshuffled)
     stages = rows._jdf.queryExecution().debug().codegenToSeq()
     sizes = [stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size())]
     assert max(sizes) < LONGEST_COMPILED_METHOD
