@@ -1,8 +1,8 @@
 """The words of a corpus, numbered by falling frequency, and texts rewritten in those numbers.
 
 Words lie between ASCII white space, with A-Z lower-cased, and every text closes with one end
-token. A word is known by a 64-bit hash. The vocabulary is a table of any size: only its
-`HEAD_WORDS` most frequent words are broadcast, and all others are looked up by a join.
+token. A word is known by a 64-bit hash. The vocabulary is a table of any size. Only its head is
+broadcast: the words that repeat, up to `HEAD_WORDS` of them. All others are looked up by a join.
 """
 
 from __future__ import annotations
@@ -101,7 +101,8 @@ class Vocabulary:
         self, docs: DataFrame, keep: Sequence[Column | str], head_words: int = HEAD_WORDS
     ) -> DataFrame:
         """A stored table of ``keep``, a unique ``row`` and the ``tokens`` that `word_ids` reads."""
-        frequent = self.table.where(F.col("word_id") <= head_words).select("word", "word_id")
+        in_head = (F.col("word_id") <= head_words) & (F.col("count") > 1)
+        frequent = self.table.where(in_head).select("word", "word_id")
         in_order = frequent.toArrow().sort_by("word_id")["word"].to_numpy()
         head = docs.sparkSession.sparkContext.broadcast(pd.Index(in_order))
 
@@ -113,7 +114,7 @@ class Vocabulary:
         drafted = map_texts(docs, encode_head, "head_ids binary, rare_words array<long>", keep)
         with stored_briefly(numbered(drafted), "drafts") as drafts:
             rare = drafts.select("row", F.posexplode("rare_words").alias("gap", "word"))
-            tail = self.table.where(F.col("word_id") > head_words).select("word", "word_id")
+            tail = self.table.where(~in_head).select("word", "word_id")
             fillings = (
                 lookup(rare, tail, "word", row_id="row")
                 .groupBy("row")
