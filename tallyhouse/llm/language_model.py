@@ -104,7 +104,7 @@ class TrigramModel:
         spark = encoded.sparkSession
         layout = _plan_layout(encoded, vocabulary.counts, shard_tokens)
         smoothing = Smoothing(vocabulary.counts, strength, growth)
-        model = cls(files.full_uri(spark, folder), vocabulary, smoothing, layout)
+        model = cls(folder, vocabulary, smoothing, layout)
         model._write_tries(encoded)
         settings = {
             "strength": strength,
@@ -123,7 +123,7 @@ class TrigramModel:
         vocabulary = Vocabulary(spark.read.parquet(f"{folder}/vocabulary"))
         split_pairs = np.array(settings["split_pairs"], np.int64).reshape(-1, 3)
         return cls(
-            files.full_uri(spark, folder),
+            folder,
             vocabulary,
             Smoothing(vocabulary.counts, settings["strength"], settings["growth"]),
             Layout(settings["shards"], settings["piece_tokens"], split_pairs),
@@ -145,7 +145,8 @@ class TrigramModel:
         )
 
     def _write_tries(self, encoded: DataFrame) -> None:
-        spark, folder = encoded.sparkSession, self.folder
+        spark = encoded.sparkSession
+        folder = files.task_uri(spark, self.folder)
         shared = spark.sparkContext.broadcast((self.smoothing, self.layout))
 
         def count_slice(batch: pa.RecordBatch) -> Columns:
@@ -161,20 +162,24 @@ class TrigramModel:
             smoothing, layout = shared.value
             for start, end in pairwise(bounds):
                 shard = batch["shard"][start].as_py()
-                triples = _unpack(batch["grams"][start:end]).values
+                triples = _unpack(batch["grams"][start:end], 4).values
                 trie = TrigramTrie.build(triples, layout.split_pairs_in(shard), smoothing)
                 trie.save(_trie_location(folder, shard))
             return [batch["shard"].take(bounds[:-1])]
 
-        files.make_folder(spark, f"{folder}/tries")
+        files.make_folder(spark, f"{self.folder}/tries")
         counted = map_slices(encoded.select("tokens"), count_slice, _BLOCKS, _TOKEN_SLICE_BYTES)
         every_shard = spark.range(self.layout.shards).select(F.col("id").cast("int"), F.lit(b""))
         blocks = counted.union(every_shard)
         store(map_groups(blocks, ["shard"], build, "shard int", [], self.layout.shards), "tries")
 
     def _costs(self, encoded: DataFrame) -> DataFrame:
-        """Send every token to its shard, and add up the costs by ``row``."""
-        folder = self.folder
+        """Send every token to its shard, and add up the costs by ``row``.
+
+        Questions and answers both travel as one packed block per shard and ``asker``, the slice
+        of texts that they belong to.
+        """
+        folder = files.task_uri(encoded.sparkSession, self.folder)
         shared = encoded.sparkSession.sparkContext.broadcast((self.smoothing, self.layout))
         opened = {}
 
@@ -186,10 +191,10 @@ class TrigramModel:
             row = np.repeat(batch["row"].to_numpy(), ids.lengths)
             shards, grams = _by_shard(layout.shard_of(u, v, w), [u, v, w, row])
             grams.values[:, 3] = _differences(grams.holding(grams.values[:, 3]))
-            return shards, _pack(grams)
+            return shards, _pack(grams), np.full(len(shards), row[0])
 
         def answer(batch: pa.RecordBatch) -> Columns:
-            grams = _unpack(batch["grams"])
+            grams = _unpack(batch["grams"], 4)
             shards = batch["shard"].to_numpy()
             costs = []
             for start, end in pairwise(run_bounds(shards)):
@@ -198,15 +203,18 @@ class TrigramModel:
                     opened[shards[start]] = TrigramTrie.open(_trie_location(folder, shards[start]))
                 u, v, w, _ = grams.values[grams.bounds[start] : grams.bounds[end]].T
                 costs.append(opened[shards[start]].costs(u, v, w, shared.value[0]))
-            row = _running_sums(grams.holding(grams.values[:, 3]))
-            by_row = Ragged(np.concatenate(costs), run_bounds(row))
-            return row[by_row.bounds[:-1]], by_row.sums(np.int64)
-
-        asked = map_slices(encoded.select("row", "tokens"), ask, _BLOCKS, _TOKEN_SLICE_BYTES)
+            steps = grams.holding(grams.values[:, 3])
+            by_row = Ragged(np.concatenate(costs), run_bounds(_running_sums(steps), steps.owners))
+            sums = np.column_stack([steps.values[by_row.bounds[:-1]], by_row.sums(np.int64)])
+            sums[:, 1] = _folded(sums[:, 1])
+            return batch["asker"], _pack(Ragged(sums, np.searchsorted(by_row.bounds, grams.bounds)))
+
+        rows = encoded.select("row", "tokens")
+        asked = map_slices(rows, ask, f"{_BLOCKS}, asker long", _TOKEN_SLICE_BYTES)
         # Rebalancing lets several tasks share the questions to a much used shard.
         sorted_out = asked.hint("rebalance", "shard").sortWithinPartitions("shard")
-        answers = map_slices(sorted_out, answer, "row long, cost long", _TOKEN_SLICE_BYTES)
-        return store(answers.groupBy("row").agg(F.sum("cost").alias("cost")), "costs")
+        answers = map_slices(sorted_out, answer, "asker long, sums binary", _TOKEN_SLICE_BYTES)
+        return store(map_groups(answers, ["asker"], _add_up, "row long, cost long"), "costs")
 
     def _unigram_scores(self, encoded: DataFrame) -> DataFrame:
         shared = encoded.sparkSession.sparkContext.broadcast(self.smoothing.counts)
@@ -249,8 +257,9 @@ def _plan_layout(encoded: DataFrame, counts: WordCounts, shard_tokens: int) -> L
         pairs, times = np.unique(v[frequent] * first_rare + w[frequent], return_counts=True)
         return [*np.divmod(pairs, first_rare), times]
 
+    tokens = encoded.select("tokens")
     split = (
-        map_slices(encoded.select("tokens"), count_slice, "v long, w long, n long", _TOKEN_SLICE_BYTES)
+        map_slices(tokens, count_slice, "v long, w long, n long", _TOKEN_SLICE_BYTES)
         .groupBy("v", "w")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") > piece_tokens)
@@ -260,6 +269,12 @@ def _plan_layout(encoded: DataFrame, counts: WordCounts, shard_tokens: int) -> L
     return Layout(shards, piece_tokens, np.array(split, np.int64).reshape(-1, 3))
 
 
+def _add_up(answers: pa.RecordBatch, bounds: np.ndarray) -> Columns:
+    sums = _unpack(answers["sums"], 2)
+    which, rows = pd.factorize(_running_sums(sums.holding(sums.values[:, 0])), size_hint=2**12)
+    return rows, np.bincount(which, _unfolded(sums.values[:, 1])).astype(np.int64)
+
+
 def _trigrams(ids: Ragged, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each token w with the two before it. A text starts after an end token and nothing else."""
     starts = ids.bounds[:-1]
@@ -282,13 +297,22 @@ def _by_shard(shard: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray,
     return shard[order[bounds[:-1]]].astype(np.int32), Ragged(rows, bounds)
 
 
-def _pack(grams: Ragged) -> pa.Array:
-    return pack_varints(Ragged(grams.values.ravel(), grams.bounds * 4))
+def _pack(blocks: Ragged) -> pa.Array:
+    return pack_varints(Ragged(blocks.values.ravel(), blocks.bounds * blocks.values.shape[1]))
 
 
-def _unpack(blocks: pa.Array) -> Ragged:
+def _unpack(blocks: pa.Array, columns: int) -> Ragged:
     numbers = unpack_varints(blocks)
-    return Ragged(numbers.values.reshape(-1, 4), numbers.bounds // 4)
+    return Ragged(numbers.values.reshape(-1, columns), numbers.bounds // columns)
+
+
+def _folded(signed: np.ndarray) -> np.ndarray:
+    """Zigzag coding. A shard's part of a cost can be negative, and varints cannot."""
+    return signed << 1 ^ signed >> 63
+
+
+def _unfolded(folded: np.ndarray) -> np.ndarray:
+    return folded >> 1 ^ -(folded & 1)
 
 
 def _differences(ascending: Ragged) -> np.ndarray:
