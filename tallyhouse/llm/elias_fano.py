@@ -11,6 +11,8 @@ from functools import cached_property
 
 import numpy as np
 
+from tallyhouse.llm.arrays import Ragged
+
 _HEADER_BYTES = 24
 
 
@@ -23,25 +25,25 @@ class EliasFano:
 
     def __init__(self, encoded: np.ndarray):
         self.encoded = encoded
-        self._count, self._low_bits, high_bytes = encoded[:_HEADER_BYTES].view("<i8").tolist()
-        self._high = encoded[_HEADER_BYTES : _HEADER_BYTES + high_bytes]
-        low = encoded[_HEADER_BYTES + high_bytes :]
-        self._low_windows = np.ndarray(len(low) - 7, "<i8", low, strides=(1,))
+        self._count, self._low_bits, low_bytes = encoded[:_HEADER_BYTES].view("<i8").tolist()
+        self._low_words = encoded[_HEADER_BYTES : _HEADER_BYTES + low_bytes].view("<u8")
+        self._high = encoded[_HEADER_BYTES + low_bytes :]
 
     @classmethod
     def encode(cls, numbers: np.ndarray) -> EliasFano:
         """Encode at least one non-negative number, in ascending order."""
         numbers = np.ascontiguousarray(numbers, "<i8")
         count = len(numbers)
-        low_bits = min(max((int(numbers[-1]) // count).bit_length() - 1, 0), 56)
+        low_bits = max((int(numbers[-1]) // count).bit_length() - 1, 0)
         ones = (numbers >> low_bits) + np.arange(count)
         unary = np.zeros(ones[-1] + 2, bool)
         unary[ones] = True
         high = np.packbits(unary, bitorder="little")
         by_byte = numbers.view(np.uint8).reshape(count, 8)
         low = np.packbits(np.unpackbits(by_byte, 1, low_bits, "little"), bitorder="little")
-        header = np.array([count, low_bits, len(high)], "<i8").view(np.uint8)
-        return cls(np.concatenate([header, high, low, np.zeros(8, np.uint8)]))
+        low = np.pad(low, (0, 16 - len(low) % 8))
+        header = np.array([count, low_bits, len(low)], "<i8").view(np.uint8)
+        return cls(np.concatenate([header, low, high]))
 
     def __len__(self) -> int:
         return self._count
@@ -53,21 +55,28 @@ class EliasFano:
         """The index of the first number at or above each target, or the length if none is."""
         starts = self._bucket_starts
         bucket = np.minimum(targets >> self._low_bits, len(starts) - 2)
-        found, end = starts[bucket], starts[bucket + 1]
-        lanes = np.flatnonzero(found < end)
-        start, end, low = found[lanes], end[lanes], targets[lanes] & (1 << self._low_bits) - 1
-        while len(lanes):
-            middle = (start + end) >> 1
-            is_below = self._low_parts(middle) < low
-            start, end = np.where(is_below, middle + 1, start), np.where(is_below, end, middle)
-            found[lanes] = start
-            going = np.flatnonzero(start < end)
-            lanes, start, end, low = lanes[going], start[going], end[going], low[going]
+        found = starts[bucket]
+        size = starts[bucket + 1] - found
+        # A binary search within each bucket. With the largest first, those still open are a prefix.
+        steps = np.frexp(size)[1].astype(np.int8)
+        lanes = np.argsort(-steps, kind="stable")
+        base, size, low = found[lanes], size[lanes], targets[lanes] & (1 << self._low_bits) - 1
+        for count in len(steps) - np.cumsum(np.bincount(steps))[:-1]:
+            half = size[:count] >> 1
+            is_below = self._low_parts(base[:count] + half) < low[:count]
+            base[:count] += (size[:count] - half) * is_below
+            size = half
+        found[lanes] = base
         return found
 
-    def _low_parts(self, indexes: np.ndarray) -> np.ndarray:
+    def _low_parts(self, indexes: np.ndarray) -> np.ndarray | int:
+        if not self._low_bits:
+            return 0
         bit = indexes * self._low_bits
-        return self._low_windows[bit >> 3] >> (bit & 7) & (1 << self._low_bits) - 1
+        word, shift = bit >> 6, (bit & 63).view(np.uint64)
+        parts = self._low_words.take(word) >> shift
+        parts |= self._low_words[1:].take(word) << 64 - shift
+        return parts.view(np.int64) & (1 << self._low_bits) - 1
 
     @cached_property
     def _high_parts(self) -> np.ndarray:
@@ -102,10 +111,12 @@ class TrieLevel:
         gaps[firsts] = word_ids[firsts]
         return cls(EliasFano.encode(pointers), EliasFano.encode(np.r_[0, np.cumsum(gaps)]))
 
-    def find(self, parents: np.ndarray, word_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the ``parents`` have a child with the given word, and those children."""
+    def find(self, parents: np.ndarray, word_ids: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """Given a row of ``word_ids`` for each parent: which are its children, and their nodes."""
         start, end = self.pointers[parents], self.pointers[parents + 1]
-        wanted = self.words[start] + word_ids
-        at = np.minimum(self.words.successor(wanted), end)
-        hits = np.flatnonzero((at > start) & (self.words[at] == wanted))
-        return hits, at[hits] - 1
+        base, last, asked = self.words[start], self.words[end], word_ids.lengths
+        wanted = np.repeat(base, asked) + word_ids.values
+        in_range = np.flatnonzero((word_ids.values > 0) & (wanted <= np.repeat(last, asked)))
+        at = self.words.successor(wanted[in_range])
+        hits = np.flatnonzero(self.words[at] == wanted[in_range])
+        return in_range[hits], at[hits] - 1

@@ -96,7 +96,7 @@ class TrigramTrie:
         count_of = smoothing.counts.of
         unseen = np.zeros((len(totals), 1), np.int64)
         u, v, w, count = np.vstack([triples, np.hstack([unseen, totals[:, :2], unseen])]).T
-        order = np.lexsort((u, w, v))
+        order = _sorted_order(v, w, u)
         stated = np.r_[np.zeros(len(triples), np.int64), totals[:, 2]][order]
         u, v, w, count = u[order], v[order], w[order], count[order]
 
@@ -127,22 +127,33 @@ class TrigramTrie:
     def costs(
         self, u: np.ndarray, v: np.ndarray, w: np.ndarray, smoothing: Smoothing
     ) -> np.ndarray:
-        """The cost of each w after its u and v, with the backoff that the next token owes."""
-        has_context, context = self.contexts.find(np.zeros(1, np.int64), v)
-        has_pair, pair = self.pairs.find(context, w[has_context])
-        paired = has_context[has_pair]
-        has_triple, triple = self.triples.find(pair, u[paired])
-        codes = self.pair_codes[pair]
-        codes[has_triple] = self.triple_codes[triple]
-
-        costs = np.empty(len(w), np.int64)
-        owed = smoothing.cost_of_code(self.backoff_codes[pair])
-        costs[paired] = smoothing.cost_of_code(codes) + owed
-        novel = np.delete(np.arange(len(w)), paired)
+        """The cost of each w after its u and v, with the backoff that the next token owes.
+
+        The questions are sorted as the trie is, so each context and each pair is found once.
+        """
+        order = _sorted_order(v, w)
+        earlier = Ragged(u[order], run_bounds(v[order], w[order]))
+        v, w = v[order[earlier.bounds[:-1]]], w[order[earlier.bounds[:-1]]]
+        following = Ragged(w, run_bounds(v))
+        every_context = Ragged.from_lengths(v[following.bounds[:-1]], [len(following)])
+
+        known, context = self.contexts.find(np.zeros(1, np.int64), every_context)
+        paired, pair = _descend(self.pairs, context, following, known)
+        tripled, triple = _descend(self.triples, pair, earlier, paired)
+
         counts = smoothing.counts
+        novel = np.delete(np.arange(len(w)), paired)
         v_count = counts.of(v[novel])
         backoff = 1 / (1 + v_count / smoothing.prior(v_count))
-        costs[novel] = smoothing.cost(backoff * counts.probability(counts.of(w[novel])))
+        bigram, owed = np.zeros((2, len(w)), np.int64)
+        bigram[novel] = smoothing.cost(backoff * counts.probability(counts.of(w[novel])))
+        bigram[paired] = smoothing.cost_of_code(self.pair_codes[pair])
+        owed[paired] = smoothing.cost_of_code(self.backoff_codes[pair])
+
+        in_order = np.repeat(bigram, earlier.lengths)
+        in_order[tripled] = smoothing.cost_of_code(self.triple_codes[triple])
+        costs = np.empty(len(order), np.int64)
+        costs[order] = in_order + np.repeat(owed, earlier.lengths)
         return costs
 
     def save(self, location: str) -> None:
@@ -176,3 +187,21 @@ class TrigramTrie:
             for name in _LEVELS
         )
         return cls(*levels, *map(section, _CODES))
+
+
+def _descend(
+    level: TrieLevel, parents: np.ndarray, words: Ragged, rows: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Look up some ``rows`` of words under their parents: the places found, and their nodes."""
+    places = words.positions(rows)
+    found, nodes = level.find(parents, places.holding(words.values[places.values]))
+    return places.values[found], nodes
+
+
+def _sorted_order(*columns: np.ndarray) -> np.ndarray:
+    """A lexsort, several times faster: plain sorts of each id with its position in the low bits."""
+    order = positions = np.arange(len(columns[0]))
+    bits = len(order).bit_length()
+    for column in reversed(columns):
+        order = order[np.sort(column[order] << bits | positions) & (1 << bits) - 1]
+    return order

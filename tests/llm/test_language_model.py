@@ -15,6 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import jobs
+from tallyhouse.llm.arrays import Ragged
 from tallyhouse.llm.elias_fano import EliasFano, TrieLevel
 from tallyhouse.llm.language_model import TrigramModel, count_vocabulary
 from tests.builders import tuples
@@ -75,7 +76,8 @@ def test_a_level_finds_words_only_in_their_own_context(children):
     pointers = np.cumsum([0, *map(len, children)])
     level = TrieLevel.encode(pointers, np.array([word for _, word in nodes], np.int64))
     asked = [(parent, word) for parent in range(len(children)) for word in range(20)]
-    hits, found = level.find(*np.array(asked).T)
+    every_word = Ragged.from_lengths(np.array(asked)[:, 1], [20] * len(children))
+    hits, found = level.find(np.arange(len(children)), every_word)
     assert [asked[hit] for hit in hits] == [nodes[node] for node in found] == nodes
 
 
