@@ -49,8 +49,8 @@ def close_day(warehouse: TableStore, changes: Mapping[Table, DataFrame], day: da
             new = materialize(new, "changes") if CHANGE_LOG in load else changes[table]
             return None if new.isEmpty() else _merge(load, table, new, day)
 
-        logs = [log for step in _STEPS for log in run_concurrently(load.spark, merge, step) if log]
-        if logs:
+        merged = [log for step in _STEPS for log in run_concurrently(load.spark, merge, step)]
+        if logs := [log for log in merged if log is not None]:
             load.append(CHANGE_LOG, stack(logs).withColumn("closed_on", F.lit(day)))
 
 

@@ -48,15 +48,16 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.text(folder).select(
         _file_name().alias("file_name"), F.col("value").alias("line_text"), _split()
     )
-    return with_line_numbers(lines, "file_name").select("file_name", "line_no", "line_text")
+    numbered = with_line_numbers(lines, "file_name")
+    return materialize(numbered.select("file_name", "line_no", "line_text"), "lines")
 
 
 def with_line_numbers(lines: DataFrame, file_column: str) -> DataFrame:
-    """Add ``line_no`` to lines that are still in the order in which they were read.
+    """Add ``line_no`` to lines that come straight from a scan, which always reads them in order.
 
     A large file is read in parallel splits and still numbered from 1 without gaps.
     """
-    placed = materialize(lines.withColumn("position", F.monotonically_increasing_id()), "lines")
+    placed = lines.withColumn("position", F.monotonically_increasing_id())
     return number_rows(placed, "line_no", ["split", "position"], keys=[file_column])
 
 
