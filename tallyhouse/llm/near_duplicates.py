@@ -5,7 +5,9 @@
    that could reach the threshold are connected into groups of suspects.
 3. Only the suspects' texts are fetched, once each, and linked by their exact similarity.
 
-A class is a connected component of the verified links.
+A class is a connected component of the verified links. Shared boilerplate can put a large part of
+a corpus into one bucket or group without making it similar. Such a throng is not compared as it
+is, but first broken up by `prefix_filter`, which loses no link.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Ragged
 from tallyhouse.llm.linking import Similar, link_within_groups
+from tallyhouse.llm.prefix_filter import possible_links
 from tallyhouse.llm.probminhash import WeightedSets
 from tallyhouse.llm.staging import build_side, document_key, keyed, store, store_numbered
 from tallyhouse.llm.tasks import SLICE_BYTES, Columns, map_texts, valid_text
@@ -37,13 +40,15 @@ _STANDARD_ERRORS = 4.5
 class Resemblance:
     """What makes two texts near duplicates, and how they are searched for.
 
-    With the defaults, a pair exactly at the threshold shares no band once in 17,000 times.
+    With the defaults, a pair exactly at the threshold shares no band once in 17,000 times. A
+    bucket or group of more than ``throng`` texts goes through the prefix filter.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 32
     band_slots: int = 6
+    throng: int = 8192
 
     @property
     def slots(self) -> int:
@@ -142,23 +147,27 @@ def _estimated_links(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
         for band in range(resemblance.bands)
     ]
     banded = texts.select("node", F.explode(F.array(*buckets)).alias("bucket"))
-    shared = store(banded.groupBy("bucket").count().where("count > 1").drop("count"), "buckets")
+    leader = F.when(F.count("*") > resemblance.throng, F.min("node")).alias("leader")
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("count"), leader)
+    shared = store(sizes.where("count > 1").drop("count"), "buckets")
     members = (
-        lookup(banded, shared, "bucket", row_id="node")
+        lookup(banded, shared.where("leader IS NULL").drop("leader"), "bucket", row_id="node")
         .join(texts.select("node", "signature"), "node")
         .withColumnRenamed("bucket", "group")
         .withColumn("load", F.lit(1 / _SIGNATURES_PER_BLOCK))
     )
-    return link_within_groups(members, resemblance.estimate)
+    links = link_within_groups(members, resemblance.estimate)
+    throngs = shared.dropna()
+    if throngs.isEmpty():
+        return links
+    followers = lookup(banded, store(throngs, "throngs"), "bucket", row_id="node")
+    return links.union(followers.select("node", "leader"))
 
 
 def _verified_links(
     docs: DataFrame, texts: DataFrame, suspects: DataFrame, resemblance: Resemblance
 ) -> DataFrame:
-    groups = suspects.union(suspects.select("root", "root").toDF("node", "root").distinct())
-    wanted = groups.join(texts, "node").select(
-        F.col("root").alias("group"), "node", "best.key", "signature"
-    )
+    wanted = _groups(suspects).join(texts, "node").select("group", "node", "best.key", "signature")
     by_bytes = F.octet_length("text") / _TEXT_BYTES_PER_BLOCK
     members = (
         docs.select(document_key().alias("key"), "text")
@@ -167,4 +176,22 @@ def _verified_links(
         .select("group", "node", "signature", valid_text())
         .withColumn("load", F.least(F.greatest(by_bytes, F.lit(1 / _TEXTS_PER_BLOCK)), F.lit(1)))
     )
+    sizes = suspects.groupBy(F.col("root").alias("group")).count()
+    throngs = sizes.where(F.col("count") >= resemblance.throng).select("group")
+    if not throngs.isEmpty():
+        members = _broken_up(store(members, "members"), store(throngs, "throngs"), resemblance)
     return link_within_groups(members, resemblance.verify)
+
+
+def _broken_up(members: DataFrame, throngs: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The ``members`` with those of ``throngs`` in new groups, or left out if nothing is near."""
+    thronged = store(lookup(members, throngs, "group", row_id="node", how="left_semi"), "thronged")
+    links = possible_links(thronged, resemblance.threshold, resemblance.shingle_words)
+    regrouped = thronged.drop("group").join(_groups(component_roots(links)), "node")
+    return lookup(members, throngs, "group", row_id="node", how="left_anti").unionByName(regrouped)
+
+
+def _groups(roots: DataFrame) -> DataFrame:
+    """Every ``node`` of a component, its root included, with that root as its ``group``."""
+    themselves = roots.select("root", "root").toDF("node", "root").distinct()
+    return roots.union(themselves).withColumnRenamed("root", "group")

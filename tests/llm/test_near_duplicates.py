@@ -12,7 +12,8 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.llm.linking import link_within_groups
-from tallyhouse.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from tallyhouse.llm.near_duplicates import Resemblance, drop_near_duplicates, find_near_duplicates
+from tallyhouse.llm.prefix_filter import possible_links
 from tallyhouse.llm.probminhash import WeightedSets
 from tallyhouse.sources.tables import local_table
 from tests.builders import tuples
@@ -56,7 +57,8 @@ def test_signatures_estimate_the_exact_similarity_whatever_else_is_signed():
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_classes_agree_with_comparing_all_pairs(spark):
+@pytest.mark.parametrize("throng", [8192, 5])
+def test_classes_agree_with_comparing_all_pairs(spark, throng):
     shared = prose(1, 60)
     texts = [edited(prose(n % 4, 150), n % 7, n) for n in range(48)]
     texts += [f"{prose(100 + n, 4 + n)} {shared}" for n in range(20)]
@@ -69,11 +71,23 @@ def test_classes_agree_with_comparing_all_pairs(spark):
         if probability_jaccard(weights[a], weights[b]) >= 0.8 - 1e-9
     ]
     least = least_connected(range(len(texts)), links)
-    found = sorted(tuples(find_near_duplicates(documents(spark, texts))))
+    found = sorted(tuples(find_near_duplicates(documents(spark, texts), Resemblance(throng=throng))))
     assert found == [(n, least[n], n == least[n]) for n in range(len(texts))]
     assert 30 < len(set(least.values())) < 60
 
 
+def test_boilerplate_alone_connects_nothing_but_a_pair_at_the_threshold_stays(spark):
+    boilerplate = " ".join(f"w{n}" for n in range(84))
+    own = [[f"{node}-{n}" for n in range(10 if node < 2 else 11)] for node in range(200)]
+    own[3][1:] = own[2][1:]
+    rows = [(node, " ".join([*words, boilerplate])) for node, words in enumerate(own)]
+    edges = tuples(possible_links(local_table(spark, rows, "node long, text string"), 0.8, 5))
+    assert {frozenset(edge) for edge in edges if edge[0] != edge[1]} == {
+        frozenset({0, 1}),
+        frozenset({2, 3}),
+    }
+
+
 def test_a_group_of_many_blocks_loses_no_link(spark):
     draw = Random(1)
     values = [draw.choice([draw.randrange(5), draw.randrange(1000)]) for _ in range(400)]
