@@ -71,8 +71,8 @@ def test_classes_agree_with_comparing_all_pairs(spark, throng):
         if probability_jaccard(weights[a], weights[b]) >= 0.8 - 1e-9
     ]
     least = least_connected(range(len(texts)), links)
-    found = sorted(tuples(find_near_duplicates(documents(spark, texts), Resemblance(throng=throng))))
-    assert found == [(n, least[n], n == least[n]) for n in range(len(texts))]
+    found = tuples(find_near_duplicates(documents(spark, texts), Resemblance(throng=throng)))
+    assert sorted(found) == [(n, least[n], n == least[n]) for n in range(len(texts))]
     assert 30 < len(set(least.values())) < 60
 
 
