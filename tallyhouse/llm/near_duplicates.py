@@ -105,7 +105,8 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
         .where(~F.col("all_stay")),
         "dropped",
     )
-    kept = keyed(docs).join(build_side(dropped), "key", "left_anti")
+    # Duplicates are a share of any corpus, so their keys are never worth measuring for a broadcast.
+    kept = keyed(docs).join(dropped.hint("shuffle_hash"), "key", "left_anti")
     repeated = dropped.where("one_stays")
     if not repeated.isEmpty():
         twins = keyed(docs).join(build_side(store(repeated, "repeated")), "key", "left_semi")
