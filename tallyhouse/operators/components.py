@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import input_bytes, lookup
 from tallyhouse.session import materialize
 
+_INPUT_BYTES_PER_TASK = 4 * 1024 * 1024
+_MOST_TASKS = 2**20
+
 
 def component_roots(links: DataFrame) -> DataFrame:
     """Map nodes to the lowest node they are connected to, as ``node`` and ``root``.
@@ -28,7 +31,10 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 
 def _store(edges: DataFrame) -> DataFrame:
-    return materialize(edges.distinct(), "edges")
+    """No step adds edges, so few of them need no more tasks and files than there are cores."""
+    by_size = min(input_bytes(edges) // _INPUT_BYTES_PER_TASK, _MOST_TASKS)
+    tasks = max(by_size, edges.sparkSession.sparkContext.defaultParallelism)
+    return materialize(edges.distinct().coalesce(tasks), "edges")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

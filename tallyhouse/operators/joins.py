@@ -25,12 +25,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     Such a table has so few keys that shuffling by them could never be even.
     """
-    return F.broadcast(table) if _input_bytes(table) <= FIXED_TABLE_BYTES else table
+    return F.broadcast(table) if input_bytes(table) <= FIXED_TABLE_BYTES else table
 
 
 def is_small(table: DataFrame) -> bool:
     """Whether everything that ``table`` reads measures under the session's broadcast limit."""
-    return _input_bytes(table) <= _broadcast_limit(table.sparkSession)
+    return input_bytes(table) <= _broadcast_limit(table.sparkSession)
 
 
 def lookup(
@@ -92,7 +92,7 @@ def matching(
 
     Give their ``row_id`` if a stored key can repeat, so that a hot one is salted.
     """
-    if _input_bytes(stored) == 0:
+    if input_bytes(stored) == 0:
         return stored
     wanted = batch.select(*keys).distinct()
     if _has_few_keys(batch, keys):
@@ -104,7 +104,7 @@ def matching(
 
 def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a cached ``batch`` whose key is not in ``stored``."""
-    if _input_bytes(stored) == 0:
+    if input_bytes(stored) == 0:
         return batch
     return batch.join(matching(stored, batch, keys), list(keys), "left_anti")
 
@@ -145,7 +145,7 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
-def _input_bytes(table: DataFrame) -> int:
+def input_bytes(table: DataFrame) -> int:
     """The size of everything a plan reads, which bounds it unless it multiplies rows.
 
     Spark's own estimate of a join is the product of its sides, so that two small dimensions
