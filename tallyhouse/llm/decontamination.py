@@ -9,7 +9,8 @@ miss them. Instead the items are partitioned by size, and each partition is sket
 - A document is searched against the partitions that it is large enough to contain. Its own
   sketch is every hash up to the highest that those keep, and so grows with its size.
 - Pairs with enough hits are verified on the shingles' words. The search misses no pair, and
-  verification lets no hash collision through.
+  verification lets no hash collision through. A suspect is shingled once however many items it
+  may hold, so a page that reprints a whole benchmark costs no more than its length.
 """
 
 from __future__ import annotations
@@ -74,17 +75,7 @@ def _contained(docs: DataFrame, items: DataFrame, threshold: float, width: int)
     texts = docs.select(document_key().alias("key"), "text")
     tests = _shingled_items(items, threshold, width)
     candidates = store(_candidates(texts, _sketches(tests, threshold), width), "candidates")
-
-    wanted = lookup(candidates, tests, "item", row_id="key")
-    shared = F.size(F.array_intersect(_shingles(F.col("words"), width), "shingles"))
-    return (
-        texts.join(build_side(candidates.select("key")), "key", "left_semi")
-        .select("key", _words(F.col("text")).alias("words"))
-        .join(wanted.hint("shuffle_hash"), "key")
-        .groupBy("key", "item", "item_id", "item_shingles", "needed")
-        .agg(F.max(shared).cast("long").alias("shared_shingles"))
-        .where(F.col("shared_shingles") >= F.col("needed"))
-    )
+    return _verified(candidates, texts, tests, width)
 
 
 def _shingled_items(items: DataFrame, threshold: float, width: int) -> DataFrame:
@@ -111,7 +102,7 @@ def _sketches(tests: DataFrame, threshold: float) -> DataFrame:
     size = F.col("item_shingles")
     largest = F.pow(2, F.ceil(F.log2(size)))
     sketch_length = (F.ceil(largest * (1 - threshold)) + _SPARE_HASHES).cast("int")
-    hashes = F.transform("shingles", lambda shingle: F.xxhash64(F.split(shingle, " ")))
+    hashes = _hashes(F.col("shingles"))
     sketched = tests.withColumn("sketch", F.slice(F.array_sort(hashes), 1, sketch_length))
     rows = sketched.select(
         "item",
@@ -125,28 +116,57 @@ def _sketches(tests: DataFrame, threshold: float) -> DataFrame:
 def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
     """The pairs of document ``key`` and ``item`` whose sketches share enough hashes."""
     highest = sketches.agg(F.max("hash")).first()[0]
+    document_sketches = _shingle_rows(texts, width).where(F.col("hash") <= F.lit(highest))
+    return (
+        document_sketches.join(broadcast_if_small(sketches), "hash")
+        .where(F.col("size") >= F.col("smallest_container"))
+        .groupBy("key", "item", "hits_needed")
+        .agg(F.count_distinct("hash").alias("hits"))
+        .where(F.col("hits") >= F.col("hits_needed"))
+        .select("key", "item")
+    )
+
+
+def _verified(candidates: DataFrame, texts: DataFrame, tests: DataFrame, width: int) -> DataFrame:
+    """The ``candidates`` whose document has the ``needed`` number of the item's shingles."""
+    suspects = texts.join(build_side(candidates.select("key")), "key", "left_semi")
+    test_hashes = tests.select(F.explode(_hashes(F.col("shingles"))).alias("hash")).distinct()
+    present = (
+        lookup(_shingle_rows(suspects, width), test_hashes, "hash", row_id="key", how="left_semi")
+        .select("key", "shingle")
+        .distinct()
+    )
+    return (
+        lookup(candidates, tests, "item", row_id="key")
+        .withColumn("shingle", F.explode("shingles"))
+        .join(present, ["key", "shingle"], "left_semi")
+        .groupBy("key", "item", "item_id", "item_shingles", "needed")
+        .agg(F.count("*").alias("shared_shingles"))
+        .where(F.col("shared_shingles") >= F.col("needed"))
+    )
+
+
+def _shingle_rows(texts: DataFrame, width: int) -> DataFrame:
+    """Every ``shingle`` of every text with its ``hash``, and the text's ``size`` in shingles."""
     words, start = F.col("words"), F.col("start")
+    window = [words[start + offset] for offset in range(width)]
     # Exploding positions keeps the hashing in generated code, which array functions are not.
-    document_sketches = (
+    return (
         texts.select("key", _words(F.col("text")).alias("words"))
         .select("key", "words", F.explode(_starts(words, width)).alias("start"))
         .select(
             "key",
             (F.size(words) - (width - 1)).alias("size"),
-            F.xxhash64(*(words[start + offset] for offset in range(width))).alias("hash"),
+            F.xxhash64(*window).alias("hash"),
+            F.concat_ws(" ", *window).alias("shingle"),
         )
-        .where(F.col("hash") <= F.lit(highest))
-    )
-    return (
-        document_sketches.join(broadcast_if_small(sketches), "hash")
-        .where(F.col("size") >= F.col("smallest_container"))
-        .groupBy("key", "item", "hits_needed")
-        .agg(F.count_distinct("hash").alias("hits"))
-        .where(F.col("hits") >= F.col("hits_needed"))
-        .select("key", "item")
     )
 
 
+def _hashes(shingles: Column) -> Column:
+    return F.transform(shingles, lambda shingle: F.xxhash64(F.split(shingle, " ")))
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 

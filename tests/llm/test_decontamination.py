@@ -42,6 +42,13 @@ def test_no_pair_is_missed_around_the_threshold_in_any_size_partition(spark, tmp
     assert 100 < len(expected) < 350 and any(row["containment"] == 0.8 for row in expected)
 
 
+def test_a_page_that_reprints_the_benchmark_twice_holds_each_item_once(spark):
+    items = [(n, " ".join(f"q{n}w{word}" for word in range(30))) for n in range(2000)]
+    docs = documents(spark, ["\n".join(text for _, text in items * 2)])
+    found = find_contamination(docs, local_table(spark, items, BENCHMARK.schema))
+    assert sorted(tuples(found)) == [(0, item_id, 26, 26, 1.0) for item_id, _ in items]
+
+
 def test_odd_rows(spark):
     item = prose(0, 20, "fr")
     shouted = item.upper().replace(" ", "!!\n")
