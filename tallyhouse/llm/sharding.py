@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.config import ConfigError
 from tallyhouse.llm.staging import build_side, document_key, keyed, store, store_numbered
+from tallyhouse.operators.ordering import number_rows
 from tallyhouse.sources.tables import local_table
 
 # What a record takes besides its text: an eight-byte length.
@@ -70,19 +71,31 @@ def plan_shards(docs: DataFrame, shards: int) -> DataFrame:
 def write_shards(docs: DataFrame, plan: DataFrame, folder: str) -> None:
     """Write a new ``folder`` with one Parquet file per shard: ``slot`` and ``document``, in order.
 
-    Rows that share both id and text stay together, under the first of their planned places.
+    Rows that share both id and text each fill one of the places planned for them.
     """
-    places = plan.groupBy("key").agg(F.min(F.struct("shard", "slot")).alias("place"))
     (
-        keyed(docs)
-        .join(build_side(store(places, "places")), "key")
-        .select("place.*", "document")
+        _in_places(keyed(docs), store(plan.select("key", "shard", "slot"), "places"))
+        .select("shard", "slot", "document")
         .repartition("shard")
         .sortWithinPartitions("shard", "slot")
         .write.parquet(folder, partitionBy="shard")
     )
 
 
+def _in_places(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Pair ``rows`` with ``places`` one to one: by key, and by rank where a key repeats."""
+    repeated = store(places.groupBy("key").count().where("count > 1").select("key"), "repeated")
+    if repeated.isEmpty():
+        return rows.join(build_side(places), "key")
+    single_places = store(places.join(build_side(repeated), "key", "left_anti"), "places")
+    twin_places = store(places.join(build_side(repeated), "key", "left_semi"), "places")
+    twins = store_numbered(rows.join(build_side(repeated), "key", "left_semi"), "twins")
+    paired = number_rows(twins, "rank", ["row"], keys=["key"]).join(
+        number_rows(twin_places, "rank", ["shard", "slot"], keys=["key"]), ["key", "rank"]
+    )
+    return rows.join(build_side(single_places), "key").unionByName(paired.drop("row", "rank"))
+
+
 def _partition_starts(ranged: DataFrame) -> tuple[DataFrame, int]:
     """The bytes and rows before each partition, one row for each, and the bytes of all."""
     totals = sorted(ranged.groupBy("part").agg(F.sum("size"), F.count("*")).collect())

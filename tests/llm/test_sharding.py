@@ -12,7 +12,7 @@ import pytest
 
 from tallyhouse.config import ConfigError
 from tallyhouse.llm import jobs
-from tallyhouse.llm.sharding import plan_shards
+from tallyhouse.llm.sharding import plan_shards, write_shards
 from tallyhouse.llm.tables import DOCUMENTS
 from tests.builders import tuples, write_tables
 from tests.llm.corpus import document_rows, documents, with_clashing_columns
@@ -50,6 +50,19 @@ def test_odd_rows_each_get_a_place(spark):
     assert all(slots == list(range(len(slots))) for slots in by_shard.values())
 
 
+def test_repeated_rows_are_written_where_the_plan_puts_them(spark, tmp_path):
+    texts = [None, None, "first", *["same"] * 600, "last"]
+    langs = [f"lang{n}" for n in range(len(texts))]
+    docs = documents(spark, texts, ids=[None, None, 1, *[5] * 600, 9], langs=langs)
+    plan = plan_shards(docs, 4)
+    write_shards(with_clashing_columns(docs), plan, str(tmp_path / "shards"))
+
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    places = sorted(tuples(written.select("shard", "slot", "document.doc_id")))
+    assert places == sorted(tuples(plan, "shard", "slot", "doc_id"))
+    assert sorted(lang for (lang,) in tuples(written.select("document.lang"))) == sorted(langs)
+
+
 def test_no_documents_or_no_shards(spark):
     assert plan_shards(documents(spark, []), 3).isEmpty()
     with pytest.raises(ConfigError):
