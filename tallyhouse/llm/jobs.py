@@ -154,18 +154,16 @@ def language_predictions(
     return model.identify(docs, ["doc_id", held_out])
 
 
-def toxicity_scores(
-    spark: SparkSession, data_dir: str, sample_rows: int = toxicity.SAMPLE_ROWS
-) -> DataFrame:
-    """Score every document's toxicity, learning from the labels that are not held out.
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, learning from all labels that are not held out.
 
-    Training reads at most `sample_rows` documents of each class. `predicted` applies the default
-    threshold to all documents, and `rejected` that of each one's language.
+    `predicted` applies the default threshold to all documents, and `rejected` that of each one's
+    language.
     """
     docs = read_table(spark, data_dir, DOCUMENTS)
     held_out = _held_out(folds=4, fold=2)
     labels = read_table(spark, data_dir, LABELS).where(~held_out)
-    scored = toxicity.ToxicityModel.fit(docs, labels, sample_rows).score(docs, ["doc_id", held_out])
+    scored = toxicity.ToxicityModel.fit(docs, labels).score(docs, ["doc_id", held_out])
     predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", "held_out", "score", predicted, "threshold", "rejected")
 

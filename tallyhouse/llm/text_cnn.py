@@ -20,15 +20,11 @@ from tallyhouse.llm.arrays import Ragged, run_bounds
 DIMENSIONS = 8
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
+WORD_BUCKETS = 2**22
+LEARNED_ROWS = 2**16
 
 _WIDEST = max(FILTER_WIDTHS)
 _SLAB_WORDS = 16_384
-_STEPS = 600
-_BATCH_TEXTS = 32
-_LEARNING_RATE = 0.03
-_EMBEDDING_RATE = 0.02
-_WEIGHT_DECAY = 1e-4
-_PRIOR_TEXTS = 8
 
 
 @dataclass(frozen=True)
@@ -59,7 +55,7 @@ class Network:
     def pool(self, table: np.ndarray, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's highest activation in each text, at least zero, and where that is.
 
-        ``texts`` holds rows of the embedding ``table``, padded by `_padded`.
+        ``texts`` holds rows of the embedding ``table``, padded by `padded`.
         """
         pooled = np.zeros((len(texts), len(self.output)), np.float32)
         peaks = np.zeros(pooled.shape, np.int64)
@@ -101,89 +97,26 @@ class Network:
 
 @dataclass(frozen=True)
 class TextCnn:
-    """A trained classifier. Only the hashes seen in training have a row; all others share row 0."""
+    """A trained classifier, with a log-count ratio for each of the `WORD_BUCKETS`."""
 
-    hashes: pd.Index
-    embeddings: np.ndarray
+    ratios: np.ndarray
+    learned: np.ndarray
     network: Network
 
     def predict(self, words: Ragged) -> np.ndarray:
-        """The chance of the positive class for each row of word hashes."""
-        rows = words.holding(self.hashes.get_indexer(words.values) + 1)
-        return self.network.probability(self.network.pool(self.embeddings, _padded(rows))[0])
-
-
-class Trainer:
-    """Trains a `TextCnn` on rows of word hashes with 0/1 ``labels`` and positive ``weights``."""
-
-    def __init__(self, words: Ragged, labels: np.ndarray, weights: np.ndarray, seed: int = 0):
-        ids, self._hashes = pd.factorize(words.values, size_hint=2**16)
-        self._words = words.holding(ids.astype(np.int32))
-        self._labels, self._weights = labels, weights
-        self._random = np.random.default_rng(seed)
-        self._texts_with = np.zeros((2, len(self._hashes)), np.float32)
-        for text, label in enumerate(labels):
-            self._texts_with[label, self._words[text]] += 1
-        self._learned = np.zeros((len(self._hashes), DIMENSIONS), np.float32)
-        positive_share = (weights @ labels + 0.1) / (weights.sum() + 1)
-        self._network = Network.initial(self._random, positive_share)
-
-    def train(self, texts: np.ndarray) -> TextCnn:
-        """Take Adam steps on the given texts. Without both classes, the base rate is all."""
-        if len(set(self._labels[texts])) < 2:
-            self._network.output[:] = 0
-        else:
-            self._descend(texts)
-        every_word = np.arange(len(self._hashes))
-        embeddings = self._embed(every_word, *self._texts_with)
-        return TextCnn(pd.Index(self._hashes), embeddings, self._network)
-
-    def unbiased_scores(self, texts: np.ndarray) -> np.ndarray:
-        """Scores of texts that were not trained on, with their own labels left out."""
-        scores = np.zeros(len(texts))
-        for start in range(0, len(texts), _BATCH_TEXTS):
-            pooled, _ = self._network.pool(*self._batch(texts[start : start + _BATCH_TEXTS]))
-            scores[start : start + _BATCH_TEXTS] = self._network.probability(pooled)
-        return scores
-
-    def _descend(self, texts: np.ndarray) -> None:
-        parameters = self._network.parameters
-        moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
-        weights = self._weights / self._weights[texts].mean() / _BATCH_TEXTS
-        for step in range(1, _STEPS + 1):
-            batch = self._random.choice(texts, _BATCH_TEXTS)
-            gradients, rows, of_rows = self._network.gradients(
-                *self._batch(batch), self._labels[batch], weights[batch]
-            )
-            pace = 1 - (step - 1) / _STEPS
-            for parameter, gradient, moment in zip(parameters, gradients, moments, strict=True):
-                gradient = gradient + _WEIGHT_DECAY * parameter
-                parameter -= pace * _LEARNING_RATE * _adam_step(moment, gradient, step)
-            word_ids = self._words.take(batch).values[rows[rows > 0] - 1]
-            np.subtract.at(self._learned, word_ids, pace * _EMBEDDING_RATE * of_rows[rows > 0])
-
-    def _batch(self, texts: np.ndarray) -> tuple[np.ndarray, Ragged]:
-        """An embedding for each word of each text, made as if the text had not been counted."""
-        words = self._words.take(texts)
-        label = np.repeat(self._labels[texts], words.lengths)
-        negative, positive = self._texts_with[:, words.values]
-        table = self._embed(words.values, negative - (1 - label), positive - label)
-        return table, _padded(words.holding(np.arange(1, len(table))))
-
-    def _embed(self, ids: np.ndarray, negative: np.ndarray, positive: np.ndarray) -> np.ndarray:
-        share = (self._labels.sum() + 1) / (len(self._labels) + 2)
-        ratio = np.log((positive / share + _PRIOR_TEXTS) / (negative / (1 - share) + _PRIOR_TEXTS))
-        table = np.zeros((len(ids) + 1, DIMENSIONS), np.float32)
-        table[1:] = self._learned[ids]
-        table[1:, 0] += ratio
-        table[np.arange(1, len(table)), 1 + self._hashes[ids] % (DIMENSIONS - 1)] += ratio
-        return table
-
-
-def _adam_step(moments: np.ndarray, gradient: np.ndarray, step: int) -> np.ndarray:
-    moments[0] += 0.1 * (gradient - moments[0])
-    moments[1] += 0.01 * (gradient**2 - moments[1])
-    return moments[0] / (1 - 0.9**step) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)
+        """The chance of the positive class for each row of word buckets."""
+        ids, buckets = pd.factorize(words.values, size_hint=2**16)
+        table = embed(buckets, self.ratios[buckets], self.learned)
+        return self.network.probability(self.network.pool(table, padded(words.holding(ids + 1)))[0])
+
+
+def embed(buckets: np.ndarray, ratios: np.ndarray, learned: np.ndarray) -> np.ndarray:
+    """A row of zeros for padding, then the embedding of each bucket with its log-count ratio."""
+    table = np.zeros((len(buckets) + 1, DIMENSIONS), np.float32)
+    table[1:] = learned.take(buckets % LEARNED_ROWS, axis=0)
+    table[1:, 0] += ratios
+    table[np.arange(1, len(table)), 1 + buckets % (DIMENSIONS - 1)] += ratios
+    return table
 
 
 def _filter_mask() -> np.ndarray:
@@ -191,7 +124,7 @@ def _filter_mask() -> np.ndarray:
     return (np.arange(_WIDEST)[:, None] < widths)[:, :, None]
 
 
-def _padded(texts: Ragged) -> Ragged:
+def padded(texts: Ragged) -> Ragged:
     """Each text followed by enough of row 0 for the widest filter to start at its last word."""
     ends = np.repeat(texts.bounds[1:], _WIDEST - 1)
     return Ragged.from_lengths(np.insert(texts.values, ends, 0), texts.lengths + _WIDEST - 1)

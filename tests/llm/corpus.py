@@ -38,6 +38,12 @@ def edited(text: str, edits: int, seed: int) -> str:
     return " ".join(words)
 
 
+def with_rare_insults(count: int, insults: int) -> list[str]:
+    """Distinct short texts. Each odd one holds the next of so many insults, made up for tests."""
+    ends = (f"grumbo{n // 2 % insults}" if n % 2 else "kindly" for n in range(count))
+    return [f"{prose(n // 2, 4)} {end}" for n, end in enumerate(ends)]
+
+
 def document_rows(
     texts: Sequence[str | None], ids: Iterable | None = None, langs: Iterable | None = None
 ) -> list[dict]:

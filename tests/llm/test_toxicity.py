@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallyhouse.llm import jobs, text_cnn
+from tallyhouse.llm import cnn_training, jobs, text_cnn
 from tallyhouse.llm.arrays import Ragged
 from tallyhouse.llm.tables import LABELS
 from tallyhouse.llm.text_cnn import DIMENSIONS, Network
@@ -16,7 +16,7 @@ from tallyhouse.llm.toxicity import DEFAULT_THRESHOLD, ToxicityModel, calibrate
 from tallyhouse.sources.tables import local_table, read_table
 from tests.builders import tuples
 from tests.comparison import area_under_curve, spark_rows
-from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.llm.corpus import documents, prose, with_clashing_columns, with_rare_insults
 
 
 @pytest.fixture
@@ -104,3 +104,29 @@ def test_without_labels_nothing_is_rejected(spark):
     docs = documents(spark, ["some words", None])
     model = ToxicityModel.fit(docs, local_table(spark, [], LABELS.schema))
     assert tuples(model.score(docs), "rejected") == [(False,), (False,)]
+
+
+def odd_ids_are_toxic(spark, count):
+    return spark.range(count).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
+
+
+def test_every_label_counts_for_the_classifier_and_the_thresholds(spark):
+    texts = with_rare_insults(28_000, insults=2_000)
+    training, unseen = texts[:24_000], texts[24_000:]
+    langs = ["just enough"] * 20 + ["too few"] * 18 + ["en"] * (len(training) - 38)
+    docs = documents(spark, training, langs=langs)
+    model = ToxicityModel.fit(docs, odd_ids_are_toxic(spark, len(training)))
+    verdicts = tuples(model.score(documents(spark, unseen)), "doc_id", "rejected")
+    assert [n for n, rejected in verdicts if rejected != n % 2] == []
+    assert set(model.thresholds) == {"just enough", "en"}
+
+
+def test_scores_depend_on_no_ids_languages_copies_or_partitions(spark, monkeypatch):
+    monkeypatch.setattr(cnn_training, "_SHARD_TEXTS", 40)
+    texts = with_rare_insults(400, insults=20)
+    docs = documents(spark, texts)
+    copied = texts[100:] + texts + texts[:2] * 500
+    others = documents(spark, copied, langs=["de"] * len(copied)).repartition(7)
+    labels = odd_ids_are_toxic(spark, len(copied))
+    first, second = (ToxicityModel.fit(rows, labels).score(docs) for rows in (docs, others))
+    assert tuples(first, "doc_id", "score") == tuples(second, "doc_id", "score")
