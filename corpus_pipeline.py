@@ -22,7 +22,7 @@ from tallyhouse.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the folder's labels, and drop what reaches its language's threshold."""
+    """Learn from all the folder's labels, and drop what reaches its language's threshold."""
     return ToxicityModel.fit(docs, read_table(spark, sf_dir, LABELS)).drop_toxic(docs)
 
 

@@ -39,9 +39,9 @@ def edited(text: str, edits: int, seed: int) -> str:
 
 
 def with_rare_insults(count: int, insults: int) -> list[str]:
-    """Distinct short texts. Each odd one holds the next of so many insults, made up for tests."""
-    ends = (f"grumbo{n // 2 % insults}" if n % 2 else "kindly" for n in range(count))
-    return [f"{prose(n // 2, 4)} {end}" for n, end in enumerate(ends)]
+    """Short texts. Odd ones end in one of so many made-up insults, even ones in as rare a word."""
+    stems = "kindly", "grumbo"
+    return [f"{prose(n // 2, 4)} {stems[n % 2]}{n // 2 % insults}" for n in range(count)]
 
 
 def document_rows(

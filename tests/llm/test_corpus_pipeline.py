@@ -9,7 +9,7 @@ from tallyhouse.llm.staging import store
 from tallyhouse.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from tallyhouse.llm.tokenization import WordTokenizer
 from tests.builders import tuples, write_tables
-from tests.llm.corpus import documents, edited, prose, with_clashing_columns
+from tests.llm.corpus import documents, edited, prose, with_clashing_columns, with_rare_insults
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -41,6 +41,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert (len(encoded), encoded[126], encoded[127]) == (94, [], [])
 
 
+def test_the_toxicity_stage_learns_from_every_label(spark, tmp_path):
+    texts = with_rare_insults(28_000, insults=2_000)
+    labels = [{"doc_id": n, "toxic": n % 2} for n in range(24_000)]
+    data_dir = write_tables(tmp_path, {LABELS: labels})
+    kept = corpus_pipeline.remove_toxic(spark, documents(spark, texts), data_dir)
+    assert sorted(n for (n,) in tuples(kept, "doc_id")) == list(range(0, len(texts), 2))
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     data_dir = write_tables(tmp_path, {DOCUMENTS: [], LABELS: [], BENCHMARK: []})
     assert corpus_pipeline.run(spark, data_dir).isEmpty()
