@@ -6,6 +6,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import run_bounds
-from tallyhouse.session import work_folder
+from tallyhouse.session import overriding, work_folder
 from tallyhouse.sources import files
 
 SLICE_BYTES = 2 * 1024 * 1024
@@ -36,6 +37,14 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose actions hand rows to Python about a slice at a time.
+
+    Spark's own batches reach 64 MB, and a task holds each several times outside the heap.
+    """
+    return overriding(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)})
+
+
 def map_texts(
     docs: DataFrame,
     compute: Callable[[pa.Array], Columns],

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import Ragged, mix
 from tallyhouse.llm.cnn_training import Trainer
 from tallyhouse.llm.probminhash import shingle_hashes
-from tallyhouse.llm.staging import build_side, store, stored_briefly
-from tallyhouse.llm.tasks import Columns, map_texts
+from tallyhouse.llm.staging import build_side, document_key, store, stored_briefly
+from tallyhouse.llm.tasks import Columns, map_texts, small_batches
 from tallyhouse.llm.text_cnn import WORD_BUCKETS, TextCnn
 from tallyhouse.llm.words import plain_word_hashes
 from tallyhouse.session import run_concurrently
@@ -49,13 +49,14 @@ class ToxicityModel:
         share the weight of one text. A document that is labelled both ways is toxic. Without both
         classes, every text scores the base rate.
         """
-        with stored_briefly(_labelled_words(docs, labels), "labelled") as labelled:
-            trainer = Trainer(_weighted_texts(labelled), _CALIBRATION_FOLDS)
-            languages = store(labelled.select("key", "label", "lang").distinct(), "languages")
-        left_out = [None, *range(_CALIBRATION_FOLDS)]
-        whole, *without_fold = run_concurrently(docs.sparkSession, trainer.train, left_out)
-        scored = trainer.unbiased_scores(without_fold)
-        trial = _score_histogram(scored.join(languages.hint("shuffle_hash"), ["key", "label"]))
+        with small_batches(docs.sparkSession):
+            with stored_briefly(_labelled_words(docs, labels), "labelled") as labelled:
+                trainer = Trainer(_weighted_texts(labelled), _CALIBRATION_FOLDS)
+                languages = store(labelled.select("key", "label", "lang").distinct(), "languages")
+            left_out = [None, *range(_CALIBRATION_FOLDS)]
+            whole, *without_fold = run_concurrently(docs.sparkSession, trainer.train, left_out)
+            scored = trainer.unbiased_scores(without_fold)
+            trial = _score_histogram(scored.join(languages.hint("shuffle_hash"), ["key", "label"]))
         return cls(trainer.classifier(whole), calibrate(trial))
 
     def score(self, docs: DataFrame, keep: Sequence[Column | str] = ("doc_id",)) -> DataFrame:
@@ -79,9 +80,16 @@ class ToxicityModel:
         return scored.select(*scored.columns[: len(keep)], "score", "threshold", rejected)
 
     def drop_toxic(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs``, with all their columns, that `score` does not reject."""
-        scored = self.score(docs, [F.struct("*").alias("document")])
-        return scored.where(~F.col("rejected")).select("document.*")
+        """The rows of ``docs``, with all their columns, that `score` does not reject.
+
+        Python gets each text once and returns none, so wide rows cost its workers no memory.
+        """
+        # Rows that are equal in id and text may still have the thresholds of different languages.
+        key = F.struct(document_key().alias("identity"), "lang").alias("key")
+        with small_batches(docs.sparkSession):
+            rejected = store(self.score(docs, [key]).where("rejected").select("key"), "rejected")
+        rows = docs.select(key, F.struct("*").alias("document"))
+        return rows.join(build_side(rejected), "key", "left_anti").select("document.*")
 
 
 def calibrate(trial: pd.DataFrame) -> dict[str, float]:

@@ -7,6 +7,7 @@ import pyarrow as pa
 import corpus_pipeline
 from tallyhouse.llm.staging import store
 from tallyhouse.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from tallyhouse.llm.tasks import SLICE_BYTES
 from tallyhouse.llm.tokenization import WordTokenizer
 from tests.builders import tuples, write_tables
 from tests.llm.corpus import documents, edited, prose, with_clashing_columns, with_rare_insults
@@ -49,6 +50,30 @@ def test_the_toxicity_stage_learns_from_every_label(spark, tmp_path):
     assert sorted(n for (n,) in tuples(kept, "doc_id")) == list(range(0, len(texts), 2))
 
 
+def test_the_toxicity_stage_sends_python_small_batches_and_no_other_columns(
+    spark, tmp_path, monkeypatch, nothing_is_small
+):
+    texts = [prose(n, 40) + " grumbo" * (n % 4 == 0) for n in range(120)]
+    texts += [f"{text} " * 100 for text in texts] * 4
+    labels = [{"doc_id": n, "toxic": int(n % 4 == 0)} for n in range(120)]
+    docs = with_clashing_columns(documents(spark, texts))
+    map_in_arrow, sent = type(docs).mapInArrow, []
+
+    def refuse_large(batch):
+        if batch.nbytes > 2 * SLICE_BYTES:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def watched(rows, run, schema):
+        sent.append(rows.schema.simpleString())
+        return map_in_arrow(rows, lambda batches: run(map(refuse_large, batches)), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watched)
+    kept = corpus_pipeline.remove_toxic(spark, docs, write_tables(tmp_path, {LABELS: labels}))
+    assert sorted(tuples(kept)) == sorted(tuples(docs.where("doc_id % 4 > 0")))
+    assert sent and not any("blob" in schema for schema in sent)
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     data_dir = write_tables(tmp_path, {DOCUMENTS: [], LABELS: [], BENCHMARK: []})
     assert corpus_pipeline.run(spark, data_dir).isEmpty()
